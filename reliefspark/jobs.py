@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import areas, status, svi, worktypes
+from reliefspark.plans import (areas, history, hotline, organizations, period, shaping, status, svi, waiting,
+                              worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
 from reliefspark.sources import Tables
 
@@ -57,3 +58,148 @@ def cases_by_area(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE)
 
 def county_value(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return areas.county_value(Tables(spark, root), scope)
+
+
+def report_period(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return period.report_period(t, scope)
+
+
+def analysis_window(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return period.analysis_window(t, scope)
+
+
+def snapshot_freshness(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return period.snapshot_freshness(t, scope)
+
+
+def days_waiting(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return waiting.days_waiting(t, scope)
+
+
+def daily_calls(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return hotline.daily_calls(t, scope)
+
+
+def first_call(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return hotline.first_call(t, scope)
+
+
+def calls_by_year(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return hotline.calls_by_year(t, scope)
+
+
+def top_call_orgs(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return hotline.top_call_orgs(t, scope)
+
+
+def phone_volunteers(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return hotline.phone_volunteers(t, scope)
+
+
+def daily_active_orgs(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return organizations.daily_active_orgs(t, scope)
+
+
+def state_daily_active_orgs(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return organizations.state_daily_active_orgs(t, scope)
+
+
+def orgs_by_year(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return organizations.orgs_by_year(t, scope)
+
+
+def participating_users(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return organizations.participating_users(t, scope)
+
+
+def participating_orgs(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return organizations.participating_orgs(t, scope)
+
+
+def incident_history(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return history.incident_history(t, scope)
+
+
+def incident_bubbles(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return history.incident_bubbles(t, scope)
+
+
+def history_insights(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return history.history_insights(t, scope)
+
+
+def cumulative_status(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.cumulative_status(status.cases_by_status(t, scope), "cases")
+
+
+def state_cumulative_status(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.state_cumulative_status(status.state_cases_by_status(t, scope))
+
+
+def cumulative_worktypes(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.cumulative_worktypes(worktypes.worktype_closures(t, scope), work_type_keys(t))
+
+
+def alternate_date_labels(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.alternate_date_labels(hotline.daily_calls(t, scope))
+
+
+def complete_svi_bins(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.complete_svi_bins(svi.needs_met_by_svi(t, scope))
+
+
+def svi_trend(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.svi_trend(shaping.complete_svi_bins(svi.needs_met_by_svi(t, scope)))
+
+
+def worktype_measure(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.worktype_measure(worktypes.worktype_summary(t, scope), "cases")
+
+
+def worktype_donuts(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.worktype_donuts(worktypes.worktype_summary(t, scope))
+
+
+def donut_captions(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.donut_captions(worktypes.worktype_summary(t, scope))
+
+
+def county_sheets(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.county_sheets(areas.county_value(t, scope))
+
+
+def waiting_profile(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.waiting_profile(waiting.days_waiting(t, scope))
+
+
+def work_type_keys(t: Tables) -> list[str]:
+    """Work-type keys of the lookup table (a small, fixed-size list)."""
+    return [r[0] for r in t.work_types.select("key").where("key IS NOT NULL").distinct().collect()]
