@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import (areas, history, hotline, organizations, period, shaping, status, svi, waiting,
-                              worktypes)
+from reliefspark.plans import (areas, history, hotline, organizations, period, shaping, spatial, status, svi,
+                              waiting, worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
 from reliefspark.sources import Tables
 
@@ -203,3 +203,18 @@ def waiting_profile(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE
 def work_type_keys(t: Tables) -> list[str]:
     """Work-type keys of the lookup table (a small, fixed-size list)."""
     return [r[0] for r in t.work_types.select("key").where("key IS NOT NULL").distinct().collect()]
+
+
+def points_in_polygons(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return spatial.points_in_polygons(t, scope)
+
+
+def smallest_containing_area(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return spatial.smallest_containing_area(t, scope)
+
+
+def capped_sample(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return spatial.capped_sample_job(t, scope)
