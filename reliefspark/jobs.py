@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import (areas, history, hotline, organizations, period, shaping, spatial, status, svi,
-                              waiting, worktypes)
+from reliefspark.plans import (areas, history, hotline, organizations, period, shaping, spatial, stats, status,
+                              svi, waiting, worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
 from reliefspark.sources import Tables
 
@@ -218,3 +218,28 @@ def smallest_containing_area(spark: SparkSession, root: str, scope: Scope = DEFA
 def capped_sample(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     t = Tables(spark, root)
     return spatial.capped_sample_job(t, scope)
+
+
+def cover_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.cover_stats(t, scope)
+
+
+def history_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.history_stats(t, scope)
+
+
+def hotline_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.hotline_stats(t, scope)
+
+
+def volunteer_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.volunteer_stats(t, scope)
+
+
+def service_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.service_stats(t, scope)
