@@ -147,8 +147,8 @@ def ring_contains(xs: Column, ys: Column, px: Column, py: Column) -> Column:
     """Even-odd ray test: true when (px, py) is inside the closed ring."""
     def step(acc, i):
         x1, y1, x2, y2 = F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
-        at = F.try_divide((x2 - x1) * (py - y1), y2 - y1) + x1
-        crosses = ((y1 > py) != (y2 > py)) & (px < at)
+        straddles = (y1 > py) != (y2 > py)
+        crosses = F.when(straddles, px < (x2 - x1) * (py - y1) / (y2 - y1) + x1).otherwise(F.lit(False))
         return acc + F.when(crosses, F.lit(1)).otherwise(F.lit(0))
     return F.aggregate(_edges(xs), F.lit(0), step) % 2 == 1
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import (areas, history, hotline, organizations, period, shaping, spatial, stats, status,
+from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, spatial, stats, status,
                               svi, waiting, worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
 from reliefspark.sources import Tables
@@ -243,3 +243,28 @@ def volunteer_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE
 def service_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     t = Tables(spark, root)
     return stats.service_stats(t, scope)
+
+
+def service_title(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return captions.service_title(t, scope)
+
+
+def service_insights(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return captions.service_insights(t, scope)
+
+
+def volunteer_insights(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return captions.volunteer_insights(t, scope)
+
+
+def state_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return captions.state_stats(t, scope)
+
+
+def state_insights(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return captions.state_insights(t, scope)
