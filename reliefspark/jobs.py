@@ -6,10 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, spatial, stats, status,
-                              svi, waiting, worktypes)
+from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, run, spatial, stats,
+                              status, svi, waiting, worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
-from reliefspark.sources import Tables
+from reliefspark.sources import Tables, report_io
 
 
 def cases_by_status(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -268,3 +268,45 @@ def state_stats(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) ->
 def state_insights(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     t = Tables(spark, root)
     return captions.state_insights(t, scope)
+
+
+def ingest_work_items(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Ingest ``<root>/work_items.parquet`` into a fresh folder under the
+    checkpoint folder and return the clean table read back."""
+    target = report_io.scratch_path(spark, "work_items")
+    report_io.ingest_work_items(spark, f"{root}/work_items.parquet", target)
+    return report_io.read_work_items(spark, target)
+
+
+def read_report_csv(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Write the county value report as CSV and read it back with its
+    declared schema (a round trip through the report sink and source)."""
+    t = Tables(spark, root)
+    report = areas.county_value(t, scope)
+    out = report_io.scratch_path(spark, "reports")
+    written = report_io.write_report_csv(report, out, "county_summary", "county_value")
+    if written.path is None:
+        return spark.createDataFrame([], report.schema)
+    return report_io.read_report_csv(spark, written.path, report.schema)
+
+
+def write_state_reports(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Write every per-state report into per-state CSV folders and return
+    what was written (name, path, rows, columns)."""
+    t = Tables(spark, root)
+    out = report_io.scratch_path(spark, "reports")
+    return report_io.manifest_frame(spark, run.write_state_reports(t, scope, out))
+
+
+def report_manifest(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Run the incident overview reports and return their audit manifest."""
+    t = Tables(spark, root)
+    out = report_io.scratch_path(spark, "reports")
+    return run.run_reports(t, scope, out, categories=["incident_overview"], with_states=False)
+
+
+def incident_report_run(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Run the whole report for ``scope`` and return its manifest."""
+    t = Tables(spark, root)
+    out = report_io.scratch_path(spark, "reports")
+    return run.run_reports(t, scope, out)
