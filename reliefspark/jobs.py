@@ -6,10 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, run, spatial, stats,
-                              status, svi, waiting, worktypes)
+from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, run, snapshots, spatial,
+                              stats, status, svi, waiting, worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
 from reliefspark.sources import Tables, report_io
+from reliefspark.streaming import refresh
 
 
 def cases_by_status(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -310,3 +311,28 @@ def incident_report_run(spark: SparkSession, root: str, scope: Scope = DEFAULT_S
     t = Tables(spark, root)
     out = report_io.scratch_path(spark, "reports")
     return run.run_reports(t, scope, out)
+
+
+def build_snapshots(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Rebuilt snapshot view of the scope's incidents, stamped with the
+    newest work-item change in the data."""
+    t = Tables(spark, root)
+    return snapshots.build_snapshots(t, scope, _latest_change(t, scope))
+
+
+def refresh_snapshots(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Refresh the stored snapshot view for changes in the 12 hours before
+    the newest work-item change, written as a new version under the
+    checkpoint folder, and return that version."""
+    t = Tables(spark, root)
+    as_of = _latest_change(t, scope)
+    path = refresh.refresh_snapshots(t, t.snapshots, scope, as_of, report_io.scratch_path(spark, "snapshots"))
+    return refresh.read_version(t, path)
+
+
+def _latest_change(t: Tables, scope: Scope):
+    """Newest created or invalidated time among the scope's work items (one
+    small aggregate)."""
+    items = t.work_items.where(t.work_items.incident_id.isin(list(scope.incident_ids)))
+    row = items.selectExpr("max(greatest(created_at, coalesce(invalidated_at, created_at))) AS m").first()
+    return row["m"]
