@@ -105,3 +105,11 @@ def county_value(t: Tables, scope: Scope) -> DataFrame:
         F.coalesce(F.col("oc").cast("double"), F.lit(0.0)).alias("open_claimed_value"),
         F.coalesce(F.col("ou").cast("double"), F.lit(0.0)).alias("open_unclaimed_value"),
     ).orderBy("state", "name", "work_type_key")
+
+
+def tribal_cases(t: Tables, scope: Scope) -> DataFrame:
+    """Distinct ids of target cases that lie in an indigenous region (any
+    snapshot; no window or invalidation filter)."""
+    rows = t.snapshots_all.where(F.col("incident_id").isin(list(scope.incident_ids))
+                                 & F.col("home_indigenous_region_name").isNotNull())
+    return rows.select("worksite_id").distinct().orderBy("worksite_id")

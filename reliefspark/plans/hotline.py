@@ -94,3 +94,99 @@ def phone_volunteers(t: Tables, scope: Scope, start: dt.datetime = DEFAULT_PHONE
     out = top.join(users, "user_id", "left").join(orgs, "organization_id", "left")
     return out.select("call_count", "user_id", "first_name", "last_name", "name", "rank") \
         .orderBy("rank").drop("rank")
+
+
+# Location type of the area-code polygon layer.
+AREA_CODE_LAYER = 32
+
+
+def _calls_with_area_codes(t: Tables, scope: Scope, area_code_layer: int = AREA_CODE_LAYER) -> DataFrame:
+    """Target calls with the caller's area code (characters 2-4 of the number
+    with its country code) and the area code's place and polygon."""
+    numbers = t.phone_numbers.select(
+        F.col("id").alias("dnis_id"),
+        F.substring(F.col("dnis").cast("string"), 2, 3).try_cast("int").alias("area_code"))
+    codes = t.area_codes.select(F.col("code").alias("area_code"), "location_name", "location_id")
+    layer = t.locations.where(F.col("type_id") == area_code_layer).select(
+        F.col("id").alias("location_id"), F.col("name").alias("polygon_name"), "poly", "geom")
+    calls = calls_for_incidents(t.calls_in, scope.incident_ids).select("session_id", "dnis_id")
+    return calls.join(numbers, "dnis_id").join(codes, "area_code").join(layer, "location_id")
+
+
+def top_area_codes(t: Tables, scope: Scope, k: int = 20, area_code_layer: int = AREA_CODE_LAYER) -> DataFrame:
+    """Top caller area codes by distinct calls of the targets, labelled
+    ``<code>: <place>, <ST>``."""
+    rows = _calls_with_area_codes(t, scope, area_code_layer)
+    label = F.concat(F.col("area_code").cast("string"), F.lit(": "), F.col("location_name"), F.lit(", "),
+                     F.right(F.col("polygon_name"), F.lit(2)))
+    counts = rows.groupBy(label.alias("area_code")).agg(F.count_distinct("session_id").alias("call_count"))
+    top = leaderboard(counts, [F.col("call_count").desc(), F.col("area_code").asc_nulls_last()], k)
+    return top.select(F.col("rank").cast("int"), "area_code", "call_count").orderBy("rank")
+
+
+def call_heatmap(t: Tables, scope: Scope, area_code_layer: int = AREA_CODE_LAYER) -> DataFrame:
+    """Distinct target calls per caller area code with the area code's
+    polygons. Calls are counted per (place, code, polygon id) and the
+    polygons attached afterwards, so no binary column is a grouping key."""
+    rows = _calls_with_area_codes(t, scope, area_code_layer)
+    counts = rows.groupBy(F.col("location_name").alias("area_name"), "area_code", "location_id").agg(
+        F.count_distinct("session_id").alias("calls"))
+    shapes = t.locations.where(F.col("type_id") == area_code_layer).select(F.col("id").alias("location_id"), "geom", "poly")
+    return counts.join(shapes, "location_id").select("area_name", "area_code", "geom", "poly", "calls") \
+        .orderBy(F.col("calls").desc(), "area_code")
+
+
+def _handling_counts(t: Tables, scope: Scope) -> DataFrame:
+    from reliefspark.plans.common import all_target_handlings
+    return all_target_handlings(t, scope).where(F.col("created_by").isNotNull()).groupBy(
+        F.col("created_by").alias("user_id")).agg(F.count(F.lit(1)).alias("call_count"))
+
+
+def latest_positions(t: Tables) -> DataFrame:
+    """Each user's most recent non-null position fix (WKB point)."""
+    from reliefspark.operators.latest import latest_per_key
+    fixes = t.user_locations.where(F.col("point").isNotNull())
+    return latest_per_key(fixes, ["user_id"], [F.col("created_at").desc_nulls_last(), F.col("id").desc()]) \
+        .select("user_id", "point")
+
+
+def volunteer_locations(t: Tables, scope: Scope) -> DataFrame:
+    """Every user who handled a target call, with organisation, latest
+    position (may be null), sign-in address and call count, most calls
+    first."""
+    counts = _handling_counts(t, scope)
+    users = t.users.select(F.col("id").alias("user_id"), "first_name", "last_name", "organization_id", "current_sign_in_ip")
+    orgs = t.organizations.select(F.col("id").alias("organization_id"), F.col("name").alias("organization_name"))
+    out = counts.join(users, "user_id").join(orgs, "organization_id", "left").join(latest_positions(t), "user_id", "left")
+    return out.select("user_id", "first_name", "last_name", "organization_name", "point", "current_sign_in_ip",
+                      "call_count").orderBy(F.col("call_count").desc(), "user_id")
+
+
+def top_volunteers(t: Tables, scope: Scope, k: int = 6) -> DataFrame:
+    """Top hotline volunteers of the targets by call handlings, with the
+    county of their latest position (``Location Unknown`` if none), the month
+    of their first handling in any incident and their organisation
+    (``Independent`` if none)."""
+    from reliefspark.operators.spatial import smallest_containing
+    from reliefspark.functions.geometry import point
+    from reliefspark.plans.spatial import official_counties
+    counts = _handling_counts(t, scope)
+    users = t.users.select(F.col("id").alias("user_id"), "first_name", "last_name", "organization_id")
+    orgs = t.organizations.select(F.col("id").alias("organization_id"), F.col("name").alias("organization"))
+    first = t.call_statuses.groupBy(F.col("created_by").alias("user_id")).agg(F.min("created_at").alias("first_at"))
+    ranked = counts.join(users, "user_id").join(first, "user_id")
+    top = leaderboard(ranked, [F.col("call_count").desc(), F.col("user_id")], k)
+    counties = official_counties(t).where(F.col("name").rlike(".*, [A-Z]{2}$") & (F.length("name") > 4)
+                                          & ~F.col("name").like("%Time Zone%"))
+    pts = latest_positions(t).join(top.select("user_id"), "user_id", "left_semi") \
+        .select("user_id", point("point").alias("p")).where(F.col("p").isNotNull()) \
+        .select("user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+    where = smallest_containing(pts, counties, keys=("user_id",)).select(
+        "user_id", F.concat(F.regexp_replace("name", " County.*$", ""), F.lit(", "), F.right(F.col("name"), F.lit(2)))
+        .alias("location"))
+    out = top.join(where, "user_id", "left").join(orgs, "organization_id", "left")
+    return out.select(
+        F.col("rank").cast("int"), F.concat_ws(" ", "first_name", "last_name").alias("name"),
+        F.coalesce("location", F.lit("Location Unknown")).alias("location"),
+        F.date_format("first_at", "MMMM yyyy").alias("member_since"),
+        F.coalesce("organization", F.lit("Independent")).alias("organization"), "call_count").orderBy("rank")

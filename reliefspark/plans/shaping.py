@@ -174,3 +174,30 @@ def waiting_profile(histogram: DataFrame, max_days: int = 60) -> DataFrame:
     display = F.when((F.col("day") == 0) & (F.col("second") > 0), F.floor(F.col("second") * 1.1)).otherwise(F.col("count"))
     return out.select("day", F.col("count").cast("long").alias("count"), display.cast("long").alias("display_count"),
                       "peak").orderBy("day")
+
+
+def heatmap_layer(heatmap: DataFrame, smallest: float = 1.0, largest: float = 20.0) -> DataFrame:
+    """Area-code map layer: ``geom`` as WKT (rows whose geom does not decode
+    are dropped, even when ``poly`` is set) and ``size`` = log10(calls + 1)
+    rescaled to [smallest, largest]; all ``smallest`` when constant."""
+    from reliefspark.functions.geometry import decode_polygons, polygons_wkt
+    rings = decode_polygons(F.col("geom"))
+    rows = heatmap.select("area_name", "area_code", rings.alias("rings"), F.col("calls").cast("long").alias("calls")) \
+        .where(F.col("rings").isNotNull())
+    logged = rows.withColumn("lv", F.log10(F.col("calls") + 1))
+    bounds = logged.agg(F.min("lv").alias("lo"), F.max("lv").alias("hi"))
+    size = F.when(F.col("hi") == F.col("lo"), F.lit(smallest)).otherwise(
+        F.lit(smallest) + (F.col("lv") - F.col("lo")) * (largest - smallest) / (F.col("hi") - F.col("lo")))
+    return logged.crossJoin(F.broadcast(bounds)).select(
+        "area_name", "area_code", polygons_wkt(F.col("rings")).alias("geom"), "calls", size.alias("size")) \
+        .orderBy(F.col("calls").desc(), "area_code")
+
+
+def volunteer_layer(locations: DataFrame) -> DataFrame:
+    """Volunteer map layer: ``point`` as WKT (missing or unreadable points are
+    dropped) and ``call_count`` as an integer (unreadable counts become 0)."""
+    from reliefspark.functions.geometry import point, point_wkt
+    rows = locations.withColumn("p", point("point")).where(F.col("p").isNotNull())
+    count = F.coalesce(F.col("call_count").cast("string").try_cast("long"), F.lit(0))
+    cols = [c for c in locations.columns if c not in ("point", "call_count")]
+    return rows.select(*cols, point_wkt(F.col("p")).alias("point"), count.alias("call_count"))
