@@ -336,3 +336,18 @@ def _latest_change(t: Tables, scope: Scope):
     items = t.work_items.where(t.work_items.incident_id.isin(list(scope.incident_ids)))
     row = items.selectExpr("max(greatest(created_at, coalesce(invalidated_at, created_at))) AS m").first()
     return row["m"]
+
+
+def state_cases_by_area(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return areas.state_cases_by_area(t, scope)
+
+
+def bubble_labels(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return shaping.bubble_labels(history.incident_bubbles(t, scope))
+
+
+def volunteer_engagement(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    t = Tables(spark, root)
+    return hotline.volunteer_engagement(t, scope)

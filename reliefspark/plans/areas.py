@@ -113,3 +113,50 @@ def tribal_cases(t: Tables, scope: Scope) -> DataFrame:
     rows = t.snapshots_all.where(F.col("incident_id").isin(list(scope.incident_ids))
                                  & F.col("home_indigenous_region_name").isNotNull())
     return rows.select("worksite_id").distinct().orderBy("worksite_id")
+
+
+def state_cases_by_area(t: Tables, scope: Scope) -> DataFrame:
+    """Per listed state: cases and closure rate per containing official
+    county of that state, or per containing official postal area (any
+    state) when the target cases of the period name four raw counties or
+    fewer; from the capped case sample (per raw state), top 20 plus an
+    ``Other`` row. Closed cases are rounded to whole cases before the rate."""
+    from reliefspark.operators.sampling import capped_sample
+    from reliefspark.operators.spatial import case_points, location_shapes, smallest_containing
+    from reliefspark.plans.common import period_cases, valued_items
+    from reliefspark.scope import OFFICIAL_BOUNDARY_CREATOR, POSTAL_LAYER
+    ids = list(scope.incident_ids)
+    period = period_cases(t, scope)
+    raw_counties = period.where(F.col("county").isNotNull() & (F.col("county") != "")) \
+        .agg(F.count_distinct("county").alias("n")).first()["n"]
+    county_mode = raw_counties > 4
+    live = t.worksites.where(F.col("incident_id").isin(ids) & F.col("invalidated_at").isNull())
+    sample = capped_sample(live, "state", "id", scope.sample_cap, scope.seed)
+    in_period = sample.join(period.select("id"), "id", "left_semi")
+    listed = t.spark.createDataFrame([(s,) for s in dict.fromkeys(scope.clean_states)], "listed string")
+    official = t.locations.where(F.col("created_by") == OFFICIAL_BOUNDARY_CREATOR)
+    if county_mode:
+        layer = official.where(F.col("type_id") == COUNTY_LAYER).withColumn("listed", F.right(F.col("name"), F.lit(2))) \
+            .join(listed, "listed", "left_semi")
+        hits = smallest_containing(case_points(in_period), layer.drop("listed")).withColumn(
+            "listed", F.right(F.col("name"), F.lit(2)))
+        label = F.regexp_replace("name", " County$", "")
+        unit = F.lit("Counties")
+    else:
+        layer = official.where(F.col("type_id") == POSTAL_LAYER)
+        hits = smallest_containing(case_points(in_period), layer).crossJoin(F.broadcast(listed))
+        label = F.concat(F.lit("Zip Code: "), F.regexp_replace("name", "^Zip Code ", ""))
+        unit = F.lit("Postal Codes")
+    items = valued_items(t, in_period.select("id", "state"))
+    v, c = F.col("value"), F.col("completion")
+    per_case = items.groupBy("worksite_id", "state").agg(F.sum(v * c).alias("cl"), F.sum(v).alias("tv"))
+    share = F.when(F.col("tv") != 0, F.col("cl").cast("double") / F.col("tv").cast("double"))
+    rows = hits.select("worksite_id", "listed", label.alias("area_name")).join(per_case, "worksite_id")
+    per_area = rows.groupBy("listed", "area_name", "state").agg(
+        F.count(F.lit(1)).cast("int").alias("total_cases"),
+        F.round(F.coalesce(F.sum(share), F.lit(0.0))).alias("closed_cases"))
+    areas = per_area.select("listed", "area_name", "total_cases", F.round(
+        F.col("closed_cases") / F.col("total_cases"), 2).cast("decimal(10,2)").alias("percentage_closed"))
+    out = top_with_other(areas, unit, by=["listed"])
+    return out.select(F.col("listed").alias("state"), "area_name", "total_cases", "percentage_closed", "_tail") \
+        .orderBy("state", "_tail", F.col("total_cases").desc(), "area_name").drop("_tail")

@@ -190,3 +190,35 @@ def top_volunteers(t: Tables, scope: Scope, k: int = 6) -> DataFrame:
         F.coalesce("location", F.lit("Location Unknown")).alias("location"),
         F.date_format("first_at", "MMMM yyyy").alias("member_since"),
         F.coalesce("organization", F.lit("Independent")).alias("organization"), "call_count").orderBy("rank")
+
+
+def volunteer_engagement(t: Tables, scope: Scope) -> DataFrame:
+    """Daily volunteer engagement of the target incidents, times one hundred.
+
+    Uses the stored engagement table when present. Otherwise engagement is
+    derived from activity: per incident and local day of its reporting
+    period, the volunteers who wrote work items or handled its calls, as a
+    share of that incident's busiest day."""
+    ids = list(scope.incident_ids)
+    if t.has("engagement"):
+        rows = t.engagement.where(F.col("incident_id").isin(ids))
+        return rows.select("incident_id", F.col("the_date").alias("creation_date"),
+                           (F.col("velocity") * 100).alias("engagement")).orderBy("creation_date", "incident_id")
+    from reliefspark.plans.period import report_period
+    periods = report_period(t, scope).where(F.col("incident_id").isNotNull())
+    zones = t.incidents.where(F.col("id").isin(ids)).select(F.col("id").alias("incident_id"), "timezone")
+    authors = t.work_items.where(F.col("incident_id").isin(ids)).select(
+        "incident_id", F.col("work_type_created_by").alias("user_id"), "created_at")
+    calls = calls_for_incidents(t.calls_in, ids).select(F.explode(F.array_distinct("incident_id")).alias("incident_id"),
+                                                        "id").where(F.col("incident_id").isin(ids))
+    handlers = t.call_statuses.join(calls.withColumnRenamed("id", "inbound_id"), "inbound_id") \
+        .select("incident_id", F.col("created_by").alias("user_id"), "created_at")
+    acts = authors.unionByName(handlers).where(F.col("user_id").isNotNull()).join(F.broadcast(zones), "incident_id") \
+        .withColumn("creation_date", local_date(F.col("created_at"), F.col("timezone"))) \
+        .join(F.broadcast(periods), "incident_id") \
+        .where(F.col("creation_date").between(F.col("period_start"), F.col("period_end")))
+    daily = acts.groupBy("incident_id", "creation_date").agg(F.count_distinct("user_id").alias("active"))
+    from pyspark.sql import Window
+    peak = F.max("active").over(Window.partitionBy("incident_id"))
+    return daily.select("incident_id", "creation_date", F.round(F.col("active") / peak * 100, 2).alias("engagement")) \
+        .orderBy("creation_date", "incident_id")

@@ -201,3 +201,24 @@ def volunteer_layer(locations: DataFrame) -> DataFrame:
     count = F.coalesce(F.col("call_count").cast("string").try_cast("long"), F.lit(0))
     cols = [c for c in locations.columns if c not in ("point", "call_count")]
     return rows.select(*cols, point_wkt(F.col("p")).alias("point"), count.alias("call_count"))
+
+
+def bubble_labels(bubbles: DataFrame, y_col: str = "incident_order", percentile: float = 50.0) -> DataFrame:
+    """Labels for the bubble charts (one panel per incident type and year):
+    ``<short name>`` and ``<pct>% of <total>`` (totals from 1,000 as ``1.2k``),
+    shown only for bubbles whose total is strictly above the type's
+    interpolated percentile of totals; with the type's y range."""
+    per_type = Window.partitionBy("incident_type")
+    total = F.col("total_cases").cast("double")
+    pct = F.when(total > 0, F.bround(F.col("closed_cases") / total * 100, 0)).otherwise(F.lit(0.0)).cast("long")
+    size = F.when(total >= 1000, F.concat(F.format_string("%.1f", total / 1000), F.lit("k"))) \
+        .otherwise(F.col("total_cases").cast("long").cast("string"))
+    caption = F.concat(F.coalesce(F.col("incident_short_name"), F.lit("")), F.lit("\n"), pct.cast("string"),
+                       F.lit("% of "), size)
+    threshold = F.percentile(total, F.lit(percentile / 100.0)).over(per_type)
+    return bubbles.select(
+        "incident_type", F.year("start_date").alias("year"), "incident_short_name", "x_axis",
+        F.col(y_col).alias("y_axis"), "total_cases", "closed_cases", caption.alias("caption"),
+        F.min(y_col).over(per_type).alias("y_min"), F.max(y_col).over(per_type).alias("y_max"),
+        threshold.alias("threshold"),
+    ).withColumn("show_label", F.col("total_cases") > F.col("threshold")).orderBy("incident_type", "year", "x_axis", "y_axis")
