@@ -118,24 +118,30 @@ def parse_polygons(buf: bytes | None) -> list | None:
         return None
 
 
-@F.pandas_udf(POINT_TYPE)
-def decode_point(blobs: pd.Series) -> pd.DataFrame:
+def _point_batch(blobs: pd.Series) -> pd.DataFrame:
     """WKB point -> struct(x, y); unreadable blobs give a null struct's fields."""
     parsed = [parse_point(b) for b in blobs]
     return pd.DataFrame({"x": [p[0] if p else None for p in parsed],
                          "y": [p[1] if p else None for p in parsed]})
 
 
-@F.pandas_udf(RINGS_TYPE)
-def decode_polygons(blobs: pd.Series) -> pd.Series:
+def _polygons_batch(blobs: pd.Series) -> pd.Series:
     """WKB polygon or multipolygon -> array of rings (null if unreadable)."""
     return pd.Series([parse_polygons(b) for b in blobs])
 
 
+# The decoders are deterministic, but are declared nondeterministic so that
+# the optimizer keeps one evaluation per row where they are projected: a
+# filter on the decoded value would otherwise be pushed below the projection
+# with its own copy of the Python call, decoding every blob twice.
+decode_point = F.pandas_udf(_point_batch, POINT_TYPE).asNondeterministic()
+decode_polygons = F.pandas_udf(_polygons_batch, RINGS_TYPE).asNondeterministic()
+
+
 def point(col: str | Column) -> Column:
-    """Decoded point with a null struct when the blob is unreadable."""
-    p = decode_point(F.col(col) if isinstance(col, str) else col)
-    return F.when(p["x"].isNotNull() & p["y"].isNotNull(), p)
+    """Decoded point struct(x, y); both fields are null when the blob is
+    missing or unreadable, so test ``p.x`` rather than the struct."""
+    return decode_point(F.col(col) if isinstance(col, str) else col)
 
 
 def _edges(xs: Column):
@@ -198,7 +204,7 @@ def outer_bounds(rings: Column) -> Column:
 
 def point_wkt(p: Column) -> Column:
     """``POINT (x y)`` text of a decoded point."""
-    return F.when(p.isNotNull(), F.concat(F.lit("POINT ("), p["x"].cast("string"), F.lit(" "), p["y"].cast("string"), F.lit(")")))
+    return F.when(p["x"].isNotNull(), F.concat(F.lit("POINT ("), p["x"].cast("string"), F.lit(" "), p["y"].cast("string"), F.lit(")")))
 
 
 def _ring_wkt(r: Column) -> Column:

@@ -53,7 +53,7 @@ def shape_cells(shapes: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
 def case_points(worksites: DataFrame) -> DataFrame:
     """(worksite_id, x, y) for cases with a readable location."""
     p = worksites.select(F.col("id").alias("worksite_id"), point("location").alias("p"))
-    return p.where(F.col("p").isNotNull()).select("worksite_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+    return p.where(F.col("p.x").isNotNull()).select("worksite_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
 
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame, cell: float = DEFAULT_CELL,

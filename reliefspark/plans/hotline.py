@@ -179,7 +179,7 @@ def top_volunteers(t: Tables, scope: Scope, k: int = 6) -> DataFrame:
     counties = official_counties(t).where(F.col("name").rlike(".*, [A-Z]{2}$") & (F.length("name") > 4)
                                           & ~F.col("name").like("%Time Zone%"))
     pts = latest_positions(t).join(top.select("user_id"), "user_id", "left_semi") \
-        .select("user_id", point("point").alias("p")).where(F.col("p").isNotNull()) \
+        .select("user_id", point("point").alias("p")).where(F.col("p.x").isNotNull()) \
         .select("user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
     where = smallest_containing(pts, counties, keys=("user_id",)).select(
         "user_id", F.concat(F.regexp_replace("name", " County.*$", ""), F.lit(", "), F.right(F.col("name"), F.lit(2)))

@@ -197,7 +197,7 @@ def volunteer_layer(locations: DataFrame) -> DataFrame:
     """Volunteer map layer: ``point`` as WKT (missing or unreadable points are
     dropped) and ``call_count`` as an integer (unreadable counts become 0)."""
     from reliefspark.functions.geometry import point, point_wkt
-    rows = locations.withColumn("p", point("point")).where(F.col("p").isNotNull())
+    rows = locations.withColumn("p", point("point")).where(F.col("p.x").isNotNull())
     count = F.coalesce(F.col("call_count").cast("string").try_cast("long"), F.lit(0))
     cols = [c for c in locations.columns if c not in ("point", "call_count")]
     return rows.select(*cols, point_wkt(F.col("p")).alias("point"), count.alias("call_count"))

@@ -117,3 +117,13 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(few, many)
+
+
+def test_each_geometry_blob_is_decoded_once(spark, data_root, capsys):
+    df = jobs.points_in_polygons(spark, os.path.join(data_root, "sf0.01"))
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    python_steps = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert sum(line.count("_point_batch(") for line in python_steps) == 1
+    assert sum(line.count("_polygons_batch(") for line in python_steps) == 2
