@@ -43,11 +43,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster this must be set to shared storage. Only when it is unset
     (local development) is a fresh local folder created and registered.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="reliefspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current
+
+
+def checkpointed(df):
+    """``df`` computed once and stored in the shared checkpoint folder, with
+    its lineage cut: later plans read the stored rows, and a lost executor
+    does not send the computation back to its sources."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

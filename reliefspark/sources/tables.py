@@ -103,6 +103,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._shared: dict[tuple, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -127,6 +128,13 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def shared(self, key: tuple, build) -> DataFrame:
+        """An intermediate that several reports over this catalog use,
+        built by ``build()`` on first request and reused afterwards."""
+        if key not in self._shared:
+            self._shared[key] = build()
+        return self._shared[key]
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = df
