@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reliefspark.operators.joins import call_incident_pairs
 from reliefspark.operators.filters import calls_for_incidents, local_date, peer_incidents
 from reliefspark.operators.ranking import leaderboard
 from reliefspark.operators.spine import date_spine, fill_spine
@@ -46,7 +47,7 @@ def calls_by_year(t: Tables, scope: Scope) -> DataFrame:
     """Distinct calls per year (UTC) over the peer incidents of the target's
     group, in thousands to one decimal."""
     peers = peer_incidents(t.incidents, scope.incident_ids, scope.incident_type).select(F.col("id").alias("iid"))
-    calls = t.calls_in.select("session_id", "created_at", F.explode(F.array_distinct("incident_id")).alias("iid"))
+    calls = call_incident_pairs(t.calls_in.select("session_id", "created_at", "incident_id"), name="iid")
     matched = calls.join(F.broadcast(peers), "iid", "left_semi")
     per_year = matched.groupBy(F.year("created_at").alias("year")).agg(F.count_distinct("session_id").alias("n"))
     return per_year.select(
@@ -209,8 +210,8 @@ def volunteer_engagement(t: Tables, scope: Scope) -> DataFrame:
     zones = t.incidents.where(F.col("id").isin(ids)).select(F.col("id").alias("incident_id"), "timezone")
     authors = t.work_items.where(F.col("incident_id").isin(ids)).select(
         "incident_id", F.col("work_type_created_by").alias("user_id"), "created_at")
-    calls = calls_for_incidents(t.calls_in, ids).select(F.explode(F.array_distinct("incident_id")).alias("incident_id"),
-                                                        "id").where(F.col("incident_id").isin(ids))
+    calls = call_incident_pairs(calls_for_incidents(t.calls_in, ids).select("incident_id", "id")) \
+        .where(F.col("incident_id").isin(ids))
     handlers = t.call_statuses.join(calls.withColumnRenamed("id", "inbound_id"), "inbound_id") \
         .select("incident_id", F.col("created_by").alias("user_id"), "created_at")
     acts = authors.unionByName(handlers).where(F.col("user_id").isNotNull()).join(F.broadcast(zones), "incident_id") \

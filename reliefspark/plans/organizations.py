@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reliefspark.operators.joins import call_incident_pairs, during_open_hours
 from reliefspark.operators.filters import (calls_for_incidents, in_states, incident_group, live_snapshots,
                                            local_date, target_group)
 from reliefspark.operators.spine import fill_spine, int_spine, literal_column
@@ -34,8 +35,8 @@ def _user_org_activity(t: Tables, scope: Scope) -> DataFrame:
     users = t.users.select(F.col("id").alias("user_id"), "organization_id")
     items = t.work_items.where(F.col("incident_id").isin(ids)).select(
         F.col("incident_id").alias("iid"), F.col("work_type_created_by").alias("user_id"), "created_at")
-    calls = calls_for_incidents(t.calls_in, ids).select(
-        F.explode(F.array_distinct("incident_id")).alias("iid"), F.col("created_by").alias("user_id"), "created_at")
+    calls = call_incident_pairs(calls_for_incidents(t.calls_in, ids).select(
+        "incident_id", F.col("created_by").alias("user_id"), "created_at"), name="iid")
     acts = items.unionByName(calls).join(F.broadcast(targets), "iid")
     dated = acts.select("user_id", local_date(F.col("created_at"), F.col("timezone")).alias("date_active"))
     window = _stored_window(t, scope)
@@ -133,10 +134,7 @@ def participating_orgs(t: Tables, scope: Scope) -> DataFrame:
         .join(user_org, "user_id").join(org_ids, "organization_id").select("organization_id", case_id)
     takers = calls_for_incidents(t.calls_in, ids).select(F.col("created_by").alias("user_id")) \
         .join(user_org, "user_id").select("organization_id", F.lit(None).cast("long").alias("worksite_id"))
-    periods = t.hotline_periods.where(F.col("incident_id").isin(ids)).agg(
-        F.min("start_at").alias("open_at"), F.max("end_at").alias("close_at"))
-    callers = t.calls_out.join(F.broadcast(periods), (F.col("created_at") > F.col("open_at"))
-                               & (F.col("created_at") < F.col("close_at"))) \
+    callers = during_open_hours(t.calls_out, t.hotline_periods.where(F.col("incident_id").isin(ids))) \
         .select(F.col("created_by").alias("user_id")).join(user_org, "user_id") \
         .select("organization_id", F.lit(None).cast("long").alias("worksite_id"))
     types = t.organizations.select(F.col("id").alias("organization_id"), "type_t")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefspark.functions.text import key_title, money_short, thousands
+from reliefspark.operators.aggregates import activity_span, ordered_list, share_of_total, total_duration
 from reliefspark.operators.filters import calls_for_incidents, incident_group, peer_incidents, target_group
+from reliefspark.operators.joins import call_incident_pairs
 from reliefspark.operators.sheets import stat_sheet
 from reliefspark.plans.common import (all_target_handlings, approved_orgs, county_state, period_cases,
                                       sampled_county_hits, target_calls, valued_items)
@@ -33,12 +35,9 @@ def work_type_shares(items: DataFrame) -> DataFrame:
     types, largest share first."""
     rows = items.where(F.col("item_id").isNotNull() & F.col("work_type_key").isNotNull()
                        & ~F.col("work_type_key").isin(list(EXCLUDED_WORK_TYPES_WIDE)))
-    counts = rows.groupBy("work_type_key").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    pct = F.round(F.col("n").cast("decimal(38,6)") * 100 / F.col("total"), 0).cast("long")
-    text = F.concat(key_title(F.col("work_type_key")), F.lit(": "), pct.cast("string"), F.lit("%"))
-    entries = counts.crossJoin(F.broadcast(total)).select(F.struct(-F.col("n"), F.col("work_type_key"), text.alias("t")).alias("e"))
-    return entries.agg(F.array_join(F.transform(F.array_sort(F.collect_list("e")), lambda e: e["t"]), " ").alias("shares"))
+    counts = share_of_total(rows.groupBy("work_type_key").agg(F.count(F.lit(1)).alias("n")), "n")
+    text = F.concat(key_title(F.col("work_type_key")), F.lit(": "), F.col("pct").cast("string"), F.lit("%"))
+    return ordered_list(counts, [], [-F.col("n"), F.col("work_type_key")], text, " ", "shares")
 
 
 def cover_stats(t: Tables, scope: Scope, incidents_per_target: bool = True) -> DataFrame:
@@ -102,7 +101,7 @@ def history_stats(t: Tables, scope: Scope) -> DataFrame:
                    F.count_distinct("location_id").alias("counties"))
     orgs = approved_orgs(t, peers).agg(F.count(F.lit(1)).alias("orgs"))
     n_cases = cases.agg(F.count(F.lit(1)).alias("cases"))
-    calls = t.calls_in.select("session_id", F.explode(F.array_distinct("incident_id")).alias("incident_id")) \
+    calls = call_incident_pairs(t.calls_in.select("session_id", "incident_id")) \
         .join(F.broadcast(peers), "incident_id", "left_semi").agg(F.count_distinct("session_id").alias("calls"))
     items = valued_items(t, cases)
     value = items.where((F.col("value") > 0) & (F.col("completion") > 0)).agg(
@@ -145,11 +144,9 @@ def hotline_stats(t: Tables, scope: Scope, call_length_text: str | None = None)
     orgs = handled.select("created_by").distinct().join(users, "created_by") \
         .agg(F.count_distinct("organization_id").alias("orgs"))
     periods = t.hotline_periods.where(F.col("incident_id").isin(list(scope.incident_ids)))
-    span = F.timestamp_diff("MICROSECOND", F.col("start_at"), F.col("end_at"))
-    open_time = periods.agg(F.sum(F.floor(span / 86_400_000_000)).alias("d"), F.sum(span % 86_400_000_000).alias("us")) \
-        .select(F.when(F.col("d").isNotNull(), _interval_text(F.col("d"), F.col("us"))).alias("open_time"))
-    per_user = handled.groupBy("created_by").agg(
-        (F.timestamp_diff("MICROSECOND", F.min("created_at"), F.max("created_at")) / F.lit(86_400_000_000.0)).alias("days"))
+    open_time = total_duration(periods, "start_at", "end_at").select(
+        F.when(F.col("days").isNotNull(), _interval_text(F.col("days"), F.col("micros"))).alias("open_time"))
+    per_user = activity_span(handled, "created_by", "created_at")
     mean = per_user.agg(F.round(F.avg("days").cast("decimal(38,6)"), 1).alias("m"))
     service = mean.select(F.when(F.col("m").isNull(), F.lit("0 days")).when(F.col("m") < 1, F.lit("< 1 day"))
                           .otherwise(F.concat(F.col("m").cast("string"), F.lit(" days"))).alias("service"))
