@@ -35,7 +35,7 @@ def incident_history(t: Tables, scope: Scope) -> DataFrame:
     """Live cases per live incident of the target's group, targets merged into
     one bar, labelled ``<short name> <year>``, smallest first."""
     grp = target_group(t.incidents, scope.incident_ids, scope.incident_type).withColumnRenamed("incident_group", "grp_name")
-    entries = _entries_with(t, scope, grp)
+    entries = merge_targets(t, scope, grp)
     counts = _live_case_counts(t)
     joined = entries.join(counts, entries.id == counts.incident_id)
     per = joined.groupBy("entry_id", "entry_short_name", "entry_start").agg(F.sum("cases").alias("total_cases"))
@@ -44,7 +44,10 @@ def incident_history(t: Tables, scope: Scope) -> DataFrame:
                       "entry_id").orderBy("total_cases", "entry_id").drop("entry_id")
 
 
-def _entries_with(t: Tables, scope: Scope, grp: DataFrame, live_only: bool = True) -> DataFrame:
+def merge_targets(t: Tables, scope: Scope, grp: DataFrame, live_only: bool = True) -> DataFrame:
+    """Incidents of the chosen group (live ones only by default), with all
+    targets merged into one entry that takes the earliest target's id, name,
+    short name, start and group (``grp`` is the one-row target group)."""
     ids = list(scope.incident_ids)
     inc = t.incidents.withColumn("incident_group", incident_group(F.col("incident_type")))
     if live_only:
@@ -87,7 +90,7 @@ def incident_bubbles(t: Tables, scope: Scope) -> DataFrame:
     no incident invalidation filter): cases, summed and mean case closure,
     start year and the order of starts within type and year."""
     grp = target_group(t.incidents, scope.incident_ids, scope.incident_type).withColumnRenamed("incident_group", "grp_name")
-    entries = _entries_with(t, scope, grp, live_only=False)
+    entries = merge_targets(t, scope, grp, live_only=False)
     ratios = case_closure_ratios(t)
     joined = ratios.join(entries, ratios.incident_id == entries.id)
     per = joined.groupBy("entry_id", "entry_name", "entry_short_name", "entry_group", "entry_start").agg(
