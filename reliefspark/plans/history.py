@@ -81,7 +81,9 @@ def case_closure_ratios(t: Tables) -> DataFrame:
         F.sum(F.when(live, F.coalesce(F.col("commercial_value"), F.lit(0)))).alias("total"))
     cases = t.worksites.where(F.col("invalidated_at").isNull()).select(F.col("id").alias("worksite_id"), "incident_id")
     joined = cases.join(per_case, "worksite_id", "left").where(F.col("n_live").isNull() | (F.col("n_live") > 0))
-    ratio = F.when(F.col("total") != 0, F.col("closed") / F.col("total"))
+    # Divided as doubles: a decimal division keeps only six places, and the
+    # ratios are summed and averaged over many cases.
+    ratio = F.when(F.col("total") != 0, F.col("closed").cast("double") / F.col("total").cast("double"))
     return joined.select("worksite_id", "incident_id", ratio.alias("ratio"))
 
 
