@@ -212,3 +212,15 @@ def test_refresh_reuses_a_finished_version_and_skips_an_unfinished_one(spark, da
 
 def _plain(path: str) -> str:
     return path.removeprefix("file:").rstrip("/")
+
+
+def test_ingest_after_a_stopped_attempt_publishes_only_finished_output(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001", "work_items.parquet")
+    stopped = tmp_path / "clean.staged-stopped"
+    stopped.mkdir()
+    (stopped / "part-00000.parquet").write_bytes(b"not parquet")
+    result = report_io.ingest_work_items(spark, source, str(tmp_path / "clean"))
+    assert result.rows_written == report_io.read_work_items(spark, result.path).count()
+    assert sorted(p for p in os.listdir(tmp_path) if not p.startswith("clean.staged")) == ["clean"]
+    with pytest.raises(FileExistsError):
+        report_io.ingest_work_items(spark, source, str(tmp_path / "clean"))
