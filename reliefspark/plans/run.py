@@ -79,6 +79,11 @@ INCIDENT_REPORTS: dict[str, dict[str, Report]] = {
     },
 }
 
+# Lists whose length grows with the data (every participating organisation
+# or volunteer). They keep their partitioning when written; the other
+# reports are chart-sized and written as one file.
+GROWING_REPORTS = {"participating_orgs", "participating_users"}
+
 # Reports written once per state that has rows.
 STATE_REPORTS: dict[str, Report] = {
     "state_cases_by_status": status.state_cases_by_status,
@@ -114,7 +119,8 @@ def run_reports(t: Tables, scope: Scope, root: str, as_of: dt.datetime | None =
             continue
         for name, report in reports.items():
             try:
-                results.append(write_report_csv(report(t, scope), root, category, name))
+                results.append(write_report_csv(report(t, scope), root, category, name,
+                                                single_file=name not in GROWING_REPORTS))
             except Exception as exc:  # a failed report is recorded; the run goes on
                 log.exception("report %s failed", name)
                 results.append(WriteResult(name, None, 0, 0, repr(exc)[:500]))
