@@ -21,7 +21,20 @@ from reliefspark.sources import Tables
 def period_cases(t: Tables, scope: Scope, one_zone: bool = False) -> DataFrame:
     """Live target cases created (local date) within the overall reporting
     period. Each case is dated in its incident's zone, or with
-    ``one_zone`` in the earliest target's zone for all cases."""
+    ``one_zone`` in the earliest target's zone for all cases. Shared by the
+    reports over one catalog."""
+    key = ("period_cases", tuple(scope.incident_ids), scope.days, one_zone)
+    return t.shared(key, lambda: _period_cases(t, scope, one_zone))
+
+
+def period_items(t: Tables, scope: Scope) -> DataFrame:
+    """``valued_items`` of ``period_cases``: the valued work items of the
+    period's cases, shared by the stat and caption sheets of one catalog."""
+    key = ("period_items", tuple(scope.incident_ids), scope.days)
+    return t.shared(key, lambda: valued_items(t, period_cases(t, scope)))
+
+
+def _period_cases(t: Tables, scope: Scope, one_zone: bool) -> DataFrame:
     ids = list(scope.incident_ids)
     period = overall_period(t, scope)
     cases = t.worksites.where(F.col("incident_id").isin(ids) & F.col("invalidated_at").isNull())

@@ -111,6 +111,17 @@ def run_reports(t: Tables, scope: Scope, root: str, as_of: dt.datetime | None =
     and the run continues. The manifest, freshness and analysis window are
     also saved as JSON under ``root/manifest``."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # Intermediates several reports share (period cases and their valued
+    # items) are computed once for the run and released at its end.
+    t = t.sharing()
+    try:
+        return _run(t, scope, root, started, as_of, on_stale, categories, with_states)
+    finally:
+        t.release_shared()
+
+
+def _run(t: Tables, scope: Scope, root: str, started: dt.datetime, as_of: dt.datetime | None, on_stale: str,
+         categories: list[str] | None, with_states: bool) -> DataFrame:
     fresh = period.snapshot_freshness(t, scope, as_of)
     fresh_rows = period.check_freshness(fresh, on_stale)
     results: list[WriteResult] = []

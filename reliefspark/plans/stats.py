@@ -11,7 +11,7 @@ from reliefspark.operators.aggregates import activity_span, ordered_list, share_
 from reliefspark.operators.filters import calls_for_incidents, incident_group, peer_incidents, target_group
 from reliefspark.operators.joins import call_incident_pairs
 from reliefspark.operators.sheets import stat_sheet
-from reliefspark.plans.common import (all_target_handlings, approved_orgs, county_state, period_cases,
+from reliefspark.plans.common import (all_target_handlings, approved_orgs, county_state, period_cases, period_items,
                                       sampled_county_hits, target_calls, valued_items)
 from reliefspark.plans.period import overall_period
 from reliefspark.scope import EXCLUDED_WORK_TYPES_WIDE, Scope
@@ -60,7 +60,7 @@ def cover_stats(t: Tables, scope: Scope, incidents_per_target: bool = True) -> D
     calls = _distinct_sessions(target_calls(t, scope), "calls")
     orgs = approved_orgs(t, _target_ids(t, scope)).agg(F.count(F.lit(1)).alias("orgs"))
     cases = period_cases(t, scope)
-    items = valued_items(t, cases)
+    items = period_items(t, scope)
     case_stats = items.agg(F.count_distinct("worksite_id").alias("cases"),
                            F.coalesce(F.sum(F.col("value") * F.col("completion")), F.lit(0)).alias("closed_value"))
     hits = sampled_county_hits(t, cases, scope.clean_states or None, scope.sample_cap, scope.seed)
@@ -195,8 +195,7 @@ def volunteer_stats(t: Tables, scope: Scope) -> DataFrame:
 def service_stats(t: Tables, scope: Scope) -> DataFrame:
     """Value of closed work on cases of the period, in total and per day of
     the period, as short money text (null when no item has a value)."""
-    cases = period_cases(t, scope)
-    items = valued_items(t, cases).where(F.col("item_id").isNotNull())
+    items = period_items(t, scope).where(F.col("item_id").isNotNull())
     total = items.agg(F.sum(F.col("value") * F.col("completion")).alias("v"))
     period = overall_period(t, scope).select((F.datediff("period_end", "period_start") + 1).alias("days"))
     both = total.crossJoin(period).select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -104,6 +105,7 @@ class Tables:
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
         self._shared: dict[tuple, DataFrame] = {}
+        self._persist_shared = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -130,11 +132,31 @@ class Tables:
 
     def shared(self, key: tuple, build) -> DataFrame:
         """An intermediate that several reports over this catalog use,
-        built by ``build()`` on first request and reused afterwards."""
+        built by ``build()`` on first request and reused afterwards. In a
+        catalog made by ``sharing()`` it is also persisted (memory, spilling
+        to disk), so a run of many reports computes it once; lost blocks are
+        recomputed from the plan."""
         if key not in self._shared:
-            self._shared[key] = build()
+            df = build()
+            if self._persist_shared:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._shared[key] = df
         return self._shared[key]
 
+    def sharing(self) -> "Tables":
+        """A copy of this catalog whose shared intermediates are persisted
+        until ``release_shared()``; for a run of many reports."""
+        out = Tables(self.spark, self.root, self._frames)
+        out._persist_shared = True
+        return out
+
+    def release_shared(self) -> None:
+        """Unpersist the shared intermediates this catalog persisted."""
+        if self._persist_shared:
+            for df in self._shared.values():
+                df.unpersist()
+        self._shared.clear()
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = df

@@ -224,3 +224,15 @@ def test_ingest_after_a_stopped_attempt_publishes_only_finished_output(spark, da
     assert sorted(p for p in os.listdir(tmp_path) if not p.startswith("clean.staged")) == ["clean"]
     with pytest.raises(FileExistsError):
         report_io.ingest_work_items(spark, source, str(tmp_path / "clean"))
+
+
+def test_a_sharing_catalog_persists_shared_items_until_released(spark, data_root):
+    from reliefspark.plans.common import period_items
+    plain = Tables(spark, os.path.join(data_root, "sf0.001"))
+    assert not period_items(plain, Scope()).is_cached
+    t = plain.sharing()
+    items = period_items(t, Scope())
+    assert items.is_cached and period_items(t, Scope()) is items
+    assert items.count() == period_items(plain, Scope()).count()
+    t.release_shared()
+    assert not items.is_cached
