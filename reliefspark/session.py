@@ -29,7 +29,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
                .config("spark.driver.memory", "8g")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # Checkpoint files of intermediates no longer referenced are
+               # removed instead of piling up in the checkpoint folder.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for k, v in REQUIRED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
