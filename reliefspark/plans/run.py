@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,48 +97,56 @@ STATE_REPORTS: dict[str, Report] = {
 }
 
 
-def write_state_reports(t: Tables, scope: Scope, root: str) -> list[WriteResult]:
-    """Write every per-state report into one folder per state with rows."""
-    results = []
-    for name, report in STATE_REPORTS.items():
-        results += write_by_state(report(t, scope), f"{root}/states", name)
-    return results
+def write_state_reports(t: Tables, scope: Scope, root: str, parallelism: int = 1) -> list[WriteResult]:
+    """Write every per-state report into one folder per state with rows,
+    ``parallelism`` reports at a time."""
+    def one(item: tuple[str, Report]) -> list[WriteResult]:
+        name, report = item
+        return write_by_state(report(t, scope), f"{root}/states", name)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return [r for part in pool.map(one, STATE_REPORTS.items()) for r in part]
+
+
+def _write_one(t: Tables, scope: Scope, root: str, category: str, name: str, report: Report) -> WriteResult:
+    """Write one report; a failure is recorded in its result, not raised."""
+    try:
+        return write_report_csv(report(t, scope), root, category, name, single_file=name not in GROWING_REPORTS)
+    except Exception as exc:  # a failed report is recorded; the run goes on
+        log.exception("report %s failed", name)
+        return WriteResult(name, None, 0, 0, repr(exc)[:500])
 
 
 def run_reports(t: Tables, scope: Scope, root: str, as_of: dt.datetime | None = None, on_stale: str = "warn",
-                categories: list[str] | None = None, with_states: bool = True) -> DataFrame:
+                categories: list[str] | None = None, with_states: bool = True, parallelism: int = 4) -> DataFrame:
     """Run the report set for ``scope`` into ``root`` and return the manifest
     (one row per output: rows, columns, error). A failing report is recorded
     and the run continues. The manifest, freshness and analysis window are
-    also saved as JSON under ``root/manifest``."""
+    also saved as JSON under ``root/manifest``.
+
+    ``parallelism`` reports are submitted at a time from driver threads, so
+    the many small reports keep a large cluster busy; the manifest lists
+    outputs in report order either way."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # Intermediates several reports share (period cases and their valued
     # items) are computed once for the run and released at its end.
     t = t.sharing()
     try:
-        return _run(t, scope, root, started, as_of, on_stale, categories, with_states)
+        return _run(t, scope, root, started, as_of, on_stale, categories, with_states, parallelism)
     finally:
         t.release_shared()
 
 
 def _run(t: Tables, scope: Scope, root: str, started: dt.datetime, as_of: dt.datetime | None, on_stale: str,
-         categories: list[str] | None, with_states: bool) -> DataFrame:
+         categories: list[str] | None, with_states: bool, parallelism: int) -> DataFrame:
     fresh = period.snapshot_freshness(t, scope, as_of)
     fresh_rows = period.check_freshness(fresh, on_stale)
-    results: list[WriteResult] = []
-    for category, reports in INCIDENT_REPORTS.items():
-        if categories and category not in categories:
-            continue
-        for name, report in reports.items():
-            try:
-                results.append(write_report_csv(report(t, scope), root, category, name,
-                                                single_file=name not in GROWING_REPORTS))
-            except Exception as exc:  # a failed report is recorded; the run goes on
-                log.exception("report %s failed", name)
-                results.append(WriteResult(name, None, 0, 0, repr(exc)[:500]))
+    chosen = [(category, name, report) for category, reports in INCIDENT_REPORTS.items()
+              if not categories or category in categories for name, report in reports.items()]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results: list[WriteResult] = list(pool.map(lambda c: _write_one(t, scope, root, *c), chosen))
     if with_states:
         try:
-            results += write_state_reports(t, scope, root)
+            results += write_state_reports(t, scope, root, parallelism)
         except Exception as exc:
             log.exception("state reports failed")
             results.append(WriteResult("state_reports", None, 0, 0, repr(exc)[:500]))

@@ -10,6 +10,7 @@ union them still plan.
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(overrides or {})
         self._shared: dict[tuple, DataFrame] = {}
         self._persist_shared = False
+        self._lock = threading.RLock()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -136,12 +138,13 @@ class Tables:
         catalog made by ``sharing()`` it is also persisted (memory, spilling
         to disk), so a run of many reports computes it once; lost blocks are
         recomputed from the plan."""
-        if key not in self._shared:
-            df = build()
-            if self._persist_shared:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._shared[key] = df
-        return self._shared[key]
+        with self._lock:
+            if key not in self._shared:
+                df = build()
+                if self._persist_shared:
+                    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                self._shared[key] = df
+            return self._shared[key]
 
     def sharing(self) -> "Tables":
         """A copy of this catalog whose shared intermediates are persisted
@@ -152,10 +155,11 @@ class Tables:
 
     def release_shared(self) -> None:
         """Unpersist the shared intermediates this catalog persisted."""
-        if self._persist_shared:
-            for df in self._shared.values():
-                df.unpersist()
-        self._shared.clear()
+        with self._lock:
+            if self._persist_shared:
+                for df in self._shared.values():
+                    df.unpersist()
+            self._shared.clear()
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
