@@ -59,8 +59,12 @@ def cases_by_area(t: Tables, scope: Scope) -> DataFrame:
         F.sum("work_type_value").alias("total_value"),
         F.sum(F.col("work_type_value") * F.col("percent_closed_hash")).alias("closed_value")).join(geo, "worksite_id")
     area = F.coalesce("county_name", "home_city_name")
-    n_areas = per_case.where(area.isNotNull()).agg(F.count_distinct(area).alias("n_areas"))
-    cases = per_case.crossJoin(F.broadcast(n_areas))
+    # One row per distinct geography. The area count that picks county or
+    # postal mode is a window over these few aggregated rows, so the case
+    # pipeline runs once instead of again for the count.
+    by_geo = per_case.groupBy("county_name", "home_city_name", "home_postal_code_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(ratio(F.col("closed_value"), F.col("total_value"))).alias("closed"))
+    cases = by_geo.withColumn("n_areas", F.size(F.collect_set(area).over(Window.partitionBy())))
     county_mode = F.col("n_areas") > 3
     name = F.when(
         county_mode,
@@ -70,8 +74,7 @@ def cases_by_area(t: Tables, scope: Scope) -> DataFrame:
     ).otherwise(F.concat(F.lit("Zip Code: "), F.col("home_postal_code_name")))
     keep = (county_mode & area.isNotNull()) | (~county_mode & F.col("home_postal_code_name").isNotNull())
     areas = cases.where(keep).groupBy(name.alias("area_name"), county_mode.alias("county_mode")).agg(
-        F.count(F.lit(1)).alias("total_cases"),
-        F.sum(ratio(F.col("closed_value"), F.col("total_value"))).alias("closed_cases"))
+        F.sum("n").alias("total_cases"), F.sum("closed").alias("closed_cases"))
     areas = areas.where(F.col("area_name").isNotNull()).select(
         "area_name", "county_mode", F.col("total_cases").cast("int").alias("total_cases"),
         F.round(F.coalesce(F.col("closed_cases"), F.lit(0.0)) / F.col("total_cases"), 2)
