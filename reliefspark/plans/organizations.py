@@ -46,9 +46,11 @@ def _user_org_activity(t: Tables, scope: Scope) -> DataFrame:
 
 
 def _case_org_activity(live: DataFrame, by: Sequence[str]) -> DataFrame:
-    reporters = live.select(*by, F.col("the_date").alias("date_active"), F.col("ww_reported_by").alias("organization_id"))
-    claimers = live.select(*by, F.col("the_date").alias("date_active"), F.col("wwwtsp_claimed_by").alias("organization_id"))
-    return reporters.unionByName(claimers).where(F.col("organization_id").isNotNull())
+    """(date, organisation) of each snapshot row's reporter and claimer, from
+    one pass over the rows."""
+    both = F.explode(F.array(F.col("ww_reported_by"), F.col("wwwtsp_claimed_by")))
+    return live.select(*by, F.col("the_date").alias("date_active"), both.alias("organization_id")) \
+        .where(F.col("organization_id").isNotNull())
 
 
 def daily_active_orgs(t: Tables, scope: Scope) -> DataFrame:
@@ -128,10 +130,14 @@ def participating_orgs(t: Tables, scope: Scope) -> DataFrame:
     case_id = F.col("worksite_id")
     reporters = t.worksites.where(F.col("incident_id").isin(ids) & F.col("invalidated_at").isNull()) \
         .select(F.col("reported_by").alias("organization_id"), F.col("id").alias("worksite_id"))
-    items = t.work_items.where(F.col("incident_id").isin(ids))
-    claimers = items.select(F.col("work_type_claimed_by").alias("organization_id"), case_id)
-    authors = items.select(F.col("work_type_created_by").alias("user_id"), case_id) \
-        .join(user_org, "user_id").join(org_ids, "organization_id").select("organization_id", case_id)
+    # Claimers and the organisations of item authors from one pass over the
+    # items; an author counts only through an organisation that exists.
+    author_org = user_org.join(org_ids, "organization_id").select(
+        F.col("user_id").alias("work_type_created_by"), F.col("organization_id").alias("author_org"))
+    items = t.work_items.where(F.col("incident_id").isin(ids)).select(
+        case_id, "work_type_claimed_by", "work_type_created_by").join(author_org, "work_type_created_by", "left")
+    claimers_and_authors = items.select(
+        F.explode(F.array(F.col("work_type_claimed_by"), F.col("author_org"))).alias("organization_id"), case_id)
     takers = calls_for_incidents(t.calls_in, ids).select(F.col("created_by").alias("user_id")) \
         .join(user_org, "user_id").select("organization_id", F.lit(None).cast("long").alias("worksite_id"))
     callers = during_open_hours(t.calls_out, t.hotline_periods.where(F.col("incident_id").isin(ids))) \
@@ -141,7 +147,7 @@ def participating_orgs(t: Tables, scope: Scope) -> DataFrame:
     deployed = t.deployments.where(F.col("incident_id").isin(ids) & F.col("invalidated_at").isNull()) \
         .join(types, "organization_id").where(F.col("type_t").isin(list(ALWAYS_LISTED_TYPES))) \
         .select("organization_id", F.lit(None).cast("long").alias("worksite_id"))
-    acts = reporters.unionByName(claimers).unionByName(authors).unionByName(takers) \
+    acts = reporters.unionByName(claimers_and_authors).unionByName(takers) \
         .unionByName(callers).unionByName(deployed) \
         .where(F.col("organization_id").isNotNull() & (F.col("organization_id") != EXCLUDED_ORGANIZATION_ID))
     counts = acts.groupBy("organization_id").agg(F.count_distinct("worksite_id").alias("worksite_count"))
