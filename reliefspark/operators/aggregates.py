@@ -16,9 +16,17 @@ def ordered_list(df: DataFrame, by: Sequence[str], order: Sequence[Column], text
     """Per ``by`` group, the ``text`` of its rows joined with ``sep`` in the
     given order (ties broken by the text). The list is built from the
     group's rows, so use it on aggregated rows (work types, states)."""
-    e = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], text.alias("_t"))
-    return df.groupBy(*by).agg(F.array_join(F.transform(F.array_sort(F.collect_list(e)), lambda x: x["_t"]), sep)
-                               .alias(name))
+    return ordered_lists(df, by, order, {name: text}, sep)
+
+
+def ordered_lists(df: DataFrame, by: Sequence[str], order: Sequence[Column], texts: dict[str, Column],
+                  sep: str) -> DataFrame:
+    """Several ordered lists over the same rows and order in one
+    aggregation: one column per entry of ``texts`` (name to text)."""
+    def joined(text: Column) -> Column:
+        e = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], text.alias("_t"))
+        return F.array_join(F.transform(F.array_sort(F.collect_list(e)), lambda x: x["_t"]), sep)
+    return df.groupBy(*by).agg(*[joined(text).alias(name) for name, text in texts.items()])
 
 
 def share_of_total(counts: DataFrame, value: str, name: str = "pct") -> DataFrame:
