@@ -102,7 +102,7 @@ def write_state_reports(t: Tables, scope: Scope, root: str, parallelism: int = 1
     ``parallelism`` reports at a time."""
     def one(item: tuple[str, Report]) -> list[WriteResult]:
         name, report = item
-        return write_by_state(report(t, scope), f"{root}/states", name)
+        return write_by_state(report(t, scope), f"{root}/states", name, scope.clean_states)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return [r for part in pool.map(one, STATE_REPORTS.items()) for r in part]
 

@@ -236,3 +236,12 @@ def test_a_sharing_catalog_persists_shared_items_until_released(spark, data_root
     assert items.count() == period_items(plain, Scope()).count()
     t.release_shared()
     assert not items.is_cached
+
+
+def test_write_by_state_counts_unlisted_states_too(spark, tmp_path):
+    rows = [("MO", "A", 1, 1.0, None), ("KY", "B", 2, 2.0, None), ("TX", "C", 3, 3.0, None), ("TX", "D", 4, 4.0, None)]
+    df = spark.createDataFrame(rows, REPORT_SCHEMA)
+    listed = report_io.write_by_state(df, str(tmp_path), "listed", ["MO", "KY", "TX", "WV"])
+    assert [(r.name, r.rows) for r in listed] == [("listed[KY]", 1), ("listed[MO]", 1), ("listed[TX]", 2)]
+    partly = report_io.write_by_state(df, str(tmp_path), "partly", ["MO"])
+    assert [(r.name, r.rows) for r in partly] == [("partly[KY]", 1), ("partly[MO]", 1), ("partly[TX]", 2)]
