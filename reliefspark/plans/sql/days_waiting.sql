@@ -1,4 +1,6 @@
--- Whole days from case creation to each live closing item, 0..30.
+-- Whole days from case creation to each live closing item: waits between 0
+-- and 30 days (fractional) are kept, then floored, so day 30 holds only waits
+-- of exactly 30 days.
 WITH w AS (
     SELECT CAST((MIN(start_at) AT TIME ZONE 'UTC') AT TIME ZONE MIN(timezone) AS DATE) AS s, MIN(timezone) AS tz
     FROM incidents WHERE id IN (21, 22)
@@ -6,10 +8,12 @@ WITH w AS (
     SELECT ws.id, ws.created_at FROM worksites ws, w
     WHERE ws.incident_id IN (21, 22) AND ws.invalidated_at IS NULL
       AND CAST((ws.created_at AT TIME ZONE 'UTC') AT TIME ZONE w.tz AS DATE) BETWEEN w.s AND w.s + 59
-), d AS (
-    SELECT CAST(FLOOR((epoch_us(i.created_at) - epoch_us(c.created_at)) / 86400000000.0) AS INTEGER) AS day
+), waits AS (
+    SELECT (epoch_us(i.created_at) - epoch_us(c.created_at)) / 86400000000.0 AS wait
     FROM c JOIN work_items i ON i.worksite_id = c.id
     WHERE i.invalidated_at IS NULL AND i.status_key LIKE 'closed%'
+), d AS (
+    SELECT CAST(FLOOR(wait) AS INTEGER) AS day FROM waits WHERE wait BETWEEN 0 AND 30
 )
 SELECT CAST(g.day AS INTEGER) AS day, COUNT(d.day) AS count
 FROM range(0, 31) g(day) LEFT JOIN d ON d.day = g.day
