@@ -149,37 +149,59 @@ def _edges(xs: Column):
     return F.when(F.size(xs) >= 4, F.sequence(F.lit(0), F.size(xs) - 2)).otherwise(F.array().cast("array<int>"))
 
 
-def ring_contains(xs: Column, ys: Column, px: Column, py: Column) -> Column:
-    """Even-odd ray test: true when (px, py) is inside the closed ring."""
+def ring_contains(xs: Column, ys: Column, px: Column, py: Column, edges: Column | None = None) -> Column:
+    """Even-odd ray test: true when (px, py) is inside the closed ring.
+    ``edges`` may narrow the edges tested to those a ray from the point
+    toward +x can cross (see ``edges_near_cell``)."""
     def step(acc, i):
         x1, y1, x2, y2 = F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
         straddles = (y1 > py) != (y2 > py)
         crosses = F.when(straddles, px < (x2 - x1) * (py - y1) / (y2 - y1) + x1).otherwise(F.lit(False))
         return acc + F.when(crosses, F.lit(1)).otherwise(F.lit(0))
-    return F.aggregate(_edges(xs), F.lit(0), step) % 2 == 1
+    return F.aggregate(_edges(xs) if edges is None else edges, F.lit(0), step) % 2 == 1
 
 
-def ring_touches(xs: Column, ys: Column, px: Column, py: Column) -> Column:
+def ring_touches(xs: Column, ys: Column, px: Column, py: Column, edges: Column | None = None) -> Column:
     """True when (px, py) lies on an edge or vertex of the ring."""
     def on_edge(i):
         x1, y1, x2, y2 = F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
         collinear = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0
         return collinear & px.between(F.least(x1, x2), F.greatest(x1, x2)) & py.between(F.least(y1, y2), F.greatest(y1, y2))
-    return F.exists(_edges(xs), on_edge)
+    return F.exists(_edges(xs) if edges is None else edges, on_edge)
 
 
-def polygons_contain(rings: Column, px: Column, py: Column) -> Column:
+def edges_near_cell(xs: Column, ys: Column, x0: Column, y0: Column, y1: Column) -> Column:
+    """Indexes of the ring's edges that matter for points of the grid cell
+    with left side ``x0`` and rows ``y0``..``y1``: edges whose y-range meets
+    the cell's rows and that reach at least to ``x0``. A ray from a point in
+    the cell toward +x can cross no other edge, and a point in the cell lies
+    on no other edge, so ``ring_contains`` and ``ring_touches`` give the same
+    answers with this subset."""
+    def near(i):
+        x1, ya, x2, yb = F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
+        return (F.greatest(ya, yb) >= y0) & (F.least(ya, yb) <= y1) & (F.greatest(x1, x2) >= x0)
+    return F.filter(_edges(xs), near)
+
+
+def polygons_contain(rings: Column, px: Column, py: Column, narrowed: bool = False) -> Column:
     """True when the point is strictly inside some part's outer ring and not
-    inside or on any of that part's holes. Boundary points are outside."""
+    inside or on any of that part's holes. Boundary points are outside.
+    With ``narrowed``, each ring carries an ``edges`` field (from
+    ``edges_near_cell`` for the point's grid cell) and only those edges are
+    tested."""
+    def edges(r):
+        return r["edges"] if narrowed else None
+
     def part_contains(p):
         outer = F.exists(rings, lambda r: (r["part"] == p) & (r["ring"] == 0)
-                         & ring_contains(r["xs"], r["ys"], px, py) & ~ring_touches(r["xs"], r["ys"], px, py))
+                         & ring_contains(r["xs"], r["ys"], px, py, edges(r)) & ~ring_touches(r["xs"], r["ys"], px, py, edges(r)))
         hole = F.exists(rings, lambda r: (r["part"] == p) & (r["ring"] > 0)
-                        & (ring_contains(r["xs"], r["ys"], px, py) | ring_touches(r["xs"], r["ys"], px, py)))
+                        & (ring_contains(r["xs"], r["ys"], px, py, edges(r)) | ring_touches(r["xs"], r["ys"], px, py, edges(r))))
         return outer & ~hole
     return F.coalesce(F.exists(F.array_distinct(F.transform(rings, lambda r: r["part"])), part_contains), F.lit(False))
 
 
+
 def ring_area(xs: Column, ys: Column) -> Column:
     """Unsigned planar area of a closed ring (shoelace formula)."""
     s = F.aggregate(_edges(xs), F.lit(0.0),

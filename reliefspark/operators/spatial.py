@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefspark.functions.geometry import decode_polygons, outer_bounds, point, polygons_area, polygons_contain
+from reliefspark.functions.geometry import (decode_polygons, edges_near_cell, outer_bounds, point, polygons_area,
+                                            polygons_contain)
 
 DEFAULT_CELL = 0.5
 
@@ -44,10 +45,20 @@ def _cell(v: Column, cell: float) -> Column:
 
 
 def shape_cells(shapes: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """Shapes repeated once per grid cell their bounding box overlaps."""
+    """Shapes repeated once per grid cell their bounding box overlaps, each
+    ring narrowed to the edges that matter for points of that cell. The
+    narrowing runs once per polygon and cell on the polygon side, so each
+    point tests a fraction of a large polygon's edges."""
     b = F.col("bounds")
-    return shapes.withColumn("cx", F.explode(F.sequence(_cell(b["min_x"], cell), _cell(b["max_x"], cell)))) \
+    cells = shapes.withColumn("cx", F.explode(F.sequence(_cell(b["min_x"], cell), _cell(b["max_x"], cell)))) \
         .withColumn("cy", F.explode(F.sequence(_cell(b["min_y"], cell), _cell(b["max_y"], cell))))
+    # The cell's sides, widened by a hair so rounding cannot drop an edge.
+    margin = cell * 1e-6
+    x0 = F.col("cx") * F.lit(cell) - F.lit(margin)
+    y0 = F.col("cy") * F.lit(cell) - F.lit(margin)
+    y1 = (F.col("cy") + 1) * F.lit(cell) + F.lit(margin)
+    narrowed = F.transform(F.col("rings"), lambda r: r.withField("edges", edges_near_cell(r["xs"], r["ys"], x0, y0, y1)))
+    return cells.withColumn("rings", narrowed)
 
 
 def case_points(worksites: DataFrame) -> DataFrame:
@@ -65,7 +76,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, cell: float = DEFAULT
     b = F.col("bounds")
     near = cand.where((F.col("x") > b["min_x"]) & (F.col("x") < b["max_x"])
                       & (F.col("y") > b["min_y"]) & (F.col("y") < b["max_y"]))
-    inside = near.where(polygons_contain(F.col("rings"), F.col("x"), F.col("y")))
+    inside = near.where(polygons_contain(F.col("rings"), F.col("x"), F.col("y"), narrowed=True))
     return inside.select(*keys, "location_id", "name", "type_id", "created_by").dropDuplicates([*keys, "location_id"])
 
 
