@@ -1,10 +1,13 @@
 """WKB decoding and point-in-polygon containment, checked on hand-built
 shapes and against a brute-force scan of every case and county."""
 
+import math
 import os
 import struct
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reliefspark.functions.geometry import parse_point, parse_polygons
@@ -153,3 +156,30 @@ def test_points_in_polygons_equals_brute_force(spark, data_root):
                 expected.add((w.id, loc_id))
     assert got == expected
     assert len(expected) > 0
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.data())
+def test_grid_join_matches_brute_force_on_random_concave_polygons(spark, data):
+    # Star-shaped rings on a quarter-unit lattice spanning several 0.5 grid
+    # cells; points on the same lattice land on vertices, edges and cell sides.
+    quarter = st.integers(0, 24).map(lambda v: v / 4)
+    polygons = []
+    for loc_id in range(1, data.draw(st.integers(1, 3)) + 1):
+        cx, cy = data.draw(quarter), data.draw(quarter)
+        n = data.draw(st.integers(3, 9))
+        radii = data.draw(st.lists(st.integers(1, 12), min_size=n, max_size=n))
+        ring = []
+        for k, r in enumerate(radii):
+            angle = 2 * math.pi * k / n
+            ring.append((round((cx + r / 4 * math.cos(angle)) * 4) / 4, round((cy + r / 4 * math.sin(angle)) * 4) / 4))
+        ring.append(ring[0])
+        polygons.append((loc_id, f"Random {loc_id}, MO", 1, 14, wkb_polygon([ring]), None))
+    points = data.draw(st.lists(st.tuples(quarter, quarter), min_size=1, max_size=25))
+    ws = spark.createDataFrame([(i, 21, None, None, None, None, None, None, wkb_point(x, y))
+                                for i, (x, y) in enumerate(points)], SCHEMAS["worksites"])
+    t = Tables(spark, None, {"worksites": ws, "locations": spark.createDataFrame(polygons, SCHEMAS["locations"])})
+    got = {(r.worksite_id, r.location_id) for r in spatial.points_in_polygons(t, Scope()).collect()}
+    expected = {(i, loc_id) for i, (x, y) in enumerate(points) for loc_id, _, _, _, blob, _ in polygons
+                if _contains(parse_polygons(blob), x, y)}
+    assert got == expected
