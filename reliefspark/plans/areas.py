@@ -115,7 +115,7 @@ def tribal_cases(t: Tables, scope: Scope) -> DataFrame:
     snapshot; no window or invalidation filter)."""
     rows = t.snapshots_all.where(F.col("incident_id").isin(list(scope.incident_ids))
                                  & F.col("home_indigenous_region_name").isNotNull())
-    return rows.select("worksite_id").distinct().orderBy("worksite_id")
+    return rows.select("worksite_id").distinct()
 
 
 def state_cases_by_area(t: Tables, scope: Scope) -> DataFrame:

@@ -18,16 +18,17 @@ def official_counties(t: Tables) -> DataFrame:
 
 def points_in_polygons(t: Tables, scope: Scope) -> DataFrame:
     """Every official county polygon containing each geocoded case (all cases
-    in the table)."""
+    in the table). One row per case and polygon, in no particular order: a
+    global sort of a row-per-case result would only add a full shuffle."""
     hits = points_in_shapes(case_points(t.worksites), location_shapes(official_counties(t)))
-    return hits.select("worksite_id", "location_id").orderBy("worksite_id", "location_id")
+    return hits.select("worksite_id", "location_id")
 
 
 def smallest_containing_area(t: Tables, scope: Scope) -> DataFrame:
     """Per geocoded case, the smallest county-layer polygon (any creator)
     that contains it."""
     counties = t.locations.where(F.col("type_id") == COUNTY_LAYER)
-    return smallest_containing(case_points(t.worksites), counties).orderBy("worksite_id")
+    return smallest_containing(case_points(t.worksites), counties)
 
 
 def live_target_cases(t: Tables, scope: Scope) -> DataFrame:
@@ -43,4 +44,4 @@ def sampled_cases(t: Tables, scope: Scope, cap: int | None = None) -> DataFrame:
 
 def capped_sample_job(t: Tables, scope: Scope) -> DataFrame:
     """(worksite_id, state) of the capped case sample."""
-    return sampled_cases(t, scope).select(F.col("id").alias("worksite_id"), "state").orderBy("worksite_id")
+    return sampled_cases(t, scope).select(F.col("id").alias("worksite_id"), "state")
