@@ -127,3 +127,17 @@ def test_each_geometry_blob_is_decoded_once(spark, data_root, capsys):
     python_steps = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
     assert sum(line.count("_point_batch(") for line in python_steps) == 1
     assert sum(line.count("_polygons_batch(") for line in python_steps) == 2
+
+
+def test_incident_partitioned_tables_are_pruned_at_the_scan(spark, data_root, tmp_path, capsys):
+    src = os.path.join(data_root, "sf0.001")
+    for name in os.listdir(src):
+        if name.endswith(".parquet") and name != "snapshots.parquet":
+            os.symlink(os.path.join(src, name), tmp_path / name)
+    spark.read.parquet(os.path.join(src, "snapshots.parquet")).write.partitionBy("incident_id") \
+        .parquet(str(tmp_path / "snapshots.parquet"))
+    flat = jobs.cases_by_status(spark, src).toPandas()
+    partitioned = jobs.cases_by_status(spark, str(tmp_path))
+    assert_same_rows(partitioned.toPandas(), flat)
+    plan = _plan(partitioned, capsys)
+    assert re.search(r"PartitionFilters: \[[^\]]*incident_id[^\]]*IN \(21,22\)", plan)
