@@ -125,7 +125,7 @@ def state_cases_by_area(t: Tables, scope: Scope) -> DataFrame:
     fewer; from the capped case sample (per raw state), top 20 plus an
     ``Other`` row. Closed cases are rounded to whole cases before the rate."""
     from reliefspark.operators.sampling import capped_sample
-    from reliefspark.operators.spatial import case_points, location_shapes, smallest_containing
+    from reliefspark.operators.spatial import case_points, smallest_containing
     from reliefspark.plans.common import period_cases, valued_items
     from reliefspark.scope import OFFICIAL_BOUNDARY_CREATOR, POSTAL_LAYER
     ids = list(scope.incident_ids)

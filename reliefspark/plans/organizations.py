@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reliefspark.operators.joins import call_incident_pairs, during_open_hours
 from reliefspark.operators.filters import (calls_for_incidents, in_states, incident_group, live_snapshots,
                                            local_date, target_group)
-from reliefspark.operators.spine import fill_spine, int_spine, literal_column
+from reliefspark.operators.spine import fill_spine, literal_column
 from reliefspark.scope import EXCLUDED_ORGANIZATION_ID, Scope
 from reliefspark.sources import Tables
 

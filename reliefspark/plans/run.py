@@ -10,9 +10,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, spatial, stats,
+from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, stats,
                                status, svi, waiting, worktypes)
 from reliefspark.scope import Scope
 from reliefspark.sources import Tables
