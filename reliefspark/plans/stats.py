@@ -139,21 +139,20 @@ def hotline_stats(t: Tables, scope: Scope, call_length_text: str | None = None)
     volunteer's first to last handling."""
     calls = _distinct_sessions(target_calls(t, scope), "calls")
     handled = all_target_handlings(t, scope).where(F.col("created_by").isNotNull())
-    volunteers = handled.agg(F.count_distinct("created_by").alias("volunteers"))
+    # Volunteers, their organisations and the mean service span all come from
+    # one per-volunteer aggregate, read once.
     users = t.users.select(F.col("id").alias("created_by"), "organization_id")
-    orgs = handled.select("created_by").distinct().join(users, "created_by") \
-        .agg(F.count_distinct("organization_id").alias("orgs"))
+    per_user = activity_span(handled, "created_by", "created_at").join(users, "created_by", "left")
+    mean = F.round(F.avg("days").cast("decimal(38,6)"), 1)
+    service = F.when(mean.isNull(), F.lit("0 days")).when(mean < 1, F.lit("< 1 day")) \
+        .otherwise(F.concat(mean.cast("string"), F.lit(" days")))
+    team = per_user.agg(thousands(F.count(F.lit(1))).alias("volunteers"),
+                        thousands(F.count_distinct("organization_id")).alias("orgs"), service.alias("service"))
     periods = t.hotline_periods.where(F.col("incident_id").isin(list(scope.incident_ids)))
     open_time = total_duration(periods, "start_at", "end_at").select(
         F.when(F.col("days").isNotNull(), _interval_text(F.col("days"), F.col("micros"))).alias("open_time"))
-    per_user = activity_span(handled, "created_by", "created_at")
-    mean = per_user.agg(F.round(F.avg("days").cast("decimal(38,6)"), 1).alias("m"))
-    service = mean.select(F.when(F.col("m").isNull(), F.lit("0 days")).when(F.col("m") < 1, F.lit("< 1 day"))
-                          .otherwise(F.concat(F.col("m").cast("string"), F.lit(" days"))).alias("service"))
     length = t.spark.range(1).select(F.lit(call_length_text).cast("string").alias("length"))
-    wide = [calls.select(thousands(F.col("calls")).alias("calls")),
-            volunteers.select(thousands(F.col("volunteers")).alias("volunteers")), length,
-            orgs.select(thousands(F.col("orgs")).alias("orgs")), open_time, service]
+    wide = [calls.select(thousands(F.col("calls")).alias("calls")), team, length, open_time]
     return stat_sheet(wide, [
         ("calls", "Hotline Calls"),
         ("volunteers", "Hotline Volunteers"),
