@@ -21,14 +21,20 @@ DEFAULT_CELL = 0.5
 
 def location_shapes(locations: DataFrame) -> DataFrame:
     """One row per readable geometry column of each location:
-    (location_id, name, type_id, created_by, source, rings, bounds)."""
-    both = locations.select(
-        F.col("id").alias("location_id"), "name", "type_id", "created_by",
+    (location_id, name, type_id, created_by, source, rings, bounds, area).
+    ``area`` is the location's planar area from its first readable geometry
+    (poly, else geom), the same on both rows. Each blob is decoded once."""
+    decoded = locations.select(F.col("id").alias("location_id"), "name", "type_id", "created_by",
+                               decode_polygons(F.col("poly")).alias("poly_rings"),
+                               decode_polygons(F.col("geom")).alias("geom_rings"))
+    both = decoded.select(
+        "location_id", "name", "type_id", "created_by",
+        polygons_area(F.coalesce(F.col("poly_rings"), F.col("geom_rings"))).alias("area"),
         F.explode(F.array(
-            F.struct(F.lit("poly").alias("source"), decode_polygons(F.col("poly")).alias("rings")),
-            F.struct(F.lit("geom").alias("source"), decode_polygons(F.col("geom")).alias("rings")),
+            F.struct(F.lit("poly").alias("source"), F.col("poly_rings").alias("rings")),
+            F.struct(F.lit("geom").alias("source"), F.col("geom_rings").alias("rings")),
         )).alias("s"))
-    shapes = both.select("location_id", "name", "type_id", "created_by", "s.source", "s.rings") \
+    shapes = both.select("location_id", "name", "type_id", "created_by", "s.source", "s.rings", "area") \
         .where(F.col("rings").isNotNull())
     return shapes.withColumn("bounds", outer_bounds(F.col("rings"))).where(F.col("bounds.min_x").isNotNull())
 
@@ -77,7 +83,8 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, cell: float = DEFAULT
     near = cand.where((F.col("x") > b["min_x"]) & (F.col("x") < b["max_x"])
                       & (F.col("y") > b["min_y"]) & (F.col("y") < b["max_y"]))
     inside = near.where(polygons_contain(F.col("rings"), F.col("x"), F.col("y"), narrowed=True))
-    return inside.select(*keys, "location_id", "name", "type_id", "created_by").dropDuplicates([*keys, "location_id"])
+    return inside.select(*keys, "location_id", "name", "type_id", "created_by", "area") \
+        .dropDuplicates([*keys, "location_id"])
 
 
 def smallest_containing(points: DataFrame, locations: DataFrame, cell: float = DEFAULT_CELL,
@@ -85,7 +92,5 @@ def smallest_containing(points: DataFrame, locations: DataFrame, cell: float = D
     """Per point, the containing location with the least area (ties: lowest
     id); points inside none are dropped."""
     hits = points_in_shapes(points, location_shapes(locations), cell, keys)
-    areas = location_areas(locations).select("location_id", "area")
-    ranked = hits.join(areas, "location_id")
-    best = ranked.groupBy(*keys).agg(F.min(F.struct("area", "location_id", "name")).alias("b"))
+    best = hits.groupBy(*keys).agg(F.min(F.struct("area", "location_id", "name")).alias("b"))
     return best.select(*keys, F.col("b.location_id").alias("location_id"), F.col("b.name").alias("name"))

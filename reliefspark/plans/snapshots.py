@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from reliefspark.operators.filters import local_date
-from reliefspark.operators.spatial import case_points, location_areas, location_shapes, points_in_shapes
+from reliefspark.operators.spatial import case_points, location_shapes, points_in_shapes
 from reliefspark.plans.period import report_period
 from reliefspark.scope import CITY_LAYER, COUNTY_LAYER, POSTAL_LAYER, Scope
 from reliefspark.sources import SCHEMAS, Tables
@@ -31,8 +31,7 @@ def case_geography(t: Tables, cases: DataFrame) -> DataFrame:
     polygon (null where none). One spatial join covers the three layers."""
     layers = t.locations.where(F.col("type_id").isin(list(LAYER_COLUMNS)))
     hits = points_in_shapes(case_points(cases), location_shapes(layers))
-    areas = location_areas(layers).select("location_id", "area")
-    best = hits.join(areas, "location_id").groupBy("worksite_id", "type_id").agg(
+    best = hits.groupBy("worksite_id", "type_id").agg(
         F.min(F.struct("area", "location_id", "name")).alias("b"))
     return best.groupBy("worksite_id").agg(*[
         F.max(F.when(F.col("type_id") == layer, F.col("b.name"))).alias(col) for layer, col in LAYER_COLUMNS.items()])
