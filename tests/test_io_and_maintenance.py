@@ -245,3 +245,17 @@ def test_write_by_state_counts_unlisted_states_too(spark, tmp_path):
     assert [(r.name, r.rows) for r in listed] == [("listed[KY]", 1), ("listed[MO]", 1), ("listed[TX]", 2)]
     partly = report_io.write_by_state(df, str(tmp_path), "partly", ["MO"])
     assert [(r.name, r.rows) for r in partly] == [("partly[KY]", 1), ("partly[MO]", 1), ("partly[TX]", 2)]
+
+
+def test_a_full_run_gives_the_same_outputs_one_or_four_reports_at_a_time(spark, data_root, tmp_path):
+    from reliefspark.plans.run import run_reports
+
+    def outputs(parallelism: int, folder: str):
+        manifest = run_reports(Tables(spark, os.path.join(data_root, "sf0.001")), Scope(), str(tmp_path / folder),
+                               parallelism=parallelism)
+        return sorted((r["name"], r["rows"], r["columns"], r["error"]) for r in manifest.collect())
+
+    one, four = outputs(1, "one"), outputs(4, "four")
+    assert one == four
+    assert len(one) > 40 and not [r for r in one if r[3]]
+    assert not [k for k in spark.sparkContext._jsc.getPersistentRDDs().keys()]
