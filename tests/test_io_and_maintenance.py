@@ -259,3 +259,11 @@ def test_a_full_run_gives_the_same_outputs_one_or_four_reports_at_a_time(spark,
     assert one == four
     assert len(one) > 40 and not [r for r in one if r[3]]
     assert not [k for k in spark.sparkContext._jsc.getPersistentRDDs().keys()]
+
+
+def test_checkpoint_folder_is_read_from_the_session(spark):
+    from reliefspark.session import checkpoint_dir
+    current = checkpoint_dir(spark)
+    assert checkpoint_dir(spark) == current
+    assert spark.conf.get("spark.checkpoint.dir") == current
+    assert spark.sparkContext.getCheckpointDir()
