@@ -23,6 +23,8 @@ from reliefspark.session import checkpointed
 FREQUENT = 1 << 16
 #: Documents in a group, about.
 GROUP = 256
+#: Most ids that are broadcast: some MB.
+MAX_BROADCAST = 200_000
 
 
 def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
@@ -85,9 +87,15 @@ def _least_shared(n: Column | np.ndarray | int):
     return n // 50 + 1 if isinstance(n, int) else F.floor(n / 50) + 1
 
 
+def _short(tokens: np.ndarray) -> np.ndarray:
+    """Tokens in half the bytes. Different ones that become equal only add comparisons."""
+    return (tokens >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _rare_first(tokens: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """So many tokens, the rarest first, that a linked document shares `_least_shared` of them."""
-    need = len(tokens) - _least_common(len(tokens), percent) + _least_shared(len(tokens)) if len(tokens) else 0
+    # One more than needed, as two tokens may become equal when shortened.
+    need = len(tokens) - _least_common(len(tokens), percent) + _least_shared(len(tokens)) + 1 if len(tokens) else 0
     known, rank = frequent
     if len(known):
         at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
@@ -102,7 +110,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent_size: int) ->
     def prefixes(batches):
         for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column(1).to_pylist(), words))
-            rare = [_rare_first(s, percent, frequent.value) for s in sets]
+            rare = [np.unique(_short(_rare_first(s, percent, frequent.value))) for s in sets]
             sums = [np.array([f(s) for s in sets], dtype=np.uint64).view(np.int64)
                     for f in (lambda s: np.add.reduce(mix(s + np.uint64(1))), lambda s: np.add.reduce(mix(~s)))]
             yield pa.RecordBatch.from_arrays(
@@ -110,13 +118,13 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent_size: int) ->
                 ["doc_id", "n", "mark_a", "mark_b", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        prefixes, "doc_id long, n long, mark_a long, mark_b long, tokens array<long>")
+        prefixes, "doc_id long, n long, mark_a long, mark_b long, tokens array<int>")
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     flat = np.concatenate(arrays) if arrays else np.zeros(0, dtype=np.uint64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64) if flat.itemsize == 8 else flat))
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -127,6 +135,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), _lists(list(shingle_sets(batch.column(1).to_pylist(), words)))], ["doc", "all"])
 
+    # A short list goes to where the texts are; else Spark decides how to join them.
+    wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST else wanted
     texts = docs.select(F.col("doc_id").alias("doc"), "text").join(wanted, "doc", "left_semi")
     return texts.mapInArrow(sets, "doc long, all array<long>").dropDuplicates(["doc"])
 

@@ -58,7 +58,10 @@ class QualityModel:
         vectors = rng.uniform(-1 / size, 1 / size, ((len(GRAMS) + 1 << BITS) + 1, size)).astype(np.float32)
         out = np.zeros((size, 2), dtype=np.float32)
         bias = np.log(np.bincount(labels, minlength=2) + 1.0)
-        bags = [np.unique(np.concatenate([b for b, _ in _buckets([t])]), return_counts=True) for t in texts]
+        bags = []
+        for text in texts:
+            features, counts = np.unique(np.concatenate([b for b, _ in _buckets([text])]), return_counts=True)
+            bags.append((features, counts.astype(np.float32)))
         steps, done = epochs * len(bags), 0
         for _ in range(epochs):
             for i in rng.permutation(len(bags)):
@@ -66,7 +69,7 @@ class QualityModel:
                 features, counts = bags[i]
                 if not len(features):
                     continue
-                share = (counts / counts.sum()).astype(np.float32)
+                share = counts / counts.sum()
                 own = vectors[features]
                 mean = share @ own
                 z = mean @ out + bias

@@ -55,8 +55,8 @@ class ToxicityModel:
 
     def _count(self, texts: list[str | None], labels: np.ndarray) -> None:
         keys, parts, seen = np.zeros(0, np.uint64), np.zeros((3, 0), np.uint64), np.zeros((2, 0))
-        for at in range(0, len(texts), 200):
-            data, starts, counts = _grams(texts[at: at + 200])
+        for at in range(0, len(texts), 100):
+            data, starts, counts = _grams(texts[at: at + 100])
             prefix, down = prefix_hashes(data)
             text = np.repeat(np.arange(len(counts)), counts)
             gram, context, ending, end_context = (
@@ -64,7 +64,7 @@ class ToxicityModel:
                 for a, b in ((0, ORDER), (0, ORDER - 1), (1, ORDER), (1, ORDER - 1)))
             new, first, of = np.unique(gram, return_index=True, return_inverse=True)
             of, text = np.divmod(np.unique(of * len(counts) + text), len(counts))  # each text counts once
-            toxic = labels[at: at + 200][text]
+            toxic = labels[at: at + 100][text]
             n = np.stack([np.bincount(of, toxic == k, minlength=len(new)) for k in (1, 0)])
             more = np.stack([context[first], ending[first], end_context[first]])
             both, first, of = np.unique(np.concatenate([keys, new]), return_index=True, return_inverse=True)
