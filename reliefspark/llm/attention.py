@@ -28,17 +28,20 @@ class AttentionModel:
                   "seen": np.zeros((size, len(shares)), np.float32), "bias": np.log(shares).astype(np.float32)}
         self.mask = np.triu(np.full((window, window), -1e9, dtype=np.float32), 1)
 
-    def _forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         p, n = self.p, x.shape[1]
         e = p["symbol"][x] + p["place"][:n]
         q, k, v = e @ p["query"], e @ p["key"], e @ p["value"]
         w = _softmax(q @ k.transpose(0, 2, 1) + self.mask[:n, :n])
         h = w @ v
-        return e, q, k, v, w, h, _softmax(e @ p["own"] + h @ p["seen"] + p["bias"])
+        return e, q, k, v, w, h, e @ p["own"] + h @ p["seen"] + p["bias"]
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        """Odds of each class after each place of the windows x (rows of symbols)."""
-        return self._forward(x)[-1]
+    def log_odds(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the odds of class y after each place of the windows x (rows of symbols)."""
+        z = self._hidden(x)[-1]
+        z -= z.max(axis=-1, keepdims=True)
+        own = np.take_along_axis(z, y[..., None], axis=-1)[..., 0]
+        return own - np.log(np.exp(z, out=z).sum(axis=-1))
 
     def train(self, x: np.ndarray, y: np.ndarray, epochs: int = 2, batch: int = 32, rate: float = 0.005,
               seed: int = 1) -> None:
@@ -51,7 +54,8 @@ class AttentionModel:
             for at in range(0, len(x), batch):
                 some = order[at: at + batch]
                 xs, ys = x[some], y[some]
-                e, q, k, v, w, h, d = self._forward(xs)
+                e, q, k, v, w, h, d = self._hidden(xs)
+                d = _softmax(d)
                 known = ys >= 0
                 d[np.arange(len(xs))[:, None], np.arange(xs.shape[1]), np.maximum(ys, 0)] -= 1
                 d *= known[..., None] / max(known.sum(), 1)

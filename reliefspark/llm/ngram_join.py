@@ -84,7 +84,7 @@ def _least_common(n: Column | np.ndarray | int, percent: int):
 
 def _least_shared(n: Column | np.ndarray | int):
     """Least number of tokens that a set of n tokens shares with a linked one among the first of both."""
-    return n // 50 + 1 if isinstance(n, int) else F.floor(n / 50) + 1
+    return n // 100 + 1 if isinstance(n, int) else F.floor(n / 100) + 1
 
 
 def _short(tokens: np.ndarray) -> np.ndarray:
@@ -175,12 +175,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, freque
     key = ["mark_a", "mark_b", "n"]
     classes = checkpointed(sets.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("doc"),
                                                                  F.first("tokens").alias("tokens")))
-    tokens = classes.where("doc is not null").select("doc", "n", F.explode("tokens").alias("token"))
-    shared = (tokens.groupBy("token").agg(F.min("doc").alias("star"), F.max("doc").alias("last")).where("star < last")
-              .select("token", "star"))
-    tokens = checkpointed(tokens.join(shared, "token"))
-    able = tokens.groupBy("doc", "n").count().where(F.col("count") >= _fewest_shared(F.col("n"), percent))
-    tokens = checkpointed(tokens.join(able.select("doc"), "doc", "left_semi"))
+    sizes = classes.where("doc is not null").select("doc", "n")
+    tokens = classes.where("doc is not null").select("doc", F.explode("tokens").alias("token"))
+    shared = tokens.groupBy("token").count().where("count > 1").select("token")
+    tokens = checkpointed(tokens.join(shared, "token", "left_semi"))
+    able = (tokens.groupBy("doc").count().join(sizes, "doc")
+            .where(F.col("count") >= _fewest_shared(F.col("n"), percent)).select("doc", "n"))
+    stars = tokens.groupBy("token").agg(F.min("doc").alias("star"))
+    tokens = checkpointed(tokens.join(able, "doc").join(stars, "token"))
     full = checkpointed(_full_sets(docs, able.select("doc"), words))
 
     stars = (tokens.groupBy("doc", "star").count()

@@ -82,7 +82,7 @@ def word_hashes(texts: Iterable[str | None], lower: bool = True) -> tuple[np.nda
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], text: int = 1,
-                  max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+                  max_bytes: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each hold at most `max_bytes`, or are one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
