@@ -41,8 +41,8 @@ def top_with_other(areas: DataFrame, unit: F.Column, k: int = TOP_AREAS, by: lis
 
 
 def cases_by_area(t: Tables, scope: Scope) -> DataFrame:
-    """Cases and closure rate per county or city (postal code when the listed
-    states hold three areas or fewer), top 20 plus an ``Other`` row.
+    """Cases and closure rate per county or city (or postal code, as
+    ``scope.area_unit`` says), top 20 plus an ``Other`` row.
 
     Each case takes the geography of its first live snapshot in the listed
     states; its closure is the value-weighted share of its latest work-type
@@ -59,13 +59,9 @@ def cases_by_area(t: Tables, scope: Scope) -> DataFrame:
         F.sum("work_type_value").alias("total_value"),
         F.sum(F.col("work_type_value") * F.col("percent_closed_hash")).alias("closed_value")).join(geo, "worksite_id")
     area = F.coalesce("county_name", "home_city_name")
-    # One row per distinct geography. The area count that picks county or
-    # postal mode is a window over these few aggregated rows, so the case
-    # pipeline runs once instead of again for the count.
-    by_geo = per_case.groupBy("county_name", "home_city_name", "home_postal_code_name").agg(
+    cases = per_case.groupBy("county_name", "home_city_name", "home_postal_code_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum(ratio(F.col("closed_value"), F.col("total_value"))).alias("closed"))
-    cases = by_geo.withColumn("n_areas", F.size(F.collect_set(area).over(Window.partitionBy())))
-    county_mode = F.col("n_areas") > 3
+    county_mode = F.lit(scope.area_unit == "county")
     name = F.when(
         county_mode,
         F.when(F.col("county_name").isNull() & F.col("home_city_name").isNotNull(),
@@ -120,22 +116,13 @@ def tribal_cases(t: Tables, scope: Scope) -> DataFrame:
 
 def state_cases_by_area(t: Tables, scope: Scope) -> DataFrame:
     """Per listed state: cases and closure rate per containing official
-    county of that state, or per containing official postal area (any
-    state) when the target cases of the period name four raw counties or
-    fewer; from the capped case sample (per raw state), top 20 plus an
-    ``Other`` row. Closed cases are rounded to whole cases before the rate."""
-    from reliefspark.operators.sampling import capped_sample
+    county of that state, or per containing official postal area for cases
+    of that state, as ``scope.area_unit`` says; top 20 plus an ``Other`` row. Closed cases are rounded to whole cases before the rate."""
     from reliefspark.operators.spatial import case_points, smallest_containing
-    from reliefspark.plans.common import period_cases, valued_items
+    from reliefspark.plans.common import each_item_once, period_cases, valued_items
     from reliefspark.scope import OFFICIAL_BOUNDARY_CREATOR, POSTAL_LAYER
-    ids = list(scope.incident_ids)
-    period = period_cases(t, scope)
-    raw_counties = period.where(F.col("county").isNotNull() & (F.col("county") != "")) \
-        .agg(F.count_distinct("county").alias("n")).first()["n"]
-    county_mode = raw_counties > 4
-    live = t.worksites.where(F.col("incident_id").isin(ids) & F.col("invalidated_at").isNull())
-    sample = capped_sample(live, "state", "id", scope.sample_cap, scope.seed)
-    in_period = sample.join(period.select("id"), "id", "left_semi")
+    county_mode = scope.area_unit == "county"
+    in_period = period_cases(t, scope)
     listed = t.spark.createDataFrame([(s,) for s in dict.fromkeys(scope.clean_states)], "listed string")
     official = t.locations.where(F.col("created_by") == OFFICIAL_BOUNDARY_CREATOR)
     if county_mode:
@@ -147,10 +134,12 @@ def state_cases_by_area(t: Tables, scope: Scope) -> DataFrame:
         unit = F.lit("Counties")
     else:
         layer = official.where(F.col("type_id") == POSTAL_LAYER)
-        hits = smallest_containing(case_points(in_period), layer).crossJoin(F.broadcast(listed))
+        own_state = in_period.select(F.col("id").alias("worksite_id"), F.upper(F.trim("state")).alias("listed"))
+        hits = smallest_containing(case_points(in_period), layer).join(own_state, "worksite_id") \
+            .join(F.broadcast(listed), "listed", "left_semi")
         label = F.concat(F.lit("Zip Code: "), F.regexp_replace("name", "^Zip Code ", ""))
         unit = F.lit("Postal Codes")
-    items = valued_items(t, in_period.select("id", "state"))
+    items = each_item_once(valued_items(t, in_period.select("id", "state")))
     v, c = F.col("value"), F.col("completion")
     per_case = items.groupBy("worksite_id", "state").agg(F.sum(v * c).alias("cl"), F.sum(v).alias("tv"))
     share = F.when(F.col("tv") != 0, F.col("cl").cast("double") / F.col("tv").cast("double"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefspark.operators.filters import calls_for_incidents, earliest_target, local_date
-from reliefspark.operators.sampling import capped_sample
 from reliefspark.operators.spatial import case_points, location_shapes, points_in_shapes
 from reliefspark.plans.period import overall_period
 from reliefspark.plans.spatial import official_counties
@@ -65,18 +64,21 @@ def valued_items(t: Tables, cases: DataFrame) -> DataFrame:
     return joined.join(types, "work_type_key", "left").join(statuses, "status_key", "left")
 
 
-def sampled_county_hits(t: Tables, cases: DataFrame, states: Sequence[str] | None, cap: int | None,
-                        seed: int) -> DataFrame:
-    """Official counties containing a sample of the cases (at most ``cap``
-    per stored (county, state), all cases missing either), limited to
-    counties whose name ends in a listed state when ``states`` is given.
+def each_item_once(items: DataFrame) -> DataFrame:
+    """Valued items without the copies of those delivered more than once. A
+    case without items keeps its row."""
+    return items.dropDuplicates(["worksite_id", "item_id"])
+
+
+def county_hits(t: Tables, cases: DataFrame, states: Sequence[str] | None) -> DataFrame:
+    """Official counties containing each of the cases, limited to counties
+    whose name ends in a listed state when ``states`` is given.
     Columns: worksite_id, location_id, name."""
-    sample = capped_sample(cases, ["county", "state"], "id", cap, seed)
     counties = official_counties(t)
     if states:
         wanted = [s.replace(" ", "") for s in states if s and s.replace(" ", "")]
         counties = counties.where(F.right(F.col("name"), F.lit(2)).isin(wanted))
-    hits = points_in_shapes(case_points(sample), location_shapes(counties))
+    hits = points_in_shapes(case_points(cases), location_shapes(counties))
     return hits.select("worksite_id", "location_id", "name")
 
 

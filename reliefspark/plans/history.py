@@ -7,24 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from reliefspark.functions.text import lookup, ordinal
+from reliefspark.functions.text import ordinal
 from reliefspark.operators.filters import incident_group, peer_incidents, target_group
 from reliefspark.scope import Scope
 from reliefspark.sources import Tables
 
-# Singular and plural wording of each incident group in captions.
-GROUP_PLURALS = {
-    "Tornado": "Tornados",
-    "Hurricanes & Tropical Storms": "Hurricanes & Tropical Storms",
-    "Severe Weather": "Severe Weather Events",
-    "Snow & Ice": "Snow & Ice Events",
-    "Fire": "Fires",
-    "Flood": "Floods",
-    "Earthquake & Volcano": "Earthquake & Volcano Events",
-    "Other": "Other Events",
-    "Rebuild": "Rebuilds",
-}
-
 
 def _live_case_counts(t: Tables) -> DataFrame:
     return t.worksites.where(F.col("invalidated_at").isNull()).groupBy("incident_id").agg(
@@ -72,7 +59,8 @@ def case_closure_ratios(t: Tables) -> DataFrame:
     dropped."""
     types = t.work_types.select(F.col("key").alias("work_type_key"), "commercial_value")
     statuses = t.work_statuses.select(F.col("status").alias("status_key"), "completed_by_anybody")
-    items = t.work_items.select("worksite_id", "work_type_key", "status_key", "invalidated_at") \
+    items = t.work_items.select("id", "worksite_id", "work_type_key", "status_key", "invalidated_at") \
+        .dropDuplicates(["id"]) \
         .join(types, "work_type_key", "left").join(statuses, "status_key", "left")
     live = F.col("invalidated_at").isNull()
     per_case = items.groupBy("worksite_id").agg(
@@ -110,13 +98,10 @@ def incident_bubbles(t: Tables, scope: Scope) -> DataFrame:
     ).orderBy("x_axis", "incident_order", "incident_name")
 
 
-def history_insights(t: Tables, scope: Scope, exact_plurals: bool = False) -> DataFrame:
+def history_insights(t: Tables, scope: Scope) -> DataFrame:
     """Two captions: the earliest target's rank by live cases among the peer
     incidents with any cases, as an ordinal, and the chart note naming the
-    incident type in the plural. No rows if the target has no rank.
-
-    The plural is the raw type with an ``s`` appended, as the published
-    report does; ``exact_plurals=True`` uses the group's proper plural."""
+    incident type. No rows if the target has no rank."""
     ids = list(scope.incident_ids)
     peers = peer_incidents(t.incidents, ids, scope.incident_type).select("id", "name", "short_name", "target_id",
                                                                          "target_type")
@@ -125,11 +110,10 @@ def history_insights(t: Tables, scope: Scope, exact_plurals: bool = False) -> Da
     w = Window.orderBy(F.col("cases").desc())
     ranked = ranked.withColumn("rank_position", F.rank().over(w))
     mine = ranked.where(F.col("id") == F.col("target_id"))
-    plural = (lookup(GROUP_PLURALS, incident_group(F.col("target_type")), F.concat(F.col("target_type"), F.lit("s")))
-              if exact_plurals else F.concat(F.col("target_type"), F.lit("s")))
+    kind = F.replace(F.lower(F.trim("target_type")), F.lit("_"), F.lit(" "))
     rank_text = F.concat(F.lit("The "), F.coalesce("name", "short_name"), F.lit(" ranks "), ordinal(F.col("rank_position")),
                          F.lit(" among comparable incidents by number of cases created."))
-    note = F.concat(F.lit("Bars count organisations engaged in relief per year across "), plural,
+    note = F.concat(F.lit("Bars count organisations engaged in relief per year across incidents of the type "), kind,
                     F.lit("; the shaded area shows inbound hotline calls over the same years."))
     return mine.select(F.explode(F.array(
         F.struct(F.lit(1).alias("sort_order"), F.lit("Bar Graph: Incident Comparison").alias("chart_title"),

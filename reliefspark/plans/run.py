@@ -112,7 +112,7 @@ def _write_one(t: Tables, scope: Scope, root: str, category: str, name: str, rep
         return write_report_csv(report(t, scope), root, category, name, single_file=name not in GROWING_REPORTS)
     except Exception as exc:  # a failed report is recorded; the run goes on
         log.exception("report %s failed", name)
-        return WriteResult(name, None, 0, 0, repr(exc)[:500])
+        return WriteResult(name, None, 0, 0, repr(exc))
 
 
 def run_reports(t: Tables, scope: Scope, root: str, as_of: dt.datetime | None = None, on_stale: str = "warn",
@@ -148,7 +148,7 @@ def _run(t: Tables, scope: Scope, root: str, started: dt.datetime, as_of: dt.dat
             results += write_state_reports(t, scope, root, parallelism)
         except Exception as exc:
             log.exception("state reports failed")
-            results.append(WriteResult("state_reports", None, 0, 0, repr(exc)[:500]))
+            results.append(WriteResult("state_reports", None, 0, 0, repr(exc)))
     manifest = manifest_frame(t.spark, results)
     window = [r.asDict() for r in period.analysis_window(t, scope).collect()]
     audit = {

@@ -1,6 +1,5 @@
--- Whole days from case creation to each live closing item: waits between 0
--- and 30 days (fractional) are kept, then floored, so day 30 holds only waits
--- of exactly 30 days.
+-- Whole days from case creation to each live closing item: a wait of 30.4
+-- days belongs to day 30; longer and negative waits are left out.
 WITH w AS (
     SELECT CAST((MIN(start_at) AT TIME ZONE 'UTC') AT TIME ZONE MIN(timezone) AS DATE) AS s, MIN(timezone) AS tz
     FROM incidents WHERE id IN (21, 22)
@@ -13,7 +12,7 @@ WITH w AS (
     FROM c JOIN work_items i ON i.worksite_id = c.id
     WHERE i.invalidated_at IS NULL AND i.status_key LIKE 'closed%'
 ), d AS (
-    SELECT CAST(FLOOR(wait) AS INTEGER) AS day FROM waits WHERE wait BETWEEN 0 AND 30
+    SELECT CAST(FLOOR(wait) AS INTEGER) AS day FROM waits WHERE wait >= 0 AND wait < 31
 )
 SELECT CAST(g.day AS INTEGER) AS day, COUNT(d.day) AS count
 FROM range(0, 31) g(day) LEFT JOIN d ON d.day = g.day

@@ -31,7 +31,7 @@ WITH grp AS (
         COUNT(*) FILTER (WHERE i.invalidated_at IS NULL) AS n_live,
         SUM(COALESCE(wt.commercial_value * ws.completed_by_anybody, 0)) FILTER (WHERE i.invalidated_at IS NULL) AS closed,
         SUM(COALESCE(wt.commercial_value, 0)) FILTER (WHERE i.invalidated_at IS NULL) AS total
-    FROM work_items i
+    FROM (SELECT DISTINCT ON (id) * FROM work_items) i
     LEFT JOIN work_types wt ON wt.key = i.work_type_key
     LEFT JOIN work_statuses ws ON ws.status = i.status_key
     GROUP BY i.worksite_id

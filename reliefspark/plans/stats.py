@@ -11,8 +11,8 @@ from reliefspark.operators.aggregates import activity_span, ordered_list, share_
 from reliefspark.operators.filters import incident_group, peer_incidents, target_group
 from reliefspark.operators.joins import call_incident_pairs
 from reliefspark.operators.sheets import stat_sheet
-from reliefspark.plans.common import (all_target_handlings, approved_orgs, county_state, period_cases, period_items,
-                                      sampled_county_hits, target_calls, valued_items)
+from reliefspark.plans.common import (all_target_handlings, approved_orgs, county_hits, county_state,
+                                      each_item_once, period_cases, period_items, target_calls, valued_items)
 from reliefspark.plans.period import overall_period
 from reliefspark.scope import EXCLUDED_WORK_TYPES_WIDE, Scope
 from reliefspark.sources import Tables
@@ -40,14 +40,13 @@ def work_type_shares(items: DataFrame) -> DataFrame:
     return ordered_list(counts, [], [-F.col("n"), F.col("work_type_key")], text, " ", "shares")
 
 
-def cover_stats(t: Tables, scope: Scope, incidents_per_target: bool = True) -> DataFrame:
+def cover_stats(t: Tables, scope: Scope, incidents_per_target: bool = False) -> DataFrame:
     """Front-cover sheet: incidents of the type, calls, organisations, cases
     in the period, value of closed work, counties, states and work-type
     shares.
 
-    The incident count includes retired incidents up to the latest target
-    and, as published, is multiplied by the number of targets;
-    ``incidents_per_target=False`` counts each incident once."""
+    The incident count includes retired incidents up to the latest target.
+    ``incidents_per_target=True`` multiplies it by the number of targets."""
     ids = list(scope.incident_ids)
     grp = target_group(t.incidents, ids, scope.incident_type).select("incident_group")
     latest = t.incidents.where(F.col("id").isin(ids)).agg(F.max("start_at").alias("latest_start"),
@@ -60,10 +59,10 @@ def cover_stats(t: Tables, scope: Scope, incidents_per_target: bool = True) -> D
     calls = _distinct_sessions(target_calls(t, scope), "calls")
     orgs = approved_orgs(t, _target_ids(t, scope)).agg(F.count(F.lit(1)).alias("orgs"))
     cases = period_cases(t, scope)
-    items = period_items(t, scope)
+    items = each_item_once(period_items(t, scope))
     case_stats = items.agg(F.count_distinct("worksite_id").alias("cases"),
                            F.coalesce(F.sum(F.col("value") * F.col("completion")), F.lit(0)).alias("closed_value"))
-    hits = sampled_county_hits(t, cases, scope.clean_states or None, scope.sample_cap, scope.seed)
+    hits = county_hits(t, cases, scope.clean_states or None)
     counties = hits.agg(F.count_distinct("location_id").alias("counties"))
     if scope.clean_states:
         states = t.spark.range(1).select(F.lit(", ".join(scope.clean_states)).alias("states"))
@@ -92,18 +91,18 @@ def cover_stats(t: Tables, scope: Scope, incidents_per_target: bool = True) -> D
 def history_stats(t: Tables, scope: Scope) -> DataFrame:
     """Seven stats over every peer incident of the target's group (live,
     starting no later than the earliest target): incidents, states and
-    counties reached (sampled cases by containing county), approved
+    counties reached (cases by containing county), approved
     organisations, live cases, distinct calls and the value of closed work."""
     peers = peer_incidents(t.incidents, scope.incident_ids, scope.incident_type).select(F.col("id").alias("incident_id"))
     cases = t.worksites.where(F.col("invalidated_at").isNull()).join(F.broadcast(peers), "incident_id", "left_semi")
-    hits = sampled_county_hits(t, cases, None, scope.sample_cap, scope.seed)
+    hits = county_hits(t, cases, None)
     geo = hits.agg(F.count_distinct(county_state(F.col("name"))).alias("states"),
                    F.count_distinct("location_id").alias("counties"))
     orgs = approved_orgs(t, peers).agg(F.count(F.lit(1)).alias("orgs"))
     n_cases = cases.agg(F.count(F.lit(1)).alias("cases"))
     calls = call_incident_pairs(t.calls_in.select("session_id", "incident_id")) \
         .join(F.broadcast(peers), "incident_id", "left_semi").agg(F.count_distinct("session_id").alias("calls"))
-    items = valued_items(t, cases)
+    items = each_item_once(valued_items(t, cases))
     value = items.where((F.col("value") > 0) & (F.col("completion") > 0)).agg(
         F.coalesce(F.sum(F.col("value") * F.col("completion")), F.lit(0)).alias("v"))
     money = F.when(F.col("v") == 0, F.lit("$0")).otherwise(
@@ -164,12 +163,12 @@ def hotline_stats(t: Tables, scope: Scope, call_length_text: str | None = None)
 
 
 def volunteer_stats(t: Tables, scope: Scope) -> DataFrame:
-    """Volunteer page: states and counties reached (sampled period cases by
+    """Volunteer page: states and counties reached (period cases by
     containing official county in the listed states), distinct calls, cases
     in the period, approved organisations and households with any completed
     work. All cases are dated in the earliest target's zone."""
     cases = period_cases(t, scope, one_zone=True)
-    hits = sampled_county_hits(t, cases, scope.clean_states or None, scope.sample_cap, scope.seed)
+    hits = county_hits(t, cases, scope.clean_states or None)
     geo = hits.agg(F.count_distinct(county_state(F.col("name"))).alias("states"),
                    F.count_distinct("location_id").alias("counties"))
     calls = _distinct_sessions(target_calls(t, scope), "calls")

@@ -16,9 +16,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 def days_waiting(t: Tables, scope: Scope, max_day: int = 30) -> DataFrame:
     """Histogram of whole days from case creation to each live closing item,
-    days 0..max_day (always max_day + 1 rows). Waits are kept when they lie
-    between 0 and ``max_day`` days (fractional) and then floored, so the last
-    day holds only waits of exactly ``max_day`` days.
+    days 0..max_day (always max_day + 1 rows). A wait of 30.4 days
+    belongs to day 30; longer and negative waits are left out.
 
     The window starts at the earliest target start, as a local date in the
     alphabetically first target zone, and runs 60 days. Items are counted,
@@ -37,7 +36,7 @@ def days_waiting(t: Tables, scope: Scope, max_day: int = 30) -> DataFrame:
         .select("worksite_id", F.col("created_at").alias("item_at"))
     waits = cases.join(items, "worksite_id").select(
         (F.timestamp_diff("MICROSECOND", F.col("case_at"), F.col("item_at")) / F.lit(float(MICROS_PER_DAY))).alias("wait"))
-    counts = waits.where(F.col("wait").between(0, max_day)).groupBy(F.floor("wait").cast("int").alias("day")) \
+    counts = waits.where((F.col("wait") >= 0) & (F.col("wait") < max_day + 1)).groupBy(F.floor("wait").cast("int").alias("day")) \
         .agg(F.count(F.lit(1)).alias("count"))
     return fill_spine(int_spine(t.spark, 0, max_day, "day"), counts, ["day"], {"count": 0}) \
         .select("day", F.col("count").cast("long").alias("count")).orderBy("day")

@@ -45,12 +45,14 @@ class Scope:
     ``incident_type``: the incident type whose group drives the history
     reports; ``None`` takes the group of the earliest target.
     ``days``: length of the reporting period per incident.
+    ``area_unit``: ``county`` or ``postal``, the areas of the area reports.
     """
 
     incident_ids: tuple[int, ...] = (21, 22)
     states: tuple[str, ...] = ("MO", "KY", "TX")
     incident_type: str | None = None
     days: int = 60
+    area_unit: str = "county"
     seed: int = 42
     sample_cap: int | None = 10_000
     extra: dict = field(default_factory=dict, compare=False, hash=False)

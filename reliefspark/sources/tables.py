@@ -9,7 +9,6 @@ union them still plan.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark import StorageLevel
@@ -87,10 +86,15 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def _exists(path: str) -> bool:
-    if "://" in path:
-        return True
-    return os.path.exists(path)
+#: Tables that a data set may lack; they then read as empty.
+OPTIONAL = {"calls_out", "hotline_periods", "org_groups", "org_memberships", "user_locations", "engagement",
+            "area_codes", "phone_numbers", "snapshots_all"}
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark reads it from."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 class Tables:
@@ -115,12 +119,12 @@ class Tables:
     def has(self, name: str) -> bool:
         if name in self._frames:
             return True
-        return self.root is not None and _exists(self.path(name))
+        return self.root is not None and _exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             schema = SCHEMAS[name]
-            if self.root is not None and _exists(self.path(name)):
+            if self.root is not None and (name not in OPTIONAL or _exists(self.spark, self.path(name))):
                 df = self.spark.read.schema(schema).parquet(self.path(name))
             else:
                 df = self.spark.createDataFrame([], schema)

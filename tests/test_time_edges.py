@@ -67,10 +67,10 @@ def tables(spark):
     })
 
 
-def test_days_waiting_keeps_only_whole_days_0_to_30(tables):
+def test_days_waiting_counts_whole_days_0_to_30(tables):
     rows = {r["day"]: r["count"] for r in waiting.days_waiting(tables, Scope(incident_ids=(21, 22))).collect()}
     assert sorted(rows) == list(range(31))
-    assert {d: n for d, n in rows.items() if n} == {0: 1, 5: 2, 30: 1}
+    assert {d: n for d, n in rows.items() if n} == {0: 1, 5: 2, 30: 2}
 
 
 def test_report_period_starts_at_the_later_of_start_and_first_case(tables):
