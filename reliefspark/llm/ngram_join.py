@@ -83,8 +83,8 @@ def _least_common(n: Column | np.ndarray | int, percent: int):
 
 
 def _least_shared(n: Column | np.ndarray | int):
-    """Least number of tokens that a set of n tokens shares with a linked one among the first of both."""
-    return n // 100 + 1 if isinstance(n, int) else F.floor(n / 100) + 1
+    """Least number of tokens that a set of n tokens shares with a larger linked one among the first of both."""
+    return F.floor(n / 100) + 1 if isinstance(n, Column) else n // 100 + 1
 
 
 def _short(tokens: np.ndarray) -> np.ndarray:
@@ -135,18 +135,22 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), _lists(list(shingle_sets(batch.column(1).to_pylist(), words)))], ["doc", "all"])
 
-    # A short list goes to where the texts are; else Spark decides how to join them.
-    wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST else wanted
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(wanted, "doc", "left_semi")
-    return texts.mapInArrow(sets, "doc long, all array<long>").dropDuplicates(["doc"])
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(_near(wanted), "doc", "left_semi")
+    return checkpointed(texts.mapInArrow(sets, "doc long, all array<long>").dropDuplicates(["doc"]))
 
 
-def _links(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _near(ids: DataFrame) -> DataFrame:
+    """A short list of ids goes to where texts or sets are; for a longer one, Spark decides how to join."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST else ids
+
+
+def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), words)
     left = full.select(F.col("doc").alias("a"), F.col("all").alias("all_a"))
     right = full.select(F.col("doc").alias("b"), F.col("all").alias("all_b"))
     both = F.size(F.array_intersect("all_a", "all_b"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (left.join(_near(pairs), "a").join(right, "b")
             .where(both * 100 >= (F.size("all_a") + F.size("all_b") - both) * percent).select("a", "b"))
 
 
@@ -168,8 +172,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, freque
        tokens. Documents found similar that way form groups, and so do the others
        around the same document; large groups are divided.
     3. The matrix of first tokens and groups tells which groups can hold linked
-       documents. Of these, a document is compared with a group's members only if
-       the group's token union holds enough of its tokens.
+       documents. Of these, the documents whose first tokens allow a link stay, and
+       one is compared with a group's members only if the group's token union holds
+       enough of its tokens. Only these documents' whole sets are moved.
     """
     sets = checkpointed(_prefixes(docs, words, percent, frequent_size))
     key = ["mark_a", "mark_b", "n"]
@@ -183,15 +188,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, freque
             .where(F.col("count") >= _fewest_shared(F.col("n"), percent)).select("doc", "n"))
     stars = tokens.groupBy("token").agg(F.min("doc").alias("star"))
     tokens = checkpointed(tokens.join(able, "doc").join(stars, "token"))
-    full = checkpointed(_full_sets(docs, able.select("doc"), words))
 
-    stars = (tokens.groupBy("doc", "star").count()
-             .groupBy("doc").agg(F.max(F.struct("count", (-F.col("star")).alias("star")))["star"].alias("star"))
-             .select("doc", (-F.col("star")).alias("star")))
-    stars = checkpointed(stars)
-    first = checkpointed(_links(stars.where("doc != star").toDF("a", "b"), full, percent))
+    stars = checkpointed(
+        tokens.groupBy("doc", "n", "star").count().withColumn("likely", F.col("count") >= _fewest_shared(F.col("n"), percent))
+        .groupBy("doc").agg(F.max(F.struct("count", (-F.col("star")).alias("star"), "likely")).alias("best"))
+        .select("doc", (-F.col("best.star")).alias("star"), "best.likely"))
+    likely = stars.where("likely and doc != star").select(F.col("doc").alias("a"), F.col("star").alias("b"))
+    first = checkpointed(_links(likely, docs, words, percent))
     groups = _groups(stars, connected_components(first))
-    labels = connected_components(first.union(_links_of_groups(tokens, groups, full, percent)))
+    labels = connected_components(first.union(_links_of_groups(tokens, groups, docs, words, percent)))
 
     named = (classes.select(*key, "doc").join(labels.withColumnRenamed("node", "doc"), "doc", "left")
              .select(*key, F.coalesce("component", "doc").alias("component")))
@@ -214,7 +219,7 @@ def _groups(stars: DataFrame, linked: DataFrame) -> DataFrame:
         F.expr("if(apart, null, root)").alias("component")))
 
 
-def _links_of_groups(tokens: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _links_of_groups(tokens: DataFrame, groups: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The links that join what isn't linked yet, from pairs of groups that share enough first tokens."""
     sizes = groups.groupBy("group").agg(F.count("*").alias("docs"), F.first("component").alias("component"))
     matrix = checkpointed(tokens.join(groups, "doc").groupBy("token", "group", "component")
@@ -224,7 +229,7 @@ def _links_of_groups(tokens: DataFrame, groups: DataFrame, full: DataFrame, perc
                                       " or group_a < group_b and component_a is null")
              .groupBy("group_a", "group_b").agg(F.count("*").alias("common"), *(
                  f(f"{c}_{side}").alias(f"{c}_{side}") for f, c in ((F.min, "least"), (F.max, "most")) for side in "ab"))
-             .where((F.col("common") >= _fewest_shared(F.least("least_a", "least_b"), percent))
+             .where((F.col("common") >= _least_shared(F.least("least_a", "least_b")))
                     & (F.col("most_a") * 100 >= F.col("least_b") * percent)
                     & (F.col("most_b") * 100 >= F.col("least_a") * percent)).select("group_a", "group_b"))
     within = sizes.where("docs > 1 and component is null").select(F.col("group").alias("group_a"), F.col("group"))
@@ -235,14 +240,48 @@ def _links_of_groups(tokens: DataFrame, groups: DataFrame, full: DataFrame, perc
     alone = pairs.where("docs_a = 1 and docs_b = 1")
     single = (alone.join(groups.select(F.col("group").alias("group_a"), F.col("doc").alias("a")), "group_a")
               .join(groups.select(F.col("group").alias("group_b"), F.col("doc").alias("b")), "group_b").select("a", "b"))
-    members = groups.select("group", "doc").join(full, "doc")
+    first = tokens.groupBy("doc", "n").agg(F.collect_list("token").alias("tokens"))  # a part of one document's set
+    members = groups.select("group", "doc").join(first, "doc")
     pairs = pairs.where("docs_a > 1 or docs_b > 1").select("group_a", "group_b")
     sides = [pairs.where(apart).join(members.withColumnRenamed("group", side), side)
-             .select("group_a", "group_b", F.lit(side == "group_b").alias("second"), "doc", "all")
+             .select("group_a", "group_b", F.lit(side == "group_b").alias("second"), "doc", "n", "tokens")
              for side, apart in (("group_a", "true"), ("group_b", "group_a != group_b"))]
-    opened = (sides[0].union(sides[1]).groupBy("group_a", "group_b")
-              .applyInPandas(lambda rows: _open(rows, percent), "a long, b long"))
-    return _links(single, full, percent).union(opened)
+    able = checkpointed(sides[0].union(sides[1]).groupBy("group_a", "group_b").applyInPandas(
+        lambda rows: _able(rows, percent), "group_a long, group_b long, second boolean, doc long"))
+    opened = (_full_sets(docs, able.select("doc").distinct(), words).join(_near(able), "doc")
+              .groupBy("group_a", "group_b").applyInPandas(lambda rows: _open(rows, percent), "a long, b long"))
+    return _links(single, docs, words, percent).union(opened)
+
+
+def _sides(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are of the first group and which of the second, or twice those of the only one."""
+    in_b = rows["second"].to_numpy(dtype=bool)
+    return ~in_b, in_b if in_b.any() else ~in_b
+
+
+def _common(token: np.ndarray, owner: np.ndarray, a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Matrix of how many tokens each of the rows a has in common with each of b; `owner`: the row of a token."""
+    common = np.zeros((len(a), len(b)), dtype=np.float32)
+    order = np.argsort(token, kind="stable")
+    token, owner = token[order], owner[order]
+    for start in range(0, int(token[-1]) + 1 if len(a) and len(b) else 0, 8192):
+        some = slice(*np.searchsorted(token, [start, start + 8192]))
+        has = np.zeros((n, min(8192, int(token[-1]) + 1 - start)), dtype=np.float32)
+        has[owner[some], token[some] - start] = 1
+        common += has[a] @ has[b].T
+    return common
+
+
+def _able(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The documents of two groups, or of one, whose first tokens allow a link with one of the other side."""
+    a, b = map(np.flatnonzero, _sides(rows))
+    owner = np.repeat(np.arange(len(rows)), rows["tokens"].map(len))
+    _, token = np.unique(np.concatenate(rows["tokens"].to_list()), return_inverse=True)
+    n = rows["n"].to_numpy()
+    least, most = np.minimum(n[a][:, None], n[b]), np.maximum(n[a][:, None], n[b])
+    able = (_common(token, owner, a, b, len(rows)) >= _least_shared(least)) & (least * 100 >= most * percent)
+    able &= a[:, None] != b
+    return rows.iloc[np.union1d(a[able.any(axis=1)], b[able.any(axis=0)])][["group_a", "group_b", "second", "doc"]]
 
 
 def _open(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -250,9 +289,7 @@ def _open(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     sizes = rows["all"].map(len).to_numpy()
     owner = np.repeat(np.arange(len(rows)), sizes)
     _, token = np.unique(np.concatenate(rows["all"].to_list()), return_inverse=True)
-    in_b = rows["second"].to_numpy()
-    in_a = ~in_b
-    in_b = in_b if in_b.any() else in_a
+    in_a, in_b = _sides(rows)
     sides = []
     for own, other in ((in_a, in_b), (in_b, in_a)):
         union = np.zeros(token.max() + 1, dtype=bool)
@@ -260,14 +297,7 @@ def _open(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         bound = np.bincount(owner, union[token], minlength=len(rows))
         sides.append(np.flatnonzero(own & (bound >= _least_common(sizes, percent))))
     a, b = sides
-    common = np.zeros((len(a), len(b)), dtype=np.float32)
-    order = np.argsort(token, kind="stable")
-    token, owner = token[order], owner[order]
-    for start in range(0, int(token[-1]) + 1 if len(a) and len(b) else 0, 8192):
-        some = slice(*np.searchsorted(token, [start, start + 8192]))
-        has = np.zeros((len(rows), 8192), dtype=np.float32)
-        has[owner[some], token[some] - start] = 1
-        common += has[a] @ has[b].T
+    common = _common(token, owner, a, b, len(rows))
     linked = common * 100 >= (sizes[a][:, None] + sizes[b] - common) * percent
     ids = rows["doc"].to_numpy()
     nodes, labels = spanning_links(linked, ids[a], ids[b])
