@@ -6,6 +6,7 @@ import heapq
 import re
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ class PieceCoder:
         for b, i in self.bytes.items():
             self.texts[i] = bytes([b])
         self.skip_below, self.seed = int(dropout * (1 << 32)), seed
-        self.known: dict[tuple[str, int], tuple[int, ...]] = {}
+        self.known: dict[int, dict[str, tuple[int, ...]]] = {}
 
     def _segment(self, word: str, variant: int) -> tuple[int, ...]:
         """Piece ids of one word, whose blanks are the model's signs."""
@@ -82,24 +83,25 @@ class PieceCoder:
         """Piece ids of a whole text; a null text is empty. `variant` picks one of many segmentations."""
         if not text:
             return []
-        if len(self.known) > REMEMBERED:
+        if sum(map(len, self.known.values())) > REMEMBERED:
             self.known = {}
-        ids, known = [], self.known
-        for word in _WORDS.findall(" " + text):
-            found = known.get((word, variant))
-            if found is None:
-                if "\0" in word or BLANK in word:
-                    found = sum((self._segment(part.replace(" ", BLANK), variant) if part not in ("\0", BLANK) else
-                                 tuple(self.bytes[b] for b in part.encode()) for part in re.split(f"(\0|{BLANK})", word)), ())
-                else:
-                    found = self._segment(word.replace(" ", BLANK), variant)
-                known[word, variant] = found
-            ids += found
-        return ids
+        known = self.known.setdefault(variant, {})  # by the word without the blank before it
+        words = (text.split(" ") if "  " not in text and text[0] != " " != text[-1]
+                 else [w[1:] for w in _WORDS.findall(" " + text)])
+        for word in set(words).difference(known):
+            known[word] = self._word(" " + word, variant)
+        return list(chain.from_iterable(map(known.__getitem__, words)))
+
+    def _word(self, word: str, variant: int) -> tuple[int, ...]:
+        """Piece ids of one word with the blanks before it."""
+        if "\0" not in word and BLANK not in word:
+            return self._segment(word.replace(" ", BLANK), variant)
+        return sum((self._segment(part.replace(" ", BLANK), variant) if part not in ("\0", BLANK) else
+                    tuple(self.bytes[b] for b in part.encode()) for part in re.split(f"(\0|{BLANK})", word)), ())
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
-        return b"".join([self.texts[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -125,9 +127,11 @@ def piece_segmentations(docs: DataFrame, model: str, dropout: float = 0.1, seed:
         for batch in small_batches(batches):
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             found = [pieces.encode(t, (k or 0) % variants) for k, t in zip(keys, texts)]
+            ends = np.cumsum([0, *map(len, found)])
+            flat = np.fromiter(chain.from_iterable(found), dtype="<i4", count=ends[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int32())), pa.array(list(map(len, found)), pa.int64()),
-                 pa.array([zlib.crc32(np.array(ids, dtype="<u4").tobytes()) for ids in found], pa.int64()),
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat)),
+                 pa.array(np.diff(ends)), pa.array([zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64()),
                  pa.array([pieces.decode(ids) == (t or "") for ids, t in zip(found, texts)])],
                 ["doc_id", "ids", "n_pieces", "ids_crc32", "lossless"])
 
