@@ -4,6 +4,8 @@ given scope (default: incidents 21 and 22; states MO, KY, TX)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, run, snapshots, spatial,
@@ -71,9 +73,13 @@ def analysis_window(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE
     return period.analysis_window(t, scope)
 
 
-def snapshot_freshness(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    t = Tables(spark, root)
-    return period.snapshot_freshness(t, scope)
+def snapshot_freshness(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE, as_of: dt.datetime | None = None,
+                       hours: float = 24, on_stale: str = "warn") -> DataFrame:
+    """Freshness of the targets' snapshots at ``as_of`` (default: now); stale
+    ones are logged, or stop the job with ``on_stale="stop"``."""
+    fresh = period.snapshot_freshness(Tables(spark, root), scope, as_of, hours)
+    period.check_freshness(fresh, on_stale)
+    return fresh
 
 
 def days_waiting(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -158,7 +164,7 @@ def state_cumulative_status(spark: SparkSession, root: str, scope: Scope = DEFAU
 
 def cumulative_worktypes(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     t = Tables(spark, root)
-    return shaping.cumulative_worktypes(worktypes.worktype_closures(t, scope), work_type_keys(t))
+    return shaping.cumulative_worktypes(worktypes.worktype_closures(t, scope), worktypes.work_type_keys(t))
 
 
 def alternate_date_labels(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -182,8 +188,10 @@ def worktype_measure(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOP
 
 
 def worktype_donuts(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Write the donut chart tables, one folder per work type, and return them."""
     t = Tables(spark, root)
-    return shaping.worktype_donuts(worktypes.worktype_summary(t, scope))
+    return report_io.write_by_work_type(shaping.worktype_donuts(worktypes.worktype_summary(t, scope)),
+                                        report_io.scratch_path(spark, "donuts"))
 
 
 def donut_captions(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -201,11 +209,6 @@ def waiting_profile(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE
     return shaping.waiting_profile(waiting.days_waiting(t, scope))
 
 
-def work_type_keys(t: Tables) -> list[str]:
-    """Work-type keys of the lookup table (a small, fixed-size list)."""
-    return [r[0] for r in t.work_types.select("key").where("key IS NOT NULL").distinct().collect()]
-
-
 def points_in_polygons(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     t = Tables(spark, root)
     return spatial.points_in_polygons(t, scope)
@@ -303,14 +306,18 @@ def report_manifest(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE
     """Run the incident overview reports and return their audit manifest."""
     t = Tables(spark, root)
     out = report_io.scratch_path(spark, "reports")
-    return run.run_reports(t, scope, out, categories=["incident_overview"], with_states=False)
+    return run.run_reports(t, scope, out, period.newest_refresh(t, scope), categories=["incident_overview"], with_states=False)
 
 
-def incident_report_run(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Run the whole report for ``scope`` and return its manifest."""
+def incident_report_run(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE,
+                        as_of: dt.datetime | None = None) -> DataFrame:
+    """Run the whole report for ``scope`` and return its manifest. The run stops
+    if the targets' snapshots are stale at ``as_of``. By default that is their own last
+    refresh, so a report on a past incident stops only if it has no snapshots;
+    give the current time for a running one."""
     t = Tables(spark, root)
     out = report_io.scratch_path(spark, "reports")
-    return run.run_reports(t, scope, out)
+    return run.run_reports(t, scope, out, as_of or period.newest_refresh(t, scope))
 
 
 def build_snapshots(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -351,3 +358,15 @@ def bubble_labels(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE)
 def volunteer_engagement(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     t = Tables(spark, root)
     return hotline.volunteer_engagement(t, scope)
+
+
+def top_volunteers(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    return hotline.top_volunteers(Tables(spark, root), scope)
+
+
+def volunteer_locations(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    return hotline.volunteer_locations(Tables(spark, root), scope)
+
+
+def volunteer_layer(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    return shaping.volunteer_layer(hotline.volunteer_locations(Tables(spark, root), scope))

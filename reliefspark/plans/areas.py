@@ -139,7 +139,7 @@ def state_cases_by_area(t: Tables, scope: Scope) -> DataFrame:
             .join(F.broadcast(listed), "listed", "left_semi")
         label = F.concat(F.lit("Zip Code: "), F.regexp_replace("name", "^Zip Code ", ""))
         unit = F.lit("Postal Codes")
-    items = each_item_once(valued_items(t, in_period.select("id", "state")))
+    items = each_item_once(valued_items(t, in_period.select("id", "state"), scope.incident_ids))
     v, c = F.col("value"), F.col("completion")
     per_case = items.groupBy("worksite_id", "state").agg(F.sum(v * c).alias("cl"), F.sum(v).alias("tv"))
     share = F.when(F.col("tv") != 0, F.col("cl").cast("double") / F.col("tv").cast("double"))

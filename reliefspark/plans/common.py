@@ -30,7 +30,7 @@ def period_items(t: Tables, scope: Scope) -> DataFrame:
     """``valued_items`` of ``period_cases``: the valued work items of the
     period's cases, shared by the stat and caption sheets of one catalog."""
     key = ("period_items", tuple(scope.incident_ids), scope.days)
-    return t.shared(key, lambda: valued_items(t, period_cases(t, scope)))
+    return t.shared(key, lambda: valued_items(t, period_cases(t, scope), scope.incident_ids))
 
 
 def _period_cases(t: Tables, scope: Scope, one_zone: bool) -> DataFrame:
@@ -48,15 +48,17 @@ def _period_cases(t: Tables, scope: Scope, one_zone: bool) -> DataFrame:
         .drop("tz", "period_start", "period_end")
 
 
-def valued_items(t: Tables, cases: DataFrame) -> DataFrame:
+def valued_items(t: Tables, cases: DataFrame, incident_ids: Sequence[int] | None = None) -> DataFrame:
     """Cases left-joined to their work items with each item's dollar value,
     completion and primary state. Liveness of items is tested after the
     join: a case without items keeps one row of nulls, a case whose items
-    are all invalidated drops out."""
+    are all invalidated drops out. Give ``incident_ids`` if all cases belong to
+    these incidents, so the items of others aren't read."""
     types = t.work_types.select(F.col("key").alias("work_type_key"), F.col("commercial_value").alias("value"))
     statuses = t.work_statuses.select(F.col("status").alias("status_key"), F.col("completed_by_anybody").alias("completion"),
                                       "primary_state")
-    items = t.work_items.select(
+    source = t.work_items if incident_ids is None else t.work_items.where(F.col("incident_id").isin(list(incident_ids)))
+    items = source.select(
         "worksite_id", F.col("id").alias("item_id"), "work_type_key", "status_key", "work_type_claimed_by",
         "work_type_created_by", F.col("created_at").alias("item_created_at"), F.col("invalidated_at").alias("item_invalidated_at"))
     joined = cases.withColumnRenamed("id", "worksite_id").join(items, "worksite_id", "left") \

@@ -174,16 +174,17 @@ def top_volunteers(t: Tables, scope: Scope, k: int = 6) -> DataFrame:
     counts = _handling_counts(t, scope)
     users = t.users.select(F.col("id").alias("user_id"), "first_name", "last_name", "organization_id")
     orgs = t.organizations.select(F.col("id").alias("organization_id"), F.col("name").alias("organization"))
-    first = t.call_statuses.groupBy(F.col("created_by").alias("user_id")).agg(F.min("created_at").alias("first_at"))
-    ranked = counts.join(users, "user_id").join(first, "user_id")
-    top = leaderboard(ranked, [F.col("call_count").desc(), F.col("user_id")], k)
+    top = leaderboard(counts.join(users, "user_id"), [F.col("call_count").desc(), F.col("user_id")], k)
+    first = t.call_statuses.join(F.broadcast(top.select(F.col("user_id").alias("created_by"))), "created_by", "left_semi") \
+        .groupBy(F.col("created_by").alias("user_id")).agg(F.min("created_at").alias("first_at"))
+    top = top.join(first, "user_id", "left")
     counties = official_counties(t).where(F.col("name").rlike(".*, [A-Z]{2}$") & (F.length("name") > 4)
                                           & ~F.col("name").like("%Time Zone%"))
     pts = latest_positions(t).join(top.select("user_id"), "user_id", "left_semi") \
         .select("user_id", point("point").alias("p")).where(F.col("p.x").isNotNull()) \
         .select("user_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
     where = smallest_containing(pts, counties, keys=("user_id",)).select(
-        "user_id", F.concat(F.regexp_replace("name", " County.*$", ""), F.lit(", "), F.right(F.col("name"), F.lit(2)))
+        "user_id", F.regexp_replace("name", " County, ([A-Z]{2})$", ", $1")
         .alias("location"))
     out = top.join(where, "user_id", "left").join(orgs, "organization_id", "left")
     return out.select(

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def report_period(t: Tables, scope: Scope) -> DataFrame:
     """Per target incident: the reporting period starts on the later of the
     incident's local start date and the local date of its first live case and
-    lasts ``scope.days`` days. One more row (incident_id null) spans all
+    lasts ``scope.days`` days; without a start or time zone both dates are null. One more row (incident_id null) spans all
     targets, so it may be longer than ``scope.days``."""
     ids = list(scope.incident_ids)
     first_case = (t.worksites.where(F.col("incident_id").isin(ids) & F.col("invalidated_at").isNull())
@@ -27,7 +27,7 @@ def report_period(t: Tables, scope: Scope) -> DataFrame:
     joined = inc.join(first_case, inc.id == first_case.incident_id, "left")
     start_day = local_date(F.col("start_at"), F.col("timezone"))
     case_day = local_date(F.col("first_case_at"), F.col("timezone"))
-    start = F.when(case_day.isNull(), start_day).otherwise(F.greatest(start_day, case_day))
+    start = F.when(case_day > start_day, case_day).otherwise(start_day)
     per = joined.select(F.col("id").alias("incident_id"), start.alias("period_start")).withColumn(
         "period_end", F.date_add("period_start", scope.days - 1))
     overall = per.agg(F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end")) \
@@ -77,6 +77,11 @@ def snapshot_freshness(t: Tables, scope: Scope, as_of: dt.datetime | None = None
     return per.crossJoin(fresh).orderBy("incident_id")
 
 
+def newest_refresh(t: Tables, scope: Scope) -> dt.datetime | None:
+    """When the targets' snapshots were last refreshed."""
+    return t.snapshots.where(F.col("incident_id").isin(list(scope.incident_ids))).agg(F.max("updated_at")).first()[0]
+
+
 class StaleSnapshotsError(RuntimeError):
     """The snapshot view is older than the freshness limit."""
 

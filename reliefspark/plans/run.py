@@ -37,7 +37,13 @@ INCIDENT_REPORTS: dict[str, dict[str, Report]] = {
         "cumulative_cases": _cumulative_cases,
         "cumulative_value": _cumulative_value,
         "worktype_closures": worktypes.worktype_closures,
+        "cumulative_worktypes": lambda t, s: shaping.cumulative_worktypes(
+            worktypes.worktype_closures(t, s), worktypes.work_type_keys(t)),
         "worktype_summary": worktypes.worktype_summary,
+        "worktype_counts": lambda t, s: shaping.worktype_measure(worktypes.worktype_summary(t, s), "cases"),
+        "worktype_donuts": lambda t, s: shaping.worktype_donuts(worktypes.worktype_summary(t, s)),
+        "donut_captions": lambda t, s: shaping.donut_captions(worktypes.worktype_summary(t, s)),
+        "volunteer_engagement": hotline.volunteer_engagement,
         "daily_active_orgs": lambda t, s: shaping.alternate_date_labels(organizations.daily_active_orgs(t, s)),
         "needs_met_by_svi": lambda t, s: shaping.complete_svi_bins(svi.needs_met_by_svi(t, s)),
         "value_by_svi": lambda t, s: shaping.complete_svi_bins(
@@ -47,6 +53,7 @@ INCIDENT_REPORTS: dict[str, dict[str, Report]] = {
         "waiting_profile": lambda t, s: shaping.waiting_profile(waiting.days_waiting(t, s)),
         "cases_by_area": areas.cases_by_area,
         "incident_bubbles": history.incident_bubbles,
+        "bubble_labels": lambda t, s: shaping.bubble_labels(history.incident_bubbles(t, s)),
         "orgs_by_year": organizations.orgs_by_year,
         "calls_by_year": hotline.calls_by_year,
     },
@@ -54,6 +61,9 @@ INCIDENT_REPORTS: dict[str, dict[str, Report]] = {
         "daily_calls": lambda t, s: shaping.alternate_date_labels(hotline.daily_calls(t, s)),
         "first_call": hotline.first_call,
         "top_call_orgs": hotline.top_call_orgs,
+        "phone_volunteers": hotline.phone_volunteers,
+        "top_volunteers": hotline.top_volunteers,
+        "volunteer_layer": lambda t, s: shaping.volunteer_layer(hotline.volunteer_locations(t, s)),
     },
     "general": {
         "incident_history": history.incident_history,
@@ -82,7 +92,7 @@ INCIDENT_REPORTS: dict[str, dict[str, Report]] = {
 # Lists whose length grows with the data (every participating organisation
 # or volunteer). They keep their partitioning when written; the other
 # reports are chart-sized and written as one file.
-GROWING_REPORTS = {"participating_orgs", "participating_users"}
+GROWING_REPORTS = {"participating_orgs", "participating_users", "volunteer_layer"}
 
 # Reports written once per state that has rows.
 STATE_REPORTS: dict[str, Report] = {
@@ -91,6 +101,7 @@ STATE_REPORTS: dict[str, Report] = {
     "state_worktype_closures": worktypes.state_worktype_closures,
     "state_worktype_summary": worktypes.state_worktype_summary,
     "state_daily_active_orgs": organizations.state_daily_active_orgs,
+    "state_cases_by_area": areas.state_cases_by_area,
     "state_needs_met_by_svi": svi.state_needs_met_by_svi,
     "state_value_by_svi": svi.state_value_by_svi,
 }
@@ -101,7 +112,11 @@ def write_state_reports(t: Tables, scope: Scope, root: str, parallelism: int = 1
     ``parallelism`` reports at a time."""
     def one(item: tuple[str, Report]) -> list[WriteResult]:
         name, report = item
-        return write_by_state(report(t, scope), f"{root}/states", name, scope.clean_states)
+        try:
+            return write_by_state(report(t, scope), f"{root}/states", name, scope.clean_states)
+        except Exception as exc:  # recorded, and the other reports go on
+            log.exception("report %s failed", name)
+            return [WriteResult(name, None, 0, 0, repr(exc))]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return [r for part in pool.map(one, STATE_REPORTS.items()) for r in part]
 
@@ -115,12 +130,14 @@ def _write_one(t: Tables, scope: Scope, root: str, category: str, name: str, rep
         return WriteResult(name, None, 0, 0, repr(exc))
 
 
-def run_reports(t: Tables, scope: Scope, root: str, as_of: dt.datetime | None = None, on_stale: str = "warn",
+def run_reports(t: Tables, scope: Scope, root: str, as_of: dt.datetime | None = None, on_stale: str = "stop",
                 categories: list[str] | None = None, with_states: bool = True, parallelism: int = 4) -> DataFrame:
     """Run the report set for ``scope`` into ``root`` and return the manifest
     (one row per output: rows, columns, error). A failing report is recorded
     and the run continues. The manifest, freshness and analysis window are
-    also saved as JSON under ``root/manifest``.
+    also saved as JSON under ``root/manifest``. The run stops before the first
+    report if the targets' snapshots are stale at ``as_of`` (default: now), or only
+    warns with ``on_stale="warn"``.
 
     ``parallelism`` reports are submitted at a time from driver threads, so
     the many small reports keep a large cluster busy; the manifest lists
@@ -144,11 +161,7 @@ def _run(t: Tables, scope: Scope, root: str, started: dt.datetime, as_of: dt.dat
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results: list[WriteResult] = list(pool.map(lambda c: _write_one(t, scope, root, *c), chosen))
     if with_states:
-        try:
-            results += write_state_reports(t, scope, root, parallelism)
-        except Exception as exc:
-            log.exception("state reports failed")
-            results.append(WriteResult("state_reports", None, 0, 0, repr(exc)))
+        results += write_state_reports(t, scope, root, parallelism)
     manifest = manifest_frame(t.spark, results)
     window = [r.asDict() for r in period.analysis_window(t, scope).collect()]
     audit = {

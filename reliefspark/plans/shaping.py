@@ -125,7 +125,7 @@ def donut_captions(summary: DataFrame) -> DataFrame:
     truncated and the percentage rounded half to even."""
     rows = summary.where(~F.col("work_type_key").isin(list(EXCLUDED_WORK_TYPES_CHARTS)))
     total = (F.col("closed") + F.col("open_claimed") + F.col("open_unclaimed")).cast("double")
-    pct = F.when(total != 0, F.bround(F.col("closed").cast("double") / total * 100, 0)).otherwise(F.lit(0.0))
+    pct = F.when(total != 0, F.bround(F.col("closed").cast("double") * 100 / total, 0)).otherwise(F.lit(0.0))
     caption = F.format_string("%d Cases %d%% complete", total.cast("long"), pct.cast("long"))
     return rows.select("work_type_key", caption.alias("caption"))
 

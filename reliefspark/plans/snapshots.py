@@ -47,7 +47,7 @@ def build_snapshots(t: Tables, scope: Scope, as_of: dt.datetime | None = None,
         cases = cases.join(case_filter.withColumnRenamed("worksite_id", "id"), "id", "left_semi")
     periods = report_period(t, scope).where(F.col("incident_id").isNotNull())
     zones = t.incidents.where(F.col("id").isin(ids)).select(F.col("id").alias("incident_id"), "timezone")
-    items = t.work_items.dropDuplicates().select(
+    items = t.work_items.where(F.col("incident_id").isin(ids)).dropDuplicates().select(
         F.col("id").alias("snapshot_id"), "worksite_id", "work_type_key", "status_key",
         F.col("work_type_claimed_by").alias("wwwtsp_claimed_by"), "created_at", "invalidated_at")
     case_cols = cases.select(F.col("id").alias("worksite_id"), "incident_id", F.col("reported_by").alias("ww_reported_by"))

@@ -174,7 +174,7 @@ def volunteer_stats(t: Tables, scope: Scope) -> DataFrame:
     calls = _distinct_sessions(target_calls(t, scope), "calls")
     n_cases = cases.agg(F.count(F.lit(1)).alias("cases"))
     orgs = approved_orgs(t, _target_ids(t, scope)).agg(F.count(F.lit(1)).alias("orgs"))
-    helped = valued_items(t, cases).where(F.col("completion") > 0).agg(F.count_distinct("worksite_id").alias("helped"))
+    helped = valued_items(t, cases, scope.incident_ids).where(F.col("completion") > 0).agg(F.count_distinct("worksite_id").alias("helped"))
     wide = [geo.select(thousands(F.col("states")).alias("states"), thousands(F.col("counties")).alias("counties")),
             calls.select(thousands(F.col("calls")).alias("calls")),
             n_cases.select(thousands(F.col("cases")).alias("cases")),

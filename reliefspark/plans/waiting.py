@@ -32,7 +32,7 @@ def days_waiting(t: Tables, scope: Scope, max_day: int = 30) -> DataFrame:
              .crossJoin(F.broadcast(window))
              .where(local_date(F.col("case_at"), F.col("tz")).between(F.col("w_start"), F.col("w_end")))
              .select("worksite_id", "case_at"))
-    items = t.work_items.where(F.col("invalidated_at").isNull() & F.col("status_key").startswith("closed")) \
+    items = t.work_items.where(F.col("incident_id").isin(ids) & F.col("invalidated_at").isNull() & F.col("status_key").startswith("closed")) \
         .select("worksite_id", F.col("created_at").alias("item_at"))
     waits = cases.join(items, "worksite_id").select(
         (F.timestamp_diff("MICROSECOND", F.col("case_at"), F.col("item_at")) / F.lit(float(MICROS_PER_DAY))).alias("wait"))

@@ -221,7 +221,7 @@ def test_ingest_after_a_stopped_attempt_publishes_only_finished_output(spark, da
     (stopped / "part-00000.parquet").write_bytes(b"not parquet")
     result = report_io.ingest_work_items(spark, source, str(tmp_path / "clean"))
     assert result.rows_written == report_io.read_work_items(spark, result.path).count()
-    assert sorted(p for p in os.listdir(tmp_path) if not p.startswith("clean.staged")) == ["clean"]
+    assert sorted(p for p in os.listdir(tmp_path) if not p.startswith("clean.staged")) == ["clean", "clean.counts"]
     with pytest.raises(FileExistsError):
         report_io.ingest_work_items(spark, source, str(tmp_path / "clean"))
 
@@ -252,7 +252,7 @@ def test_a_full_run_gives_the_same_outputs_one_or_four_reports_at_a_time(spark,
 
     def outputs(parallelism: int, folder: str):
         manifest = run_reports(Tables(spark, os.path.join(data_root, "sf0.001")), Scope(), str(tmp_path / folder),
-                               parallelism=parallelism)
+                               on_stale="warn", parallelism=parallelism)
         return sorted((r["name"], r["rows"], r["columns"], r["error"]) for r in manifest.collect())
 
     one, four = outputs(1, "one"), outputs(4, "four")
@@ -267,3 +267,26 @@ def test_checkpoint_folder_is_read_from_the_session(spark):
     assert checkpoint_dir(spark) == current
     assert spark.conf.get("spark.checkpoint.dir") == current
     assert spark.sparkContext.getCheckpointDir()
+
+
+def test_a_state_report_keeps_its_order_and_writes_nothing_without_rows(spark, tmp_path):
+    rows = [(s, d) for s in ("KY", "MO") for d in range(500)]
+    report = spark.createDataFrame(rows, "state string, day int").repartition(16).orderBy("state", "day")
+    report_io.write_by_state(report, str(tmp_path), "days", ["MO", "KY"])
+    for state in ("KY", "MO"):
+        lines = [line for f in sorted((tmp_path / "days" / f"state={state}").glob("*.csv"))
+                 for line in f.read_text().split() if line != "day"]
+        assert lines == [str(d) for d in range(500)]
+    assert report_io.write_by_state(report.where("state = 'ZZ'"), str(tmp_path), "none", ["ZZ"]) == []
+    assert [p.name for p in tmp_path.iterdir()] == ["days"]
+
+
+def test_charts_are_written_per_work_type_and_the_ingest_saves_its_counts(spark, data_root, tmp_path):
+    rows = [("trees", "closed", 3), ("tarp", "closed", -1)]
+    chart = spark.createDataFrame(rows, "work_type_key string, status string, count long")
+    stored = report_io.write_by_work_type(chart, str(tmp_path / "donuts"))
+    assert sorted(map(tuple, stored.collect())) == sorted(rows)
+    assert {p.name for p in (tmp_path / "donuts").glob("work*")} == {"work_type_key=trees", "work_type_key=tarp"}
+    result = report_io.ingest_work_items(spark, os.path.join(data_root, "odd", "work_items.parquet"), str(tmp_path / "clean"))
+    saved = spark.read.json(str(tmp_path / "clean.counts")).first()
+    assert (saved["rows_read"], saved["rows_written"]) == (result.rows_read, result.rows_written)
