@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reliefspark.llm import lm_score
 from reliefspark.llm.exact_dedup import exact_duplicates
 from reliefspark.llm.labelled import kept_back
 from reliefspark.llm.lm_score import corpus_scores
@@ -196,6 +197,16 @@ def test_language_model_counts_are_exact_and_scores_are_finite(docs, empty):
     assert corpus_scores(empty, tokenizer_file("byte_bpe_50k.tiktoken"), kept_back(2, 7)).count() == 0
 
 
+def test_scores_use_the_counts_of_rare_words_and_all_pairs(spark, docs, monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    whole = by_id(corpus_scores(docs, path, kept_back(2, 7)))
+    monkeypatch.setattr(lm_score, "BROADCAST_WORDS", 3)
+    joined = by_id(corpus_scores(docs, path, kept_back(2, 7)))
+    assert all(math.isclose(joined[i][c], whole[i][c], rel_tol=1e-6) for i in whole for c in ("score", "base_score"))
+    pairs = spark.range(300_000).selectExpr("1 kind", "id key", "1L n")
+    assert len(lm_score._train(docs.limit(0), pairs, path, 10).pair_keys) == 300_000
+
+
 def test_quality_is_learned_and_holds_for_unseen_documents(spark, docs, empty):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
