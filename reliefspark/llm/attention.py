@@ -26,6 +26,8 @@ class AttentionModel:
         self.p = {"symbol": draw(symbols, size), "place": draw(window, size), "query": draw(size, size),
                   "key": draw(size, size), "value": draw(size, size), "own": np.zeros((size, len(shares)), np.float32),
                   "seen": np.zeros((size, len(shares)), np.float32), "bias": np.log(shares).astype(np.float32)}
+        self.steps = 0
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))  # Adam's means
         self.mask = np.triu(np.full((window, window), -1e9, dtype=np.float32), 1)
 
     def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -45,10 +47,8 @@ class AttentionModel:
 
     def train(self, x: np.ndarray, y: np.ndarray, epochs: int = 2, batch: int = 32, rate: float = 0.005,
               seed: int = 1) -> None:
-        """Fit classes y (-1: none) to the windows x by Adam."""
-        rng, p = np.random.default_rng(seed), self.p
-        first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-        t = 0
+        """Fit classes y (-1: none) to the windows x by Adam, going on from earlier calls."""
+        rng, p, first, second = np.random.default_rng(seed), self.p, self.first, self.second
         for _ in range(epochs):
             order = rng.permutation(len(x))
             for at in range(0, len(x), batch):
@@ -70,10 +70,20 @@ class AttentionModel:
                      "place": np.zeros_like(p["place"]), "symbol": np.zeros_like(p["symbol"])}
                 g["place"][: xs.shape[1]] = de.sum(axis=0)
                 np.add.at(g["symbol"], xs.ravel(), flat(de))
-                t += 1
+                self.steps += 1
                 for name, grad in g.items():
                     first[name] += 0.1 * (grad - first[name])
                     second[name] += 0.01 * (grad * grad - second[name])
                     p[name] *= 1 - rate * 0.1 * (name != "bias")
-                    p[name] -= (rate * first[name] / (1 - 0.9 ** t)
-                                / (np.sqrt(second[name] / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
+                    p[name] -= (rate * first[name] / (1 - 0.9 ** self.steps)
+                                / (np.sqrt(second[name] / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def set_weights(self, row: np.ndarray) -> None:
+        """Take weights from a row as `weights` gives it."""
+        ends = np.cumsum([v.size for v in self.p.values()])
+        self.p = {k: part.reshape(v.shape).astype(np.float32)
+                  for (k, v), part in zip(self.p.items(), np.split(row, ends[:-1]))}

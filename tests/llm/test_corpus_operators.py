@@ -207,6 +207,13 @@ def test_scores_use_the_counts_of_rare_words_and_all_pairs(spark, docs, monkeypa
     assert len(lm_score._train(docs.limit(0), pairs, path, 10).pair_keys) == 300_000
 
 
+def test_attention_learns_from_all_texts_not_from_the_first_windows_alone(spark):
+    cycle = "red green blue black white brown pink grey".split() * 9  # made up for the test
+    texts = spark.createDataFrame([(i, " ".join(cycle[i % 8: i % 8 + 64])) for i in range(20_000)], "doc_id long, text string")
+    rows = corpus_scores(texts, tokenizer_file("byte_bpe_50k.tiktoken"), kept_back(2, 7), max_windows=10)
+    assert rows.where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -0.5
+
+
 def test_quality_is_learned_and_holds_for_unseen_documents(spark, docs, empty):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
