@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 import re
 import zlib
 from functools import lru_cache
@@ -12,23 +13,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reliefspark.llm.words import small_batches
+from reliefspark.llm.words import mix, small_batches
 
 #: A word with the blanks before it, or blanks at the end.
 _WORDS = re.compile(" *[^ ]+| +")
 #: The model's sign for a blank.
 BLANK = "▁"
-#: Segmentations that a process remembers before it starts anew.
+#: Segmentations of each kind that a process remembers before it starts anew.
 REMEMBERED = 400_000
+#: Longest words whose segmentations are remembered, in characters.
+SHORT = 40
 
 
 class PieceCoder:
     """Encodes texts with the merges of a SentencePiece model file and decodes them without loss.
 
     Neighbouring symbols that together are a piece are merge candidates; an agenda
-    yields the best-scored one, leftmost first. With dropout, a candidate is skipped
-    when a hash of the seed, the word, the variant and its place says so; symbols
-    left over are pieces too. Characters that the model lacks, and its own sign for
+    yields the best-scored one, leftmost first. With dropout, each candidate is skipped
+    with that probability, drawn anew for each place of a word in a text; symbols left
+    over are pieces too. What is remembered is the outcome for a word and the turns at
+    which it skips, so it affects only speed. Characters that the model lacks, and its own sign for
     a blank, become byte pieces.
     """
 
@@ -45,14 +49,29 @@ class PieceCoder:
         self.texts = [p.replace(BLANK, " ").encode() for p in self.pieces]
         for b, i in self.bytes.items():
             self.texts[i] = bytes([b])
-        self.skip_below, self.seed = int(dropout * (1 << 32)), seed
-        self.known: dict[int, dict[str, tuple[int, ...]]] = {}
-
-    def _segment(self, word: str, variant: int) -> tuple[int, ...]:
-        """Piece ids of one word, whose blanks are the model's signs."""
+        self.seed = seed
+        self.per_log = -math.inf if dropout <= 0 else 0.0 if dropout >= 1 else 1 / math.log1p(-dropout)
+        # (turns, ids) by word without the blank before it, and by word and skipped turns
+        self.whole: dict[str, tuple[int, tuple[int, ...]]] = {}
+        self.skipped: dict[tuple[str, int], tuple[int, tuple[int, ...]]] = {}
+
+    def _first_skips(self, key: int, n: int) -> tuple[list[int], list[int]]:
+        """For each of a text's n words, the first turn that is skipped and the state of further draws."""
+        start = np.array([key & (1 << 64) - 1, self.seed & (1 << 64) - 1], dtype=np.uint64)
+        states = mix(mix(start[:1] + mix(start[1:] + np.uint64(1))) + np.arange(n, dtype=np.uint64))
+        gaps = np.log(((states >> np.uint64(12)) + 0.5) * 2.0**-52) * self.per_log
+        return np.minimum(gaps, 1 << 40).astype(np.int64).tolist(), states.tolist()
+
+    def _next_skip(self, turn: int, state: int) -> tuple[int, int]:
+        """The turn skipped after `turn`, and the state of the draw after it."""
+        state = (state * 6364136223846793005 + 1442695040888963407) & (1 << 64) - 1
+        return turn + 1 + int(math.log(((state >> 12) + 0.5) * 2.0**-52) * self.per_log), state
+
+    def _segment(self, word: str, skip: int, state: int) -> tuple[int, int, tuple[int, ...]]:
+        """Turns, skipped turns as bits (of short words) and piece ids of one word, whose blanks are the model's signs."""
         scores, n = self.scores, len(word)
         ends, lefts = list(range(1, n + 1)), list(range(-1, n - 1))  # by start of each symbol
-        key = zlib.crc32(word.encode("utf-8", "surrogatepass"), self.seed * 31 + variant) if self.skip_below else 0
+        turn = skips = 0
         agenda = [(scores[pair], i, i + 2) for i in range(n - 1) if (pair := word[i: i + 2]) in scores]
         heapq.heapify(agenda)
         while agenda:
@@ -60,7 +79,11 @@ class PieceCoder:
             middle = ends[start]
             if not middle or middle >= end or middle >= n or ends[middle] != end:
                 continue  # one of its symbols has merged with another
-            if self.skip_below and ((key ^ (start * 0x9E3779B1 + end * 0x85EBCA77)) * 0xC2B2AE3D >> 7) % (1 << 32) < self.skip_below:
+            turn += 1
+            if turn > skip:
+                if n <= SHORT + 1:
+                    skips |= 1 << skip
+                skip, state = self._next_skip(skip, state)
                 continue
             ends[start], ends[middle] = end, 0
             if end < n:
@@ -77,27 +100,44 @@ class PieceCoder:
             else:
                 ids += [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
             at = ends[at]
-        return tuple(ids)
+        return turn, skips, tuple(ids)
 
-    def encode(self, text: str | None, variant: int = 0) -> list[int]:
-        """Piece ids of a whole text; a null text is empty. `variant` picks one of many segmentations."""
+    def encode(self, text: str | None, key: int = 0) -> list[int]:
+        """Piece ids of a whole text; a null text is empty. `key` picks one of many segmentations."""
         if not text:
             return []
-        if sum(map(len, self.known.values())) > REMEMBERED:
-            self.known = {}
-        known = self.known.setdefault(variant, {})  # by the word without the blank before it
+        for known in (self.whole, self.skipped):
+            if len(known) > REMEMBERED:
+                known.clear()
         words = (text.split(" ") if "  " not in text and text[0] != " " != text[-1]
                  else [w[1:] for w in _WORDS.findall(" " + text)])
-        for word in set(words).difference(known):
-            known[word] = self._word(" " + word, variant)
-        return list(chain.from_iterable(map(known.__getitem__, words)))
-
-    def _word(self, word: str, variant: int) -> tuple[int, ...]:
-        """Piece ids of one word with the blanks before it."""
-        if "\0" not in word and BLANK not in word:
-            return self._segment(word.replace(" ", BLANK), variant)
-        return sum((self._segment(part.replace(" ", BLANK), variant) if part not in ("\0", BLANK) else
-                    tuple(self.bytes[b] for b in part.encode()) for part in re.split(f"(\0|{BLANK})", word)), ())
+        ids, whole, nothing = [], self.whole, (1 << 62, ())
+        for word, skip, state in zip(words, *self._first_skips(key, len(words))):
+            turns, found = whole.get(word, nothing)
+            ids += found if skip >= turns else self._word(word, skip, state)
+        return ids
+
+    def _word(self, word: str, skip: int, state: int) -> tuple[int, ...]:
+        """Piece ids of a word and the blank before it, from what is known of its skipped turns or anew."""
+        known, skips, turn, later = self.whole.get(word), 0, skip, state
+        while known:
+            if turn >= known[0]:
+                return known[1]
+            skips |= 1 << turn
+            known = self.skipped.get((word, skips))
+            turn, later = self._next_skip(turn, later)
+        if "\0" in word or BLANK in word:
+            parts = [p for p in re.split(f"(\0|{BLANK})", " " + word) if p]
+            return sum((tuple(self.bytes[b] for b in part.encode()) if part in ("\0", BLANK) else
+                        self._segment(part.replace(" ", BLANK), first, own)[2]
+                        for part, first, own in zip(parts, *self._first_skips(state, len(parts)))), ())
+        turns, skips, ids = self._segment(BLANK + word.replace(" ", BLANK), skip, state)
+        if len(word) <= SHORT:
+            if skips:
+                self.skipped[word, skips] = turns, ids
+            else:
+                self.whole[word] = turns, ids
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
@@ -110,12 +150,11 @@ def coder(path: str, dropout: float, seed: int) -> PieceCoder:
     return PieceCoder(path, dropout, seed)
 
 
-def piece_segmentations(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0,
-                        variants: int = 2) -> DataFrame:
+def piece_segmentations(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, ids, n_pieces, ids_crc32, lossless.
 
-    `ids` are the text's piece ids with merge dropout; a document's id picks one of
-    `variants` segmentations of each word, the same in every run with the same seed.
+    `ids` are the text's piece ids with merge dropout, drawn anew for each word of each
+    document by the seed, doc_id and the word's place, so they are the same in every run.
     `lossless` tells whether decoding gives the text back. A null text counts as
     empty and has no ids; repeated rows count each and an empty table gives an
     empty result. `ids_crc32` is the checksum of the ids as little-endian unsigned
@@ -126,7 +165,7 @@ def piece_segmentations(docs: DataFrame, model: str, dropout: float = 0.1, seed:
         pieces = coder(model, dropout, seed)
         for batch in small_batches(batches):
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            found = [pieces.encode(t, (k or 0) % variants) for k, t in zip(keys, texts)]
+            found = [pieces.encode(t, k or 0) for k, t in zip(keys, texts)]
             ends = np.cumsum([0, *map(len, found)])
             flat = np.fromiter(chain.from_iterable(found), dtype="<i4", count=ends[-1])
             yield pa.RecordBatch.from_arrays(

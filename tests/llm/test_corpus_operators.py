@@ -163,6 +163,18 @@ def test_pieces_without_dropout_are_the_models_and_all_decode(docs, empty):
     assert piece_segmentations(empty, path).count() == 0
 
 
+def test_dropout_varies_a_word_within_a_document_and_between_documents(spark):
+    path = tokenizer_file("piece_bpe_32k.model")
+    texts = spark.createDataFrame([(i, "international " * 300 + "end") for i in (2, 4)], "doc_id long, text string")
+    first, second = (r["ids"] for r in piece_segmentations(texts, path).orderBy("doc_id").collect())
+    coder = PieceCoder(path)
+    forms = Counter("".join(f"{'/' if p[0] == '▁' else ' '}{p}" for p in map(coder.pieces.__getitem__, first)).split("/"))
+    assert len(forms) > 5 and first != second
+    assert coder.encode("international " * 300 + "end", 4) == second  # whatever is remembered
+    assert coder.encode("international " * 300 + "end", 2) == first
+    assert abs(np.mean(np.array(coder._first_skips(7, 100_000)[0]) == 0) - 0.1) < 0.005
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((12, 6))
