@@ -38,16 +38,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("predicted = 0").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A table read from Parquet with `row`: a number of each row's own, the same in every scan."""
+    docs = docs.select(*docs.columns, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = sorted(r["file"] for r in docs.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "file string, number long")
+    return (docs.join(F.broadcast(numbers), "file").withColumn("row", F.shiftleft("number", 36) + F.col("place"))
+            .drop("file", "place", "number"))
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each text, also where ids are missing or repeated."""
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("gap"), "doc_id", "row")  # of equal texts, the smallest doc_id stays
+    kept = exact_duplicates(rows.select(key.alias("doc_id"), "text")).where("kept").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    kept = similar_documents(docs, words=5, percent=80).where("component_id <=> doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest doc_id, or any if none has one."""
+    rows = numbered(docs)
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "text"), words=5, percent=80)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("gap"), "doc_id", "row"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

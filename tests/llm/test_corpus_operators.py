@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reliefspark.llm import lm_score
 from reliefspark.llm.exact_dedup import exact_duplicates
 from reliefspark.llm.labelled import kept_back
@@ -87,6 +88,15 @@ def test_similar_documents_match_brute_force(spark, empty):
     assert similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
+def test_duplicate_stages_keep_one_row_a_group_whatever_the_ids(spark, tmp_path, stage):
+    other = " ".join(f"v{i}" for i in range(50))
+    rows = [(None, "only here, without an id"), (7, NEAR), (7, NEAR), (3, NEAR), (None, NEAR), (7, other), (None, "a b"), (None, "a b")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    kept = stage(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    assert Counter(map(tuple, kept)) == Counter({rows[0], rows[3], rows[5], rows[6]})
+
+
 def test_shards_are_gapless_and_nearly_equal(spark, docs, empty):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 90).cast("int")).alias("text"))
     rows = balanced_shards(many, 7, range_bytes=50_000).toPandas()
