@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from reliefspark.llm import lm_score
 from reliefspark.llm.exact_dedup import exact_duplicates
-from reliefspark.llm.labelled import kept_back
+from reliefspark.llm.labelled import kept_back, labelled_texts
 from reliefspark.llm.lm_score import corpus_scores
 from reliefspark.llm.ngram_join import similar_documents
 from reliefspark.llm.packing import best_cuts, packed_pieces
@@ -236,6 +236,13 @@ def test_attention_learns_from_all_texts_not_from_the_first_windows_alone(spark)
     assert rows.where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -0.5
 
 
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    few = spark.range(30).selectExpr("id doc_id", "string(id) text")
+    labels = spark.range(3000).selectExpr("id doc_id", "int(id % 2) label")
+    texts, marks = labelled_texts(few, labels, 20)
+    assert len(set(texts)) == 20 and marks.tolist() == [int(t) % 2 for t in texts]
+
+
 def test_quality_is_learned_and_holds_for_unseen_documents(spark, docs, empty):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
