@@ -16,6 +16,7 @@ from reliefspark import jobs
 from reliefspark.operators.filters import drop_work_types, live_snapshots
 from reliefspark.operators.fractional import case_amounts
 from reliefspark.operators.latest import latest_per_key
+from reliefspark.plans.captions import service_insights, state_insights
 from reliefspark.scope import EXCLUDED_WORK_TYPES, Scope
 from reliefspark.sources import Tables
 
@@ -141,3 +142,11 @@ def test_incident_partitioned_tables_are_pruned_at_the_scan(spark, data_root, tm
     assert_same_rows(partitioned.toPandas(), flat)
     plan = _plan(partitioned, capsys)
     assert re.search(r"PartitionFilters: \[[^\]]*incident_id[^\]]*IN \(21,22\)", plan)
+
+
+@pytest.mark.parametrize("unit, word", [("county", "its county;"), ("postal", "its ZIP code;")])
+def test_area_captions_name_the_unit_of_the_scope(spark, data_root, unit, word):
+    t, scope = Tables(spark, f"{data_root}/sf0.001"), Scope(area_unit=unit)
+    for sheet in (service_insights, state_insights):
+        texts = [r["insight"] for r in sheet(t, scope).where("asset_title = 'proportional_area_chart'").collect()]
+        assert texts and all(word in text for text in texts)
