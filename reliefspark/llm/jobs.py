@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyarrow import fs
 
 from reliefspark.llm.exact_dedup import exact_duplicates
+from reliefspark.llm.fill_in_middle import fill_in_middle, restored
 from reliefspark.llm.labelled import kept_back
 from reliefspark.llm.lm_score import corpus_scores
 from reliefspark.llm.ngram_join import similar_documents
 from reliefspark.llm.packing import packed_pieces
+from reliefspark.llm.passages import without_repeated_passages
 from reliefspark.llm.piece_dropout import piece_segmentations
 from reliefspark.llm.quality import quality_scores
+from reliefspark.llm.resampling import importance_resample
 from reliefspark.llm.sharding import balanced_shards
 from reliefspark.llm.token_files import read_token_files, write_token_files
 from reliefspark.llm.tokens import tokenizer_file
@@ -92,3 +95,23 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """All documents in SentencePiece segmentations with a tenth of the merges dropped."""
     return piece_segmentations(_documents(spark, root), tokenizer_file("piece_bpe_32k.model"), dropout=0.1)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without passages of 35 words that occur elsewhere: word counts, and a digest of what is left."""
+    return (without_repeated_passages(_documents(spark, root), length=35)
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def fill_in_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in fill-in-middle form, with digests of the output and of the text restored from it."""
+    rows = fill_in_middle(_documents(spark, root), seed=1, percent=90, suffix_first=20)
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn by how much their words are like those of `benchmark`."""
+    target = spark.read.parquet(f"{root}/benchmark.parquet").select("text")
+    return (importance_resample(_documents(spark, root), target, percent=10, longest=1)
+            .select("doc_id", "n_features", "weight", "score", "rank"))
