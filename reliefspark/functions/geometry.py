@@ -2,8 +2,8 @@
 
 Geometry arrives as WKB in either byte order, optionally as EWKB with an
 SRID. Decoding is the one step that runs as Python on the executors (an
-Arrow-batched pandas UDF); containment, areas and text output are plain
-Spark expressions over the decoded coordinate arrays.
+Arrow-batched pandas UDF). It also measures polygons and cuts them into grid cells.
+Containment and text output are plain Spark expressions over the decoded arrays.
 
 Decoded polygons are ``array<struct<part:int, ring:int, xs:array<double>,
 ys:array<double>>>``: one entry per ring, ring 0 of each part being its
@@ -130,12 +130,137 @@ def _polygons_batch(blobs: pd.Series) -> pd.Series:
     return pd.Series([parse_polygons(b) for b in blobs])
 
 
+#: Sides of the grid cells that polygons are cut into, each a whole multiple of the next.
+CELL_SIZES = (4.0, 1.0, 0.25)
+#: A polygon is first cut into the smallest cells of which its bounding box meets at most this many, or into the largest there are.
+FIRST_CELLS = 64
+_EDGE_TYPE = T.StructType([T.StructField(c, T.DoubleType()) for c in ("x1", "y1", "x2", "y2")])
+CELLS_TYPE = T.ArrayType(T.StructType([
+    T.StructField("level", T.IntegerType()), T.StructField("cx", T.LongType()), T.StructField("cy", T.LongType()),
+    T.StructField("rings", T.ArrayType(T.StructType([
+        T.StructField("part", T.IntegerType()), T.StructField("ring", T.IntegerType()),
+        T.StructField("edges", T.ArrayType(_EDGE_TYPE))])))]))
+SHAPE_TYPE = T.StructType([T.StructField("area", T.DoubleType()), T.StructField("cells", CELLS_TYPE)])
+
+
+class _Edges:
+    """The edges of a polygon's closed rings, ring by ring, as columns x1, y1, x2, y2, part and ring."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = table
+        self.x1, self.y1, self.x2, self.y2 = table[:4]
+        new = np.any(table[4:, 1:] != table[4:, :-1], axis=0)
+        self.starts = np.concatenate([[0], np.flatnonzero(new) + 1])  # of each ring
+        self.part, self.ring = table[4:, self.starts]
+
+    @classmethod
+    def of(cls, rings: list) -> _Edges | None:
+        own = []
+        for r in rings:
+            if len(r["xs"]) >= 4:
+                xs, ys = np.array(r["xs"]), np.array(r["ys"])
+                kind = np.full((2, len(xs) - 1), [[r["part"]], [r["ring"]]])
+                own.append(np.concatenate([[xs[:-1], ys[:-1], xs[1:], ys[1:]], kind]))
+        return cls(np.concatenate(own, axis=1)) if own else None
+
+    def classify(self, cx: np.ndarray, cy: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray]:
+        """(whether each cell lies wholly inside the polygon, which edges matter for the points of each cell
+        on the border). A ray from a point in the cell toward +x can cross no other edge of its parts."""
+        hair = size * 1e-6  # so that rounding can't drop an edge
+        x0, y0 = cx[:, None] * size - hair, cy[:, None] * size - hair
+        x1, y1 = (cx[:, None] + 1) * size + hair, (cy[:, None] + 1) * size + hair
+        in_rows = ((np.maximum(self.y1, self.y2) >= y0) & (np.minimum(self.y1, self.y2) <= y1)
+                   & (np.maximum(self.x1, self.x2) >= x0))
+        dx, dy = self.x2 - self.x1, self.y2 - self.y1
+        sides = np.stack([dx * (y - self.y1) - dy * (x - self.x1) for x in (x0, x1) for y in (y0, y1)])
+        meets = in_rows & (np.minimum(self.x1, self.x2) <= x1) & (sides.min(axis=0) <= 0) & (sides.max(axis=0) >= 0)
+
+        mx, my = (x0 + x1) / 2, (y0 + y1) / 2
+        with np.errstate(divide="ignore", invalid="ignore"):
+            crossed = ((self.y1 > my) != (self.y2 > my)) & (mx < dx * (my - self.y1) / dy + self.x1)
+        around = np.add.reduceat(crossed, self.starts, axis=1, dtype=np.int64) % 2 == 1  # per cell and ring
+        near = np.logical_or.reduceat(meets, self.starts, axis=1)
+        inside, matters = np.zeros(len(cx), dtype=bool), np.zeros_like(meets)
+        per_ring = np.diff(np.append(self.starts, len(self.x1)))
+        for part in np.unique(self.part):
+            own = self.part == part
+            border = near[:, own].any(axis=1)
+            inside |= ~border & around[:, own & (self.ring == 0)].any(axis=1) & ~around[:, own & (self.ring > 0)].any(axis=1)
+            matters |= border[:, None] & np.repeat(own, per_ring) & in_rows
+        return inside, matters
+
+
+def _ring_edges(table: np.ndarray) -> list:
+    """Edges as rows, grouped by part and ring."""
+    out: dict = {}
+    for x1, y1, x2, y2, part, ring in table.T.tolist():
+        out.setdefault((int(part), int(ring)), []).append({"x1": x1, "y1": y1, "x2": x2, "y2": y2})
+    return [{"part": p, "ring": r, "edges": edges} for (p, r), edges in out.items()]
+
+
+def cover(rings: list) -> list:
+    """Grid cells that together hold every point of a polygon, once each.
+
+    Cells wholly inside are as large as they can be and have no rings: all their points are
+    in the polygon. Cells on the border are of the smallest size and hold only the edges
+    that a test of their points needs.
+    """
+    edges = _Edges.of(rings)
+    if edges is None:
+        return []
+    low = np.minimum(edges.x1, edges.x2).min(), np.minimum(edges.y1, edges.y2).min()
+    high = np.maximum(edges.x1, edges.x2).max(), np.maximum(edges.y1, edges.y2).max()
+    for level in reversed(range(len(CELL_SIZES))):
+        first, last = (np.floor(np.array(p) / CELL_SIZES[level]).astype(np.int64) for p in (low, high))
+        if np.prod(last - first + 1) <= FIRST_CELLS:
+            break
+    cx, cy = (a.ravel() for a in np.meshgrid(np.arange(first[0], last[0] + 1), np.arange(first[1], last[1] + 1)))
+    out, todo = [], [(level, cx, cy, edges)]
+    while todo:
+        level, cx, cy, edges = todo.pop()
+        most = max(1, 2_000_000 // len(edges.x1))  # cells compared with all edges at once
+        if len(cx) > most:
+            todo.append((level, cx[most:], cy[most:], edges))
+            cx, cy = cx[:most], cy[:most]
+        inside, matters = edges.classify(cx, cy, CELL_SIZES[level])
+        for i in range(len(cx)):
+            cell = {"level": level, "cx": int(cx[i]), "cy": int(cy[i])}
+            if inside[i]:
+                out.append({**cell, "rings": None})
+            elif matters[i].any() and level + 1 == len(CELL_SIZES):
+                out.append({**cell, "rings": _ring_edges(edges.table[:, matters[i]])})
+            elif matters[i].any():
+                n = round(CELL_SIZES[level] / CELL_SIZES[level + 1])
+                inner = [a.ravel() for a in np.meshgrid(cx[i] * n + np.arange(n), cy[i] * n + np.arange(n))]
+                todo.append((level + 1, *inner, _Edges(edges.table[:, matters[i]])))
+    return out
+
+
+def planar_area(rings: list) -> float:
+    """Area of a polygon's outer rings less that of its holes (shoelace formula)."""
+    total = 0.0
+    for r in rings:
+        if len(r["xs"]) >= 4:
+            xs, ys = np.array(r["xs"]), np.array(r["ys"])
+            own = abs(float(np.sum(xs[:-1] * ys[1:] - xs[1:] * ys[:-1]))) / 2
+            total += own if r["ring"] == 0 else -own
+    return total
+
+
+def _shape_batch(blobs: pd.Series) -> pd.DataFrame:
+    """WKB polygon -> its area and the cells that cover it; both null if unreadable."""
+    rings = [parse_polygons(b) for b in blobs]
+    return pd.DataFrame({"area": [planar_area(r) if r else None for r in rings],
+                         "cells": [cover(r) if r else None for r in rings]})
+
+
 # The decoders are deterministic, but are declared nondeterministic so that
 # the optimizer keeps one evaluation per row where they are projected: a
 # filter on the decoded value would otherwise be pushed below the projection
 # with its own copy of the Python call, decoding every blob twice.
 decode_point = F.pandas_udf(_point_batch, POINT_TYPE).asNondeterministic()
 decode_polygons = F.pandas_udf(_polygons_batch, RINGS_TYPE).asNondeterministic()
+decode_shape = F.pandas_udf(_shape_batch, SHAPE_TYPE).asNondeterministic()
 
 
 def point(col: str | Column) -> Column:
@@ -144,84 +269,34 @@ def point(col: str | Column) -> Column:
     return decode_point(F.col(col) if isinstance(col, str) else col)
 
 
-def _edges(xs: Column):
-    """Edge indexes 0..n-2 of a closed ring (empty for degenerate rings)."""
-    return F.when(F.size(xs) >= 4, F.sequence(F.lit(0), F.size(xs) - 2)).otherwise(F.array().cast("array<int>"))
-
-
-def ring_contains(xs: Column, ys: Column, px: Column, py: Column, edges: Column | None = None) -> Column:
-    """Even-odd ray test: true when (px, py) is inside the closed ring.
-    ``edges`` may narrow the edges tested to those a ray from the point
-    toward +x can cross (see ``edges_near_cell``)."""
-    def step(acc, i):
-        x1, y1, x2, y2 = F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
-        straddles = (y1 > py) != (y2 > py)
-        crosses = F.when(straddles, px < (x2 - x1) * (py - y1) / (y2 - y1) + x1).otherwise(F.lit(False))
-        return acc + F.when(crosses, F.lit(1)).otherwise(F.lit(0))
-    return F.aggregate(_edges(xs) if edges is None else edges, F.lit(0), step) % 2 == 1
-
-
-def ring_touches(xs: Column, ys: Column, px: Column, py: Column, edges: Column | None = None) -> Column:
-    """True when (px, py) lies on an edge or vertex of the ring."""
-    def on_edge(i):
-        x1, y1, x2, y2 = F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
-        collinear = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0
-        return collinear & px.between(F.least(x1, x2), F.greatest(x1, x2)) & py.between(F.least(y1, y2), F.greatest(y1, y2))
-    return F.exists(_edges(xs) if edges is None else edges, on_edge)
-
-
-def edges_near_cell(xs: Column, ys: Column, x0: Column, y0: Column, y1: Column) -> Column:
-    """Indexes of the ring's edges that matter for points of the grid cell
-    with left side ``x0`` and rows ``y0``..``y1``: edges whose y-range meets
-    the cell's rows and that reach at least to ``x0``. A ray from a point in
-    the cell toward +x can cross no other edge, and a point in the cell lies
-    on no other edge, so ``ring_contains`` and ``ring_touches`` give the same
-    answers with this subset."""
-    def near(i):
-        x1, ya, x2, yb = F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
-        return (F.greatest(ya, yb) >= y0) & (F.least(ya, yb) <= y1) & (F.greatest(x1, x2) >= x0)
-    return F.filter(_edges(xs), near)
-
-
-def polygons_contain(rings: Column, px: Column, py: Column, narrowed: bool = False) -> Column:
-    """True when the point is strictly inside some part's outer ring and not
-    inside or on any of that part's holes. Boundary points are outside.
-    With ``narrowed``, each ring carries an ``edges`` field (from
-    ``edges_near_cell`` for the point's grid cell) and only those edges are
-    tested."""
-    def edges(r):
-        return r["edges"] if narrowed else None
+def _crossings_odd(edges: Column, px: Column, py: Column) -> Column:
+    """Even-odd test: whether a ray from (px, py) toward +x crosses an odd number of the edges."""
+    def crosses(e):
+        straddles = (e["y1"] > py) != (e["y2"] > py)
+        return F.when(straddles, px < (e["x2"] - e["x1"]) * (py - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]).otherwise(F.lit(False))
+    return F.size(F.filter(edges, crosses)) % 2 == 1
+
 
+def _on_an_edge(edges: Column, px: Column, py: Column) -> Column:
+    """Whether (px, py) lies on one of the edges, ends included."""
+    def on_edge(e):
+        collinear = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"]) == 0
+        return (collinear & px.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+                & py.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
+    return F.exists(edges, on_edge)
+
+
+def cell_contains(rings: Column, px: Column, py: Column) -> Column:
+    """Whether a point of a cell made by ``cover`` lies in the polygon: always if the cell has no rings,
+    else strictly inside some part's outer ring and neither inside nor on any of that part's
+    holes. Points on the boundary are outside."""
     def part_contains(p):
         outer = F.exists(rings, lambda r: (r["part"] == p) & (r["ring"] == 0)
-                         & ring_contains(r["xs"], r["ys"], px, py, edges(r)) & ~ring_touches(r["xs"], r["ys"], px, py, edges(r)))
+                         & _crossings_odd(r["edges"], px, py) & ~_on_an_edge(r["edges"], px, py))
         hole = F.exists(rings, lambda r: (r["part"] == p) & (r["ring"] > 0)
-                        & (ring_contains(r["xs"], r["ys"], px, py, edges(r)) | ring_touches(r["xs"], r["ys"], px, py, edges(r))))
+                        & (_crossings_odd(r["edges"], px, py) | _on_an_edge(r["edges"], px, py)))
         return outer & ~hole
-    return F.coalesce(F.exists(F.array_distinct(F.transform(rings, lambda r: r["part"])), part_contains), F.lit(False))
-
-
-
-def ring_area(xs: Column, ys: Column) -> Column:
-    """Unsigned planar area of a closed ring (shoelace formula)."""
-    s = F.aggregate(_edges(xs), F.lit(0.0),
-                    lambda acc, i: acc + F.get(xs, i) * F.get(ys, i + 1) - F.get(xs, i + 1) * F.get(ys, i))
-    return F.abs(s) / 2
-
-
-def polygons_area(rings: Column) -> Column:
-    """Area of decoded polygons: outer rings minus holes, summed over parts."""
-    return F.aggregate(rings, F.lit(0.0), lambda acc, r: acc + F.when(r["ring"] == 0, F.lit(1.0)).otherwise(
-        F.lit(-1.0)) * ring_area(r["xs"], r["ys"]))
-
-
-def outer_bounds(rings: Column) -> Column:
-    """struct(min_x, min_y, max_x, max_y) over the outer rings."""
-    outers = F.filter(rings, lambda r: r["ring"] == 0)
-    xs = F.flatten(F.transform(outers, lambda r: r["xs"]))
-    ys = F.flatten(F.transform(outers, lambda r: r["ys"]))
-    return F.struct(F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
-                    F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"))
+    return rings.isNull() | F.exists(F.array_distinct(F.transform(rings, lambda r: r["part"])), part_contains)
 
 
 def point_wkt(p: Column) -> Column:

@@ -12,6 +12,7 @@ from reliefspark.plans import (areas, captions, history, hotline, organizations,
                               stats, status, svi, waiting, worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
 from reliefspark.sources import Tables, report_io
+from reliefspark.sources.snapshot_store import SnapshotStore
 from reliefspark.streaming import refresh
 
 
@@ -321,20 +322,23 @@ def incident_report_run(spark: SparkSession, root: str, scope: Scope = DEFAULT_S
 
 
 def build_snapshots(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Rebuilt snapshot view of the scope's incidents, stamped with the
-    newest work-item change in the data."""
+    """Rebuild the snapshot view of the scope's incidents, stamped with the newest
+    work-item change in the data, store it by incident under the checkpoint folder and
+    return it as stored."""
     t = Tables(spark, root)
-    return snapshots.build_snapshots(t, scope, _latest_change(t, scope))
+    store = SnapshotStore(spark, report_io.scratch_path(spark, "snapshots"))
+    refresh.rebuild_snapshots(t, store, scope, _latest_change(t, scope))
+    return store.read()
 
 
 def refresh_snapshots(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Refresh the stored snapshot view for changes in the 12 hours before
-    the newest work-item change, written as a new version under the
-    checkpoint folder, and return that version."""
+    """Refresh the delivered snapshot view for changes in the 12 hours before
+    the newest work-item change and return the whole view. Only changed incidents are
+    written, to a store under the checkpoint folder."""
     t = Tables(spark, root)
-    as_of = _latest_change(t, scope)
-    path = refresh.refresh_snapshots(t, t.snapshots, scope, as_of, report_io.scratch_path(spark, "snapshots"))
-    return refresh.read_version(t, path)
+    store = SnapshotStore(spark, report_io.scratch_path(spark, "snapshots"), base=t.snapshots)
+    refresh.refresh_snapshots(t, store, scope, _latest_change(t, scope))
+    return store.read()
 
 
 def _latest_change(t: Tables, scope: Scope):

@@ -1,70 +1,32 @@
 """Spatial joins without a geometry engine: points against polygon layers.
 
-Polygons are decoded once and their bounding boxes are cut into grid cells;
-each point falls in exactly one cell, so the join is an equi-join on the
-cell key followed by a bounding-box filter and an exact even-odd test with
-on-edge rejection. The polygon side is a bounded lookup layer; adaptive
-execution broadcasts it when its measured size is small and otherwise
-shuffles both sides on the cell key (splitting hot cells).
+Each polygon is cut once into grid cells of several sizes: large ones inside it and small
+ones along its border, which hold only the edges near them. A point lies in one cell of each
+size, so the join is an equi-join on the cell. It needs no test for points in inner
+cells, and an exact even-odd test with on-edge rejection for those near a border. The
+polygon side is a bounded lookup layer; adaptive execution broadcasts it when its
+measured size is small and otherwise shuffles both sides on the cell key (splitting
+hot cells).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefspark.functions.geometry import (decode_polygons, edges_near_cell, outer_bounds, point, polygons_area,
-                                            polygons_contain)
-
-DEFAULT_CELL = 0.5
+from reliefspark.functions.geometry import CELL_SIZES, cell_contains, decode_shape, point
 
 
 def location_shapes(locations: DataFrame) -> DataFrame:
-    """One row per readable geometry column of each location:
-    (location_id, name, type_id, created_by, source, rings, bounds, area).
+    """One row per grid cell of each readable geometry column of each location:
+    (location_id, name, type_id, created_by, area, level, cx, cy, rings).
     ``area`` is the location's planar area from its first readable geometry
-    (poly, else geom), the same on both rows. Each blob is decoded once."""
+    (poly, else geom), the same on all rows. Each blob is decoded once."""
     decoded = locations.select(F.col("id").alias("location_id"), "name", "type_id", "created_by",
-                               decode_polygons(F.col("poly")).alias("poly_rings"),
-                               decode_polygons(F.col("geom")).alias("geom_rings"))
-    both = decoded.select(
-        "location_id", "name", "type_id", "created_by",
-        polygons_area(F.coalesce(F.col("poly_rings"), F.col("geom_rings"))).alias("area"),
-        F.explode(F.array(
-            F.struct(F.lit("poly").alias("source"), F.col("poly_rings").alias("rings")),
-            F.struct(F.lit("geom").alias("source"), F.col("geom_rings").alias("rings")),
-        )).alias("s"))
-    shapes = both.select("location_id", "name", "type_id", "created_by", "s.source", "s.rings", "area") \
-        .where(F.col("rings").isNotNull())
-    return shapes.withColumn("bounds", outer_bounds(F.col("rings"))).where(F.col("bounds.min_x").isNotNull())
-
-
-def location_areas(locations: DataFrame) -> DataFrame:
-    """Planar area of each location's first readable geometry (poly, else geom)."""
-    decoded = locations.select(F.col("id").alias("location_id"), "name",
-                               F.coalesce(decode_polygons(F.col("poly")), decode_polygons(F.col("geom"))).alias("rings"))
-    return decoded.where(F.col("rings").isNotNull()).select("location_id", "name", polygons_area(F.col("rings")).alias("area"))
-
-
-def _cell(v: Column, cell: float) -> Column:
-    return F.floor(v / F.lit(cell)).cast("long")
-
-
-def shape_cells(shapes: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """Shapes repeated once per grid cell their bounding box overlaps, each
-    ring narrowed to the edges that matter for points of that cell. The
-    narrowing runs once per polygon and cell on the polygon side, so each
-    point tests a fraction of a large polygon's edges."""
-    b = F.col("bounds")
-    cells = shapes.withColumn("cx", F.explode(F.sequence(_cell(b["min_x"], cell), _cell(b["max_x"], cell)))) \
-        .withColumn("cy", F.explode(F.sequence(_cell(b["min_y"], cell), _cell(b["max_y"], cell))))
-    # The cell's sides, widened by a hair so rounding cannot drop an edge.
-    margin = cell * 1e-6
-    x0 = F.col("cx") * F.lit(cell) - F.lit(margin)
-    y0 = F.col("cy") * F.lit(cell) - F.lit(margin)
-    y1 = (F.col("cy") + 1) * F.lit(cell) + F.lit(margin)
-    narrowed = F.transform(F.col("rings"), lambda r: r.withField("edges", edges_near_cell(r["xs"], r["ys"], x0, y0, y1)))
-    return cells.withColumn("rings", narrowed)
+                               decode_shape(F.col("poly")).alias("a"), decode_shape(F.col("geom")).alias("b"))
+    cells = F.concat(*[F.coalesce(F.col(f"{s}.cells"), F.array()) for s in "ab"])
+    return decoded.select("location_id", "name", "type_id", "created_by", F.coalesce("a.area", "b.area").alias("area"),
+                          F.inline(cells))
 
 
 def case_points(worksites: DataFrame) -> DataFrame:
@@ -73,24 +35,20 @@ def case_points(worksites: DataFrame) -> DataFrame:
     return p.where(F.col("p.x").isNotNull()).select("worksite_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
 
 
-def points_in_shapes(points: DataFrame, shapes: DataFrame, cell: float = DEFAULT_CELL,
-                     keys: tuple[str, ...] = ("worksite_id",)) -> DataFrame:
+def points_in_shapes(points: DataFrame, shapes: DataFrame, keys: tuple[str, ...] = ("worksite_id",)) -> DataFrame:
     """Distinct (point keys, location) pairs where the location's poly or geom
     contains the point. ``points`` has the key columns plus x and y."""
-    pts = points.withColumn("cx", _cell(F.col("x"), cell)).withColumn("cy", _cell(F.col("y"), cell))
-    cand = pts.join(shape_cells(shapes, cell), ["cx", "cy"])
-    b = F.col("bounds")
-    near = cand.where((F.col("x") > b["min_x"]) & (F.col("x") < b["max_x"])
-                      & (F.col("y") > b["min_y"]) & (F.col("y") < b["max_y"]))
-    inside = near.where(polygons_contain(F.col("rings"), F.col("x"), F.col("y"), narrowed=True))
+    cells = F.array(*[F.struct(F.lit(level).alias("level"), F.floor(F.col("x") / size).alias("cx"),
+                               F.floor(F.col("y") / size).alias("cy")) for level, size in enumerate(CELL_SIZES)])
+    placed = points.select(*keys, "x", "y", F.inline(cells))
+    inside = placed.join(shapes, ["level", "cx", "cy"]).where(cell_contains(F.col("rings"), F.col("x"), F.col("y")))
     return inside.select(*keys, "location_id", "name", "type_id", "created_by", "area") \
         .dropDuplicates([*keys, "location_id"])
 
 
-def smallest_containing(points: DataFrame, locations: DataFrame, cell: float = DEFAULT_CELL,
-                        keys: tuple[str, ...] = ("worksite_id",)) -> DataFrame:
+def smallest_containing(points: DataFrame, locations: DataFrame, keys: tuple[str, ...] = ("worksite_id",)) -> DataFrame:
     """Per point, the containing location with the least area (ties: lowest
     id); points inside none are dropped."""
-    hits = points_in_shapes(points, location_shapes(locations), cell, keys)
+    hits = points_in_shapes(points, location_shapes(locations), keys)
     best = hits.groupBy(*keys).agg(F.min(F.struct("area", "location_id", "name")).alias("b"))
     return best.select(*keys, F.col("b.location_id").alias("location_id"), F.col("b.name").alias("name"))

@@ -1,17 +1,18 @@
-"""Incremental refresh of the snapshot view.
-
-Cases with a work-item version created or invalidated (or the case itself
-created or withdrawn) in the trailing look-back before ``as_of`` are
-rebuilt; an incident whose reporting period moved is rebuilt whole; all
-other rows are carried over. Each refresh writes a new table version in its
-own folder and marks it complete, so a run stopped midway is simply run
-again: a finished version is reused, an unfinished one is never read.
+"""Incremental refresh of the stored snapshot view.
+
+A refresh looks for cases with a work-item version created or invalidated (or the case
+itself created or withdrawn) since the incident's rows were last built, and at
+least in the trailing look-back. Only incidents with such cases are written again:
+rows of changed cases are rebuilt, the others are carried over. An incident whose
+reporting period moved is rebuilt whole. A run stopped midway leaves the last published
+version valid and is simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,70 +20,79 @@ from pyspark.sql import functions as F
 from reliefspark.plans.period import report_period
 from reliefspark.plans.snapshots import build_snapshots
 from reliefspark.scope import Scope
-from reliefspark.sources import SCHEMAS, Tables
-
-
-def changed_cases(t: Tables, scope: Scope, as_of: dt.datetime, hours: float = 12) -> DataFrame:
-    """Cases of the scope touched in (as_of - hours, as_of]."""
-    lo = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp_ntz")
-    hi = F.lit(as_of).cast("timestamp_ntz")
-
-    def touched(c: str):
-        return (F.col(c) > lo) & (F.col(c) <= hi)
-
-    ids = list(scope.incident_ids)
-    by_items = t.work_items.where(F.col("incident_id").isin(ids) & (touched("created_at") | touched("invalidated_at"))) \
-        .select("worksite_id")
-    by_cases = t.worksites.where(F.col("incident_id").isin(ids) & (touched("created_at") | touched("invalidated_at"))) \
-        .select(F.col("id").alias("worksite_id"))
-    return by_items.unionByName(by_cases).distinct()
-
-
-def moved_incidents(t: Tables, existing: DataFrame, scope: Scope) -> DataFrame:
-    """Incidents whose stored analysis window no longer starts where their
-    reporting period starts."""
-    stored = existing.where(F.col("is_within_analysis")).groupBy("incident_id").agg(F.min("the_date").alias("stored"))
-    now = report_period(t, scope).where(F.col("incident_id").isNotNull()).select("incident_id", "period_start")
-    return now.join(stored, "incident_id", "left").where(
-        F.col("stored").isNull() | (F.col("stored") != F.col("period_start"))).select("incident_id")
-
-
-def refreshed_snapshots(t: Tables, existing: DataFrame, scope: Scope, as_of: dt.datetime, hours: float = 12) -> DataFrame:
-    """The refreshed view: rebuilt rows for changed cases and moved
-    incidents, carried-over rows for everything else."""
-    moved = moved_incidents(t, existing, scope)
-    moved_cases = t.worksites.join(moved, "incident_id", "left_semi").select(F.col("id").alias("worksite_id"))
-    redo = changed_cases(t, scope, as_of, hours).unionByName(moved_cases).distinct()
-    rebuilt = build_snapshots(t, scope, as_of, redo)
-    in_scope = existing.where(F.col("incident_id").isin(list(scope.incident_ids)))
-    kept = in_scope.join(redo, "worksite_id", "left_anti").join(moved, "incident_id", "left_anti")
-    others = existing.where(~F.col("incident_id").isin(list(scope.incident_ids)))
-    cols = [f.name for f in SCHEMAS["snapshots"].fields]
-    return kept.select(*cols).unionByName(others.select(*cols)).unionByName(rebuilt.select(*cols))
-
-
-def refresh_snapshots(t: Tables, existing: DataFrame, scope: Scope, as_of: dt.datetime, target_root: str,
-                      hours: float = 12) -> str:
-    """Write the refreshed view as a new version under ``target_root`` and
-    return its path. A completed version for the same ``as_of`` is reused;
-    an interrupted attempt is left unread and a new attempt is written."""
-    spark = t.spark
-    version = as_of.strftime("%Y%m%dT%H%M%S")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(f"{target_root.rstrip('/')}/version={version}")
-    fs = root.getFileSystem(conf)
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            attempt = status.getPath()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
-                return attempt.toString()
-    path = f"{target_root.rstrip('/')}/version={version}/attempt={uuid.uuid4().hex[:12]}"
-    refreshed_snapshots(t, existing, scope, as_of, hours).hint("rebalance", "incident_id") \
-        .write.mode("errorifexists").partitionBy("incident_id").parquet(path)
-    return path
-
-
-def read_version(t: Tables, path: str) -> DataFrame:
-    cols = [f.name for f in SCHEMAS["snapshots"].fields]
-    return t.spark.read.schema(SCHEMAS["snapshots"]).parquet(path).select(*cols)
+from reliefspark.session import checkpointed
+from reliefspark.sources import Tables
+from reliefspark.sources.snapshot_store import Part, SnapshotStore
+
+
+def changed_cases(t: Tables, since: dict[int, dt.datetime], as_of: dt.datetime) -> DataFrame:
+    """(incident_id, worksite_id) of cases touched after their incident's ``since``, up to ``as_of``."""
+    starts = F.broadcast(t.spark.createDataFrame(list(since.items()), "incident_id int, since timestamp_ntz"))
+    end = F.lit(as_of).cast("timestamp_ntz")
+
+    def touched(rows: DataFrame, case: str) -> DataFrame:
+        near = rows.where(F.col("incident_id").isin(list(since))).join(starts, "incident_id")
+        return near.where(((F.col("created_at") > F.col("since")) & (F.col("created_at") <= end))
+                          | ((F.col("invalidated_at") > F.col("since")) & (F.col("invalidated_at") <= end))) \
+            .select("incident_id", F.col(case).alias("worksite_id"))
+
+    return touched(t.work_items, "worksite_id").union(touched(t.worksites, "id")).distinct()
+
+
+def _period_starts(t: Tables, scope: Scope) -> dict[int, dt.date | None]:
+    rows = report_period(t, scope).where(F.col("incident_id").isNotNull()).collect()  # one per target
+    return {r["incident_id"]: r["period_start"] for r in rows}
+
+
+def _sound_in_base(t: Tables, store: SnapshotStore, scope: Scope, ids: Sequence[int]) -> set[int]:
+    """Incidents that the delivered view holds with an analysis flag that fits their reporting period."""
+    periods = F.broadcast(report_period(t, scope).where(F.col("incident_id").isNotNull()))
+    fits = F.col("is_within_analysis") == F.coalesce(
+        F.col("the_date").between(F.col("period_start"), F.col("period_end")), F.lit(False))
+    flags = store.base.where(F.col("incident_id").isin(list(ids))).join(periods, "incident_id") \
+        .groupBy("incident_id").agg(F.bool_and(fits).alias("sound"))
+    return {r["incident_id"] for r in flags.where("sound").collect()}
+
+
+def rebuild_snapshots(t: Tables, store: SnapshotStore, scope: Scope, as_of: dt.datetime) -> None:
+    """Build the scope's incidents anew and store them. The files of all other incidents stay as they are."""
+    starts = _period_starts(t, scope)
+    store.replace(build_snapshots(t, scope, as_of), [Part(i, None, starts.get(i), as_of) for i in scope.incident_ids])
+
+
+def refresh_snapshots(t: Tables, store: SnapshotStore, scope: Scope, as_of: dt.datetime, hours: float = 12) -> list[int]:
+    """Bring the scope's incidents up to ``as_of`` and return those whose files were written.
+
+    Incidents already refreshed for ``as_of`` or later are left alone. Changes of
+    lookups and polygons aren't looked for; rebuild the incidents after them."""
+    known = store.parts()
+    ids = [i for i in dict.fromkeys(scope.incident_ids) if i not in known or known[i].as_of < as_of]
+    if not ids:
+        return []
+    scope = replace(scope, incident_ids=tuple(ids))
+    starts = _period_starts(t, scope)
+    sound = {i for i in ids if i in known and known[i].period_start == starts.get(i)}
+    fresh = [i for i in ids if i not in known]
+    if fresh:
+        sound |= _sound_in_base(t, store, scope, fresh)
+    earliest = as_of - dt.timedelta(hours=hours)
+    changed = checkpointed(changed_cases(
+        t, {i: min(earliest, known[i].as_of) if i in known else earliest for i in ids}, as_of))
+    touched = {r[0] for r in changed.select("incident_id").distinct().collect()} & sound
+    whole = [i for i in ids if i not in sound]
+
+    rows = None
+    if whole:
+        rows = build_snapshots(t, replace(scope, incident_ids=tuple(whole)), as_of)
+    if touched:
+        cases = changed.select("worksite_id")
+        built = build_snapshots(t, replace(scope, incident_ids=tuple(sorted(touched))), as_of, cases)
+        carried = store.read(sorted(touched)).join(cases, "worksite_id", "left_anti")
+        built = built.unionByName(carried)
+        rows = built if rows is None else rows.unionByName(built)
+    written = sorted({*whole, *touched})
+    # An unchanged incident of the delivered view has no part of its own yet and needs none.
+    noted = [Part(i, None, starts.get(i), as_of) for i in written]
+    noted += [replace(known[i], as_of=as_of) for i in ids if i in known and i not in written]
+    store.replace(rows, noted)
+    return written

@@ -3,6 +3,7 @@ shapes and against a brute-force scan of every case and county."""
 
 import math
 import os
+import random
 import struct
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reliefspark.functions.geometry import parse_point, parse_polygons
+from reliefspark.functions.geometry import CELL_SIZES, cover, parse_point, parse_polygons
 from reliefspark.plans import spatial
 from reliefspark.scope import Scope
 from reliefspark.sources import SCHEMAS, Tables
@@ -183,3 +184,31 @@ def test_grid_join_matches_brute_force_on_random_concave_polygons(spark, data):
     expected = {(i, loc_id) for i, (x, y) in enumerate(points) for loc_id, _, _, _, blob, _ in polygons
                 if _contains(parse_polygons(blob), x, y)}
     assert got == expected
+
+
+def test_a_large_outline_is_cut_into_large_inner_and_small_border_cells():
+    n = 20_000
+    ring = [(15 + (9 + math.sin(37 * a)) * math.cos(a), -3 + (9 + math.sin(37 * a)) * math.sin(a))
+            for a in (2 * math.pi * k / n for k in range(n))]
+    rings = parse_polygons(wkb_polygon([ring + ring[:1], square(14, -4, 16, -2)]))
+    cells = {(c["level"], c["cx"], c["cy"]): c["rings"] for c in cover(rings)}
+    assert {level for level, *_ in cells} == {0, 1, 2} and all(own is None or level == 2 for (level, *_), own in cells.items())
+    # The outline isn't copied to its cells: together they hold each edge a few times.
+    assert sum(len(r["edges"]) for own in cells.values() for r in own or ()) < 12 * n
+
+    rnd = random.Random(4)
+    points = [(rnd.uniform(3, 27), rnd.uniform(-15, 9)) for _ in range(300)] + [(14.0, -3.0), (15.0, -3.0), (13.9, -3.0)]
+    for x, y in points:
+        own = [cells[k] for k in ((lv, math.floor(x / s), math.floor(y / s)) for lv, s in enumerate(CELL_SIZES)) if k in cells]
+        assert len(own) <= 1
+        found = bool(own) and (own[0] is None or _in_edges(own[0], x, y))
+        assert found == _contains(rings, x, y), (x, y)
+
+
+def _in_edges(own, x, y):
+    def ring(r):
+        odd = sum((e["y1"] > y) != (e["y2"] > y) and x < (e["x2"] - e["x1"]) * (y - e["y1"]) / (e["y2"] - e["y1"]) + e["x1"]
+                  for e in r["edges"]) % 2
+        return odd, any(_on_ring((e["x1"], e["x2"]), (e["y1"], e["y2"]), x, y) for e in r["edges"])
+    outer = any(odd and not on for r in own if r["ring"] == 0 for odd, on in [ring(r)])
+    return outer and not any(odd or on for r in own if r["ring"] > 0 for odd, on in [ring(r)])

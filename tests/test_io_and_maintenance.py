@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from reliefspark import jobs
 from reliefspark.plans import period, snapshots, spatial
 from reliefspark.scope import Scope
-from reliefspark.sources import Tables, report_io
+from reliefspark.sources import SCHEMAS, Tables, report_io
+from reliefspark.sources.snapshot_store import Part, SnapshotStore
 from reliefspark.streaming import refresh
 
 from conftest import duck_over
@@ -175,43 +176,79 @@ def _tables_as_of(t: Tables, instant: dt.datetime) -> Tables:
     return t.with_table("work_items", as_of(t.work_items)).with_table("worksites", as_of(t.worksites))
 
 
-def test_refresh_equals_rebuild_when_changes_are_in_the_look_back(spark, data_root, tmp_path):
+def _files(folder) -> set[str]:
+    return {str(p.relative_to(folder)) for p in (folder / "rows").rglob("*.parquet")}
+
+
+@pytest.mark.parametrize("delivered", [True, False])
+def test_refresh_equals_rebuild(spark, data_root, tmp_path, delivered):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     scope = Scope()
     as_of = jobs._latest_change(t, scope)
     earlier = as_of - dt.timedelta(days=30)
-    stale_view = snapshots.build_snapshots(_tables_as_of(t, earlier), scope, earlier)
-    stale_path = str(tmp_path / "stale")
-    stale_view.write.parquet(stale_path)
-    existing = refresh.read_version(t, stale_path)
-
-    path = refresh.refresh_snapshots(t, existing, scope, as_of, str(tmp_path / "versions"), hours=24 * 30)
-    refreshed = refresh.read_version(t, path).drop("updated_at")
+    then = _tables_as_of(t, earlier)
+    if delivered:  # a view from elsewhere, with all changes in the look-back
+        snapshots.build_snapshots(then, scope, earlier).write.parquet(str(tmp_path / "old"))
+        store = SnapshotStore(spark, str(tmp_path / "store"), spark.read.parquet(str(tmp_path / "old")))
+        hours = 24 * 30
+    else:  # the store knows since when it must look
+        store, hours = SnapshotStore(spark, str(tmp_path / "store")), 12
+        refresh.rebuild_snapshots(then, store, scope, earlier)
+    old = store.read()
+    before = old.count()
+    assert refresh.refresh_snapshots(t, store, scope, as_of, hours)
     rebuilt = snapshots.build_snapshots(t, scope, as_of).drop("updated_at")
-    assert rebuilt.count() > stale_view.count()
-    assert _same_multiset(refreshed, rebuilt)
+    assert rebuilt.count() > before == old.count()  # a reader of the old version isn't disturbed
+    assert _same_multiset(store.read().drop("updated_at"), rebuilt)
 
 
-def test_refresh_reuses_a_finished_version_and_skips_an_unfinished_one(spark, data_root, tmp_path):
+def test_refresh_writes_changed_incidents_only(spark, data_root, tmp_path):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
-    scope = Scope()
-    as_of = jobs._latest_change(t, scope)
-    root = tmp_path / "versions"
-    unfinished = root / f"version={as_of.strftime('%Y%m%dT%H%M%S')}" / "attempt=stopped"
-    unfinished.mkdir(parents=True)
-    (unfinished / "part-00000.parquet").write_bytes(b"not parquet")
-
-    first = refresh.refresh_snapshots(t, t.snapshots, scope, as_of, str(root))
-    assert "attempt=stopped" not in first
-    again = refresh.refresh_snapshots(t, t.snapshots, scope, as_of, str(root))
-    assert _plain(again) == _plain(first)
-    view = refresh.read_version(t, first)
-    others = ~F.col("incident_id").isin(21, 22)
-    assert _same_multiset(view.where(others), t.snapshots.where(others))
-
-
-def _plain(path: str) -> str:
-    return path.removeprefix("file:").rstrip("/")
+    scope, as_of = Scope(), jobs._latest_change(t, Scope())
+    store = SnapshotStore(spark, str(tmp_path), t.snapshots)
+    refresh.rebuild_snapshots(t, store, scope, as_of)
+    first, view = _files(tmp_path), store.read()
+    assert refresh.refresh_snapshots(t, store, scope, as_of) == [] and store.version() == 1
+    assert _same_multiset(view.where("incident_id not in (21, 22)"), t.snapshots.where("incident_id not in (21, 22)"))
+
+    # Made up for the test: one case of incident 22 gets a new claimed item.
+    case = t.worksites.where("incident_id = 22 and invalidated_at is null").orderBy("id").first()["id"]
+    later = as_of + dt.timedelta(hours=20)
+    item = spark.createDataFrame([(-1, case, 22, "trees", "open_assigned", 5, 6, later, None)], SCHEMAS["work_items"])
+    changed = t.with_table("work_items", t.work_items.unionByName(item))
+    assert refresh.refresh_snapshots(changed, store, scope, later) == [22]
+    new = _files(tmp_path) - first
+    assert first < _files(tmp_path) and new and all("incident_id=22" in f for f in new)
+    assert _same_multiset(store.read([21, 22]).drop("updated_at"),
+                          snapshots.build_snapshots(changed, scope, later).drop("updated_at"))
+    assert refresh.refresh_snapshots(changed, store, scope, later + dt.timedelta(days=1)) == []
+
+
+def test_a_rebuild_leaves_other_incidents_alone_also_after_a_stop(spark, data_root, tmp_path):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    as_of = jobs._latest_change(t, Scope())
+    store = SnapshotStore(spark, str(tmp_path))
+    refresh.rebuild_snapshots(t, store, Scope(), as_of)
+    parts, first = store.parts(), _files(tmp_path)
+    view = store.read()
+    # A stopped run leaves rows without a version, and perhaps a version that was never published.
+    (tmp_path / "rows" / "write=stopped" / "incident_id=21").mkdir(parents=True)
+    (tmp_path / "rows" / "write=stopped" / "incident_id=21" / "part-0.parquet").write_bytes(b"not parquet")
+    (tmp_path / "versions" / "000000002.staged-stopped").mkdir()
+    for _ in range(2):
+        refresh.rebuild_snapshots(t, store, Scope(incident_ids=(21,)), as_of)
+        assert store.parts()[22] == parts[22] and store.parts()[21] != parts[21]
+        assert _same_multiset(store.read(), view)
+    assert all("incident_id=21" in f for f in _files(tmp_path) - first)
+
+
+def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    part = Part(1, None, None, dt.datetime(2024, 1, 1))
+    store._publish(1, [part])
+    with pytest.raises(Exception, match="AlreadyExists"):
+        store._publish(1, [])
+    assert store.parts() == {1: part} and store.read().count() == 0
 
 
 def test_ingest_after_a_stopped_attempt_publishes_only_finished_output(spark, data_root, tmp_path):
