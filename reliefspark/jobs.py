@@ -8,10 +8,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, run, snapshots, spatial,
-                              stats, status, svi, waiting, worktypes)
+from reliefspark.plans import (areas, audit, captions, chart_tables, claims, history, hotline, hotline_service, organizations,
+                              pace, period, retention, run, shaping, snapshots, spatial, stats, status, svi, waiting,
+                              worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
-from reliefspark.sources import Tables, report_io
+from reliefspark.sources import Tables, report_io, sheet_files
 from reliefspark.sources.snapshot_store import SnapshotStore
 from reliefspark.streaming import refresh
 
@@ -374,3 +375,43 @@ def volunteer_locations(spark: SparkSession, root: str, scope: Scope = DEFAULT_S
 
 def volunteer_layer(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return shaping.volunteer_layer(hotline.volunteer_locations(Tables(spark, root), scope))
+
+
+def response_curves(spark: SparkSession, root: str) -> DataFrame:
+    return pace.response_curves(Tables(spark, root))
+
+
+def volunteer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return retention.volunteer_retention(Tables(spark, root))
+
+
+def claim_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return claims.claim_outcomes(Tables(spark, root))
+
+
+def callback_list(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    return hotline_service.callback_list(Tables(spark, root), scope)
+
+
+def hotline_staffing(spark: SparkSession, root: str) -> DataFrame:
+    return hotline_service.hotline_staffing(Tables(spark, root))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Check the delivered tables; failing rows go to a quarantine under the checkpoint folder."""
+    return audit.source_audit(Tables(spark, root), report_io.scratch_path(spark, "quarantine"))
+
+
+def state_chart_tables(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Write the chart tables of the state reports per state and chart under the
+    checkpoint folder and return them as stored, without the day labels."""
+    charts = chart_tables.state_chart_tables(Tables(spark, root), scope)
+    folder = report_io.scratch_path(spark, "charts")
+    report_io.write_charts(chart_tables.labelled_days(charts), folder)
+    return report_io.read_charts(spark, folder).select(*charts.columns)
+
+
+def publish_county_sheets(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Write a sheet per county or city under the checkpoint folder and list what was written."""
+    sheets = shaping.county_sheets(areas.county_value(Tables(spark, root), scope))
+    return sheet_files.publish_sheets(sheets, report_io.scratch_path(spark, "sheets"))

@@ -11,11 +11,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
-from reliefspark.plans import (areas, captions, history, hotline, organizations, period, shaping, stats,
+from reliefspark.plans import (areas, captions, chart_tables, history, hotline, organizations, period, shaping, stats,
                                status, svi, waiting, worktypes)
 from reliefspark.scope import Scope
 from reliefspark.sources import Tables
-from reliefspark.sources.report_io import WriteResult, manifest_frame, write_by_state, write_report_csv
+from reliefspark.sources.report_io import (WriteResult, manifest_frame, read_charts, write_by_state, write_charts,
+                                           write_report_csv)
+from reliefspark.sources.sheet_files import HEADER, publish_sheets
 
 log = logging.getLogger(__name__)
 
@@ -130,6 +132,31 @@ def _write_one(t: Tables, scope: Scope, root: str, category: str, name: str, rep
         return WriteResult(name, None, 0, 0, repr(exc))
 
 
+def _recorded(name: str, path: str, write: Callable[[], tuple[int, int]]) -> WriteResult:
+    """The result of a write that returns its rows and columns; a failure is recorded, not raised."""
+    try:
+        return WriteResult(name, path, *write())
+    except Exception as exc:
+        log.exception("report %s failed", name)
+        return WriteResult(name, None, 0, 0, repr(exc))
+
+
+def _write_state_charts(t: Tables, scope: Scope, path: str) -> WriteResult:
+    """The state reports as chart tables, one per state and chart."""
+    def write() -> tuple[int, int]:
+        charts = chart_tables.labelled_days(chart_tables.state_chart_tables(t, scope))
+        write_charts(charts, path)
+        return read_charts(t.spark, path).count(), len(charts.columns)
+    return _recorded("state_charts", path, write)
+
+
+def _write_county_sheets(t: Tables, scope: Scope, path: str) -> WriteResult:
+    """One publishing sheet per county or city; rows are the sheets written."""
+    def write() -> tuple[int, int]:
+        return publish_sheets(shaping.county_sheets(areas.county_value(t, scope)), path).count(), len(HEADER)
+    return _recorded("county_sheet_files", path, write)
+
+
 def run_reports(t: Tables, scope: Scope, root: str, as_of: dt.datetime | None = None, on_stale: str = "stop",
                 categories: list[str] | None = None, with_states: bool = True, parallelism: int = 4) -> DataFrame:
     """Run the report set for ``scope`` into ``root`` and return the manifest
@@ -162,6 +189,8 @@ def _run(t: Tables, scope: Scope, root: str, started: dt.datetime, as_of: dt.dat
         results: list[WriteResult] = list(pool.map(lambda c: _write_one(t, scope, root, *c), chosen))
     if with_states:
         results += write_state_reports(t, scope, root, parallelism)
+        results.append(_write_state_charts(t, scope, f"{root}/state_charts"))
+        results.append(_write_county_sheets(t, scope, f"{root}/county_sheets"))
     manifest = manifest_frame(t.spark, results)
     window = [r.asDict() for r in period.analysis_window(t, scope).collect()]
     audit = {

@@ -18,7 +18,7 @@ WITH live AS (
     GROUP BY 1, 2, 3
 ), agg AS (
     SELECT state, b, COUNT(*) AS n, COUNT(*) FILTER (WHERE claimed) AS c,
-        SUM(CAST(closed AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0)) AS f,
+        COALESCE(SUM(CAST(closed AS DOUBLE) / NULLIF(CAST(total AS DOUBLE), 0)), 0) AS f,
         SUM(total) AS v, SUM(closed) AS cv
     FROM per_case GROUP BY state, b
 )
