@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefspark.llm.components import connected_components, spanning_links
+from reliefspark.llm.tokens import release_memory
 from reliefspark.llm.words import mix, small_batches, word_hashes
 from reliefspark.session import checkpointed
 
@@ -61,6 +62,7 @@ def _frequent_tokens(docs: DataFrame, words: int, size: int) -> tuple[np.ndarray
     """The most frequent shingles of all documents, ascending, and how frequent each is, by rank."""
 
     def summarise(batches):
+        release_memory()
         tokens, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         for batch in small_batches(batches, 0, 4_000_000):
             new = np.concatenate([tokens[:0], *shingle_sets(batch.column(0).to_pylist(), words)])
@@ -108,6 +110,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent_size: int) ->
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_tokens(docs, words, frequent_size))
 
     def prefixes(batches):
+        release_memory()
         for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column(1).to_pylist(), words))
             rare = [np.unique(_short(_rare_first(s, percent, frequent.value))) for s in sets]

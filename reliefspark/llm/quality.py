@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reliefspark.llm.labelled import labelled_texts
+from reliefspark.llm.tokens import release_memory
 from reliefspark.llm.words import mix, prefix_hashes, small_batches, word_hashes
 
 #: Lengths in bytes of the character n-grams.
@@ -25,7 +26,9 @@ def _buckets(texts: Iterable[str | None]) -> list[tuple[np.ndarray, np.ndarray]]
     shift = np.uint64(64 - BITS)
     words, counts = word_hashes(texts, lower=False)
     features = (words >> shift).astype(np.int32)
-    features[1:][words[1:] == words[:-1]] = len(GRAMS) + 1 << BITS  # any word that repeats the one before
+    again = np.append(False, words[1:] == words[:-1])[: len(words)]
+    again[(np.cumsum(counts) - counts)[counts > 0]] = False  # a text's first word follows none
+    features[again] = len(GRAMS) + 1 << BITS  # any word that repeats the one before
     out = [(features, counts)]
     sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
     prefix, down = prefix_hashes(np.frombuffer(b"".join(parts), dtype=np.uint8))
@@ -114,6 +117,7 @@ def scored(docs: DataFrame, model, threshold: float) -> DataFrame:
     place = docs.columns.index("text")
 
     def add_scores(batches):
+        release_memory()
         for batch in small_batches(batches, place):
             scores = model.value.score(batch.column(place).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import ctypes
+import gc
 import os
 import re
 from functools import lru_cache
@@ -116,3 +118,16 @@ def _last(pieces: dict, n: int) -> list[str]:
 def encoder(path: str) -> Encoder:
     """The encoder of a file, which one worker process keeps from task to task."""
     return Encoder(path)
+
+
+def release_memory() -> None:
+    """Forget the encoder and give free memory back to the system.
+
+    Worker processes go on from one operator to the next. Those that don't encode call this
+    first, so that an executor doesn't hold the words of an earlier one beside their own data."""
+    if encoder.cache_info().currsize:
+        encoder.cache_clear()
+        gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries than glibc do without
+    if trim:
+        trim(0)
