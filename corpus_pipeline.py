@@ -26,21 +26,30 @@ def _labels(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, list]:
+    """The documents with all columns but doc_id and text under names that no stage uses, and the
+    columns that give them back as they were."""
+    names = {c: c if c in ("doc_id", "text") else f"column {i}" for i, c in enumerate(docs.columns)}
+    return (docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]),
+            [F.col(f"`{n}`").alias(c) for c, n in names.items()])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scored = quality_scores(docs, _labels(spark, sf_dir, "quality"), ~kept_back(2, 4))
-    return scored.where("predicted = 1").select(*docs.columns)
+    """Documents that the quality classifier accepts. Null texts count as empty and empty ones are scored by
+    the share of good labels; an empty table stays one."""
+    rows, columns = set_aside(docs)
+    return quality_scores(rows, _labels(spark, sf_dir, "quality"), ~kept_back(2, 4)).where("predicted = 1").select(*columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't found toxic."""
-    scored = toxicity_scores(docs, _labels(spark, sf_dir, "toxic"), ~kept_back(2, 4))
-    return scored.where("predicted = 0").select(*docs.columns)
+    """Documents that aren't found toxic. Nulls, empty texts and empty tables are treated as for quality."""
+    rows, columns = set_aside(docs)
+    return toxicity_scores(rows, _labels(spark, sf_dir, "toxic"), ~kept_back(2, 4)).where("predicted = 0").select(*columns)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
     """A table read from Parquet with `row`: a number of each row's own, the same in every scan."""
-    docs = docs.select(*docs.columns, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    docs = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     files = sorted(r["file"] for r in docs.select("file").distinct().collect())
     numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "file string, number long")
     return (docs.join(F.broadcast(numbers), "file").withColumn("row", F.shiftleft("number", 36) + F.col("place"))
@@ -48,21 +57,24 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, also where ids are missing or repeated."""
-    rows = numbered(docs)
+    """One document of each text, also where ids are missing or repeated. All null and empty texts are equal."""
+    rows, columns = set_aside(docs)
+    rows = numbered(rows)
     key = F.struct(F.col("doc_id").isNull().alias("gap"), "doc_id", "row")  # of equal texts, the smallest doc_id stays
     kept = exact_duplicates(rows.select(key.alias("doc_id"), "text")).where("kept").select("doc_id.row")
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "row", "left_semi").select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id, or any if none has one."""
-    rows = numbered(docs)
+    """One document of each group of near duplicates: the one with the smallest doc_id, or any if none has one.
+    Texts without words are near to no other and stay."""
+    rows, columns = set_aside(docs)
+    rows = numbered(rows)
     groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "text"), words=5, percent=80)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("gap"), "doc_id", "row"))
     kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
             .groupBy("component_id").agg(first.alias("first")).select("first.row"))
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "row", "left_semi").select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
