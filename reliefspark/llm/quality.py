@@ -112,6 +112,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = No
 
 def scored(docs: DataFrame, model, threshold: float) -> DataFrame:
     """`docs` with `score` by the model and `predicted`, 1 from the threshold on."""
+    release_memory()  # of the training texts, on the driver
     model = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("score", "predicted")
     place = docs.columns.index("text")
