@@ -12,6 +12,7 @@ from reliefspark.operators.joins import call_incident_pairs, during_open_hours
 from reliefspark.operators.filters import (calls_for_incidents, in_states, incident_group, live_snapshots,
                                            local_date, target_group)
 from reliefspark.operators.spine import fill_spine, literal_column
+from reliefspark.plans.common import all_target_handlings
 from reliefspark.scope import EXCLUDED_ORGANIZATION_ID, Scope
 from reliefspark.sources import Tables
 
@@ -103,14 +104,12 @@ def orgs_by_year(t: Tables, scope: Scope) -> DataFrame:
 
 def participating_users(t: Tables, scope: Scope) -> DataFrame:
     """Volunteers who wrote work items of the targets (invalidated versions
-    included) or made their outbound calls, who belong to an organisation and
+    included) or handled their inbound or outbound calls, who belong to an organisation and
     are not deleted, with the organisation's name; by last then first name."""
-    ids = list(scope.incident_ids)
-    authors = t.work_items.where(F.col("incident_id").isin(ids)).select(F.col("work_type_created_by").alias("id"))
-    callers = calls_for_incidents(t.calls_out, ids).select(F.col("created_by").alias("id"))
-    participants = authors.unionByName(callers)
+    authors = t.work_items.where(F.col("incident_id").isin(list(scope.incident_ids))).select(F.col("work_type_created_by").alias("id"))
+    handlers = all_target_handlings(t, scope).select(F.col("created_by").alias("id"))
     users = t.users.where(F.col("organization_id").isNotNull() & (F.col("is_deleted") == F.lit(False)))
-    chosen = users.join(participants, "id", "left_semi")
+    chosen = users.join(authors.unionByName(handlers), "id", "left_semi")
     orgs = t.organizations.select(F.col("id").alias("organization_id"), "name")
     return chosen.join(orgs, "organization_id", "left").select(
         "id", "first_name", "last_name", "email", "organization_id", "name") \
