@@ -8,8 +8,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import (areas, audit, captions, chart_tables, claims, history, hotline, hotline_service, organizations,
-                              pace, period, retention, run, shaping, snapshots, spatial, stats, status, svi, waiting,
+from reliefspark.plans import (areas, audit, captions, chart_tables, claims, forecast, history, hotline, hotline_service,
+                              organizations, pace, period, retention, run, shaping, snapshots, spatial, stats, status, svi, waiting,
                               worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
 from reliefspark.sources import Tables, report_io, sheet_files
@@ -415,3 +415,11 @@ def publish_county_sheets(spark: SparkSession, root: str, scope: Scope = DEFAULT
     """Write a sheet per county or city under the checkpoint folder and list what was written."""
     sheets = shaping.county_sheets(areas.county_value(Tables(spark, root), scope))
     return sheet_files.publish_sheets(sheets, report_io.scratch_path(spark, "sheets"))
+
+
+def county_layer_report(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    return areas.county_layer_report(Tables(spark, root), scope)
+
+
+def case_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.case_forecast(Tables(spark, root))

@@ -152,3 +152,18 @@ def state_cases_by_area(t: Tables, scope: Scope) -> DataFrame:
     out = top_with_other(areas, unit, by=["listed"])
     return out.select(F.col("listed").alias("state"), "area_name", "total_cases", "percentage_closed", "_tail") \
         .orderBy("state", "_tail", F.col("total_cases").desc(), "area_name").drop("_tail")
+
+
+def county_layer_report(t: Tables, scope: Scope) -> DataFrame:
+    """Per official county polygon with cases of the period: its cases, the closed value of their items of all
+    work types, and the households with any completed work. A case in several polygons counts in each."""
+    from reliefspark.operators.spatial import case_points, location_shapes, points_in_shapes
+    from reliefspark.plans.common import each_item_once, period_cases, period_items
+    from reliefspark.plans.spatial import official_counties
+    counties = official_counties(t).where(~F.col("name").contains("Time Zone"))
+    hits = points_in_shapes(case_points(period_cases(t, scope)), location_shapes(counties))
+    done = each_item_once(period_items(t, scope)).groupBy("worksite_id").agg(
+        F.sum(F.col("value") * F.col("completion")).alias("closed"), F.bool_or(F.col("completion") > 0).alias("helped"))
+    return hits.join(done, "worksite_id", "left").groupBy("location_id", "name").agg(
+        F.count("*").alias("cases"), F.coalesce(F.sum("closed"), F.lit(0)).cast("double").alias("closed_value"),
+        F.count_if("helped").alias("households_helped")).orderBy("location_id")

@@ -124,6 +124,8 @@ def test_lists(t):
 
 
 def test_map_layers_and_bubbles(spark, t):
+    assert [tuple(r) for r in areas.county_layer_report(t, SCOPE).collect()] == [
+        (1, "Ash County, MO", 2, 600.0, 2), (2, "Birch County, KY", 1, 5050.0, 1)]
     [volunteer] = shaping.volunteer_layer(hotline.volunteer_locations(t, SCOPE)).collect()
     assert (volunteer["user_id"], volunteer["point"], volunteer["call_count"]) == (4, "POINT (3.0 1.0)", 2)
     bubbles = shaping.bubble_labels(history.incident_bubbles(t, SCOPE)).collect()
