@@ -17,8 +17,8 @@ import pyarrow as pa
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space other than blank and line break, and the mark at which texts are cut.
 _OTHER_GAP = re.compile("[\0\t\r\v\f\x1c-\x1f\x85\xa0  -     　]")
-#: Words that a process remembers before it starts anew: about 150 MB.
-REMEMBERED = 700_000
+#: Words that a process remembers before it starts anew: about 250 MB.
+REMEMBERED = 1_200_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -26,6 +26,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Pieces that are encoded as one text.
+JOINED = 50
+
+
 class _Numbers(dict):
     """Gives each new key the next number."""
 
@@ -43,6 +47,8 @@ class Encoder:
     text are ordinary text.
     """
 
+    joined = None
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         if path.endswith(".tiktoken"):
@@ -59,9 +65,32 @@ class Encoder:
             own = Tokenizer.from_file(path)
             own.encode_special_tokens = True
             self._encode = lambda texts: [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)]
+            self._join(path)
             self.size, self.token_text = own.get_vocab_size(), lambda i: own.decode([i])
         self._forget()
 
+    def _join(self, path: str) -> None:
+        """Find a special token that can stand between pieces, so that many are encoded as one text."""
+        from tokenizers import Tokenizer
+
+        marked = Tokenizer.from_file(path)
+        special = marked.get_added_tokens_decoder()
+        plain = [i for i, t in special.items() if t.special and not (t.lstrip or t.rstrip or t.single_word)]
+        if plain:
+            self.joined = marked, special[plain[-1]].content, plain[-1], np.array(list(special), dtype=np.uint32)
+
+    def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in order, and how many each has."""
+        if self.joined:
+            marked, mark, mark_id, special = self.joined
+            texts = [mark.join(pieces[i: i + JOINED]) + mark for i in range(0, len(pieces), JOINED)]
+            ids = np.fromiter(chain.from_iterable(e.ids for e in marked.encode_batch_fast(texts, add_special_tokens=False)), np.uint32)
+            between = ids == mark_id
+            if np.isin(ids, special).sum() == len(pieces) == between.sum():  # else a piece holds such a token's own text
+                return ids[~between], np.diff(np.flatnonzero(between), prepend=-1) - 1
+        found = self._encode(pieces)
+        return (np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
+
     def _forget(self) -> None:
         self.known = _Numbers()
         self.ids = np.zeros(1 << 20, dtype=np.uint32)
@@ -69,11 +98,11 @@ class Encoder:
 
     def _learn(self, first: int) -> None:
         """Encode the pieces numbered from `first` on."""
-        found = self._encode(_last(self.known, len(self.known) - first))
-        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+        ids, sizes = self._ids(_last(self.known, len(self.known) - first))
+        ends = self.ends[-1] + np.cumsum(sizes)
         if ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), ends[-1]), dtype=np.uint32)])
-        self.ids[self.ends[-1]: ends[-1]] = list(chain.from_iterable(found))
+        self.ids[self.ends[-1]: ends[-1]] = ids
         self.ends = np.concatenate([self.ends, ends])
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:

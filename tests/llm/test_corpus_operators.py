@@ -115,6 +115,16 @@ def test_encoder_gives_the_tokenizers_ids(name):
     assert sizes.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_takes_special_tokens_in_texts_as_text(name):
+    own = Tokenizer.from_file(tokenizer_file(name))
+    own.encode_special_tokens = True
+    texts = ["one two", "a <|endoftext|> b", "<|startoftext|>", "J\u030c caf\u0065\u0301 two"]  # made up for the test
+    ids, sizes = Encoder(tokenizer_file(name)).encode(texts)
+    expected = [own.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sizes.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
+
+
 def test_cuts_cost_least():
     places, costs = np.array([3, 5, 8, 9, 12, 15]), np.array([0, 4, 1, 0, 2, 0])
     best = {0: 0}
