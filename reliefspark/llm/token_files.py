@@ -24,6 +24,8 @@ from reliefspark.llm.tokens import encoder
 from reliefspark.llm.words import mix, small_batches
 from reliefspark.session import checkpointed
 
+#: Words that a writing task remembers. Encoding takes most of its time and little memory.
+REMEMBERED = 1_200_000
 #: Keys in one index file, about.
 BUCKET_KEYS = 200_000
 
@@ -108,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     key = F.coalesce("doc_id", F.lit(-(1 << 63))).cast("long").alias("key")
 
     def payload(batches):
-        tokens, name = encoder(tokenizer), f"payload-{uuid.uuid4().hex}.bin"
+        tokens, name = encoder(tokenizer, REMEMBERED), f"payload-{uuid.uuid4().hex}.bin"
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         place, last, copy, part = 0, None, 0, TaskContext.get().partitionId()

@@ -17,8 +17,8 @@ import pyarrow as pa
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space other than blank and line break, and the mark at which texts are cut.
 _OTHER_GAP = re.compile("[\0\t\r\v\f\x1c-\x1f\x85\xa0  -     　]")
-#: Words that a process remembers before it starts anew: about 250 MB.
-REMEMBERED = 1_200_000
+#: Words that a process remembers before it starts anew, unless the caller says otherwise: about 150 MB.
+REMEMBERED = 700_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -49,7 +49,8 @@ class Encoder:
 
     joined = None
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         if path.endswith(".tiktoken"):
             import tiktoken
@@ -107,7 +108,7 @@ class Encoder:
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces that are encoded apart, in order, and how many each has."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self._forget()
         before = len(self.known)
         which = np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
@@ -145,9 +146,9 @@ def _last(pieces: dict, n: int) -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """The encoder of a file, which one worker process keeps from task to task."""
-    return Encoder(path)
+    return Encoder(path, remembered)
 
 
 def release_memory() -> None:
