@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reliefspark.plans import (areas, audit, captions, chart_tables, claims, forecast, history, hotline, hotline_service,
+from reliefspark.plans import (areas, audit, captions, chart_tables, claims, dispatch, forecast, history, hotline, hotline_service,
                               organizations, pace, period, retention, run, shaping, snapshots, spatial, stats, status, svi, waiting,
                               worktypes)
 from reliefspark.scope import DEFAULT_SCOPE, Scope
@@ -423,3 +423,7 @@ def county_layer_report(spark: SparkSession, root: str, scope: Scope = DEFAULT_S
 
 def case_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.case_forecast(Tables(spark, root))
+
+
+def nearest_volunteers(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    return dispatch.nearest_volunteers(Tables(spark, root), scope)
