@@ -236,7 +236,30 @@ def test_scores_use_the_counts_of_rare_words_and_all_pairs(spark, docs, monkeypa
     joined = by_id(corpus_scores(docs, path, kept_back(2, 7)))
     assert all(math.isclose(joined[i][c], whole[i][c], rel_tol=1e-6) for i in whole for c in ("score", "base_score"))
     pairs = spark.range(300_000).selectExpr("1 kind", "id key", "1L n")
-    assert len(lm_score._train(docs.limit(0), pairs, path, 10).pair_keys) == 300_000
+    none = spark.createDataFrame([], "key long, n long, symbols array<int>")
+    assert len(lm_score._train(none, pairs, path, 10).pair_keys) == 300_000
+
+
+def test_scores_do_not_depend_on_how_rows_are_split(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "PART", 20_000)
+    texts = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("doc_id", "text")
+    texts = texts.union(spark.createDataFrame([(None, "a lone line"), (None, None), (7, ""), (7, "")], texts.schema))
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    one, other = (sorted((r.doc_id or -1, r.n_tokens, r.score) for r in corpus_scores(
+        texts.repartition(n, F.xxhash64("text")), path, kept_back(2, 7), max_windows=500).collect()) for n in (2, 9))
+    assert len(one) == len(other) == texts.count()
+    assert all(a[:2] == b[:2] and math.isclose(a[2], b[2], rel_tol=1e-4) for a, b in zip(one, other))
+
+
+def test_pieces_hold_each_symbol_once_after_the_one_before():
+    sizes = np.array([1, 600, 256, 257, 3])
+    symbols = np.arange(sizes.sum())
+    text, number, pieces = lm_score._pieces(symbols, sizes, -5)
+    assert text.tolist() == [0, 1, 1, 1, 2, 3, 3, 4] and number.tolist() == [0, 0, 1, 2, 0, 0, 1, 0]
+    before, own = lm_score._windows(pieces, 32)
+    assert own[own >= 0].tolist() == symbols.tolist()
+    first = np.isin(own, np.cumsum(sizes) - sizes)
+    assert (before[first] == -5).all() and (before[(own >= 0) & ~first] == own[(own >= 0) & ~first] - 1).all()
 
 
 def test_attention_learns_from_all_texts_not_from_the_first_windows_alone(spark):
