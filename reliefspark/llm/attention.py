@@ -5,10 +5,15 @@ from __future__ import annotations
 import numpy as np
 
 
-def _softmax(z: np.ndarray) -> np.ndarray:
-    z = z - z.max(axis=-1, keepdims=True)
-    np.exp(z, out=z)
-    z /= z.sum(axis=-1, keepdims=True)
+def _powers(z: np.ndarray) -> np.ndarray:
+    """e to the power of scores, in their place. Scores beyond 80 count as 80, so that no sum overflows."""
+    np.clip(z, -80, 80, out=z)
+    return np.exp(z, out=z)
+
+
+def _shares(z: np.ndarray) -> np.ndarray:
+    """Values of each row divided by their sum, in their place."""
+    z /= (z @ np.ones(z.shape[-1], z.dtype))[..., None]
     return z
 
 
@@ -28,22 +33,26 @@ class AttentionModel:
                   "seen": np.zeros((size, len(shares)), np.float32), "bias": np.log(shares).astype(np.float32)}
         self.steps = 0
         self.first, self.second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))  # Adam's means
-        self.mask = np.triu(np.full((window, window), -1e9, dtype=np.float32), 1)
+        self.mask = np.tril(np.ones((window, window), dtype=np.float32))
 
     def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        p, n = self.p, x.shape[1]
-        e = p["symbol"][x] + p["place"][:n]
-        q, k, v = e @ p["query"], e @ p["key"], e @ p["value"]
-        w = _softmax(q @ k.transpose(0, 2, 1) + self.mask[:n, :n])
-        h = w @ v
-        return e, q, k, v, w, h, e @ p["own"] + h @ p["seen"] + p["bias"]
+        """Vectors of all places (rows), their query, key and value, attention, vectors beside what attention gathers, and scores of classes."""
+        p, (rows, n) = self.p, x.shape
+        e = (p["symbol"][x] + p["place"][:n]).reshape(rows * n, -1)
+        q, k, v = (e @ np.hstack([p["query"], p["key"], p["value"]])).reshape(rows, n, 3, -1).transpose(2, 0, 1, 3)
+        w = _powers(q @ k.transpose(0, 2, 1))
+        w *= self.mask[:n, :n]
+        w = _shares(w)
+        both = np.hstack([e, (w @ v).reshape(rows * n, -1)])
+        z = both @ np.vstack([p["own"], p["seen"]])
+        z += p["bias"]
+        return e, q, k, v, w, both, z
 
     def log_odds(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Natural logarithm of the odds of class y after each place of the windows x (rows of symbols)."""
-        z = self._hidden(x)[-1]
-        z -= z.max(axis=-1, keepdims=True)
-        own = np.take_along_axis(z, y[..., None], axis=-1)[..., 0]
-        return own - np.log(np.exp(z, out=z).sum(axis=-1))
+        shares = _powers(self._hidden(x)[-1])
+        own = shares[np.arange(len(shares)), y.ravel()]
+        return (np.log(own) - np.log(shares @ np.ones(shares.shape[1], np.float32))).reshape(x.shape)
 
     def train(self, x: np.ndarray, y: np.ndarray, epochs: int = 2, batch: int = 32, rate: float = 0.005,
               seed: int = 1) -> None:
@@ -54,22 +63,24 @@ class AttentionModel:
             for at in range(0, len(x), batch):
                 some = order[at: at + batch]
                 xs, ys = x[some], y[some]
-                e, q, k, v, w, h, d = self._hidden(xs)
-                d = _softmax(d)
-                known = ys >= 0
-                d[np.arange(len(xs))[:, None], np.arange(xs.shape[1]), np.maximum(ys, 0)] -= 1
-                d *= known[..., None] / max(known.sum(), 1)
-                flat = lambda a: a.reshape(-1, a.shape[-1])
-                dh, de = d @ p["seen"].T, d @ p["own"].T
+                e, q, k, v, w, both, d = self._hidden(xs)
+                size = e.shape[1]
+                d = _shares(_powers(d))
+                known, ys = ys.ravel() >= 0, ys.ravel()
+                d[np.arange(len(d)), np.maximum(ys, 0)] -= 1
+                d *= (known / max(known.sum(), 1)).astype(np.float32)[:, None]
+                dboth, out = d @ np.vstack([p["own"], p["seen"]]).T, both.T @ d
+                dh = dboth[:, size:].reshape(v.shape)
                 dv, dw = w.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
-                ds = w * (dw - (dw * w).sum(axis=-1, keepdims=True))
-                dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-                de = de + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-                g = {"own": flat(e).T @ flat(d), "seen": flat(h).T @ flat(d), "bias": flat(d).sum(axis=0),
-                     "query": flat(e).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv),
-                     "place": np.zeros_like(p["place"]), "symbol": np.zeros_like(p["symbol"])}
-                g["place"][: xs.shape[1]] = de.sum(axis=0)
-                np.add.at(g["symbol"], xs.ravel(), flat(de))
+                dw -= np.einsum("rij,rij->ri", dw, w)[..., None]
+                dw *= w
+                dq, dk, dv = (a.reshape(e.shape) for a in (dw @ k, dw.transpose(0, 2, 1) @ q, dv))
+                de = dboth[:, :size] + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
+                g = {"own": out[:size], "seen": out[size:], "bias": d.sum(axis=0),
+                     "query": e.T @ dq, "key": e.T @ dk, "value": e.T @ dv, "place": np.zeros_like(p["place"]),
+                     "symbol": np.bincount((xs.ravel()[:, None] * size + np.arange(size)).ravel(), de.ravel(),
+                                           p["symbol"].size).astype(np.float32).reshape(-1, size)}
+                g["place"][: xs.shape[1]] = de.reshape(*xs.shape, size).sum(axis=0)
                 self.steps += 1
                 for name, grad in g.items():
                     first[name] += 0.1 * (grad - first[name])
