@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reliefspark.llm import lm_score
+from reliefspark.llm import lm_score, ngram_join
 from reliefspark.llm.exact_dedup import exact_duplicates
 from reliefspark.llm.labelled import kept_back, labelled_texts
 from reliefspark.llm.lm_score import corpus_scores
@@ -88,6 +88,28 @@ def test_similar_documents_match_brute_force(spark, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_documents_that_share_only_some_phrases_leave_the_search(spark, monkeypatch):
+    searched, groups = [], ngram_join._groups
+    monkeypatch.setattr(ngram_join, "_groups", lambda docs, linked: searched.append(docs.count()) or groups(docs, linked))
+    phrases = [" ".join(f"p{i}x{k}" for k in range(22)) for i in range(10)]
+    texts = [" ".join([*(f"d{i}x{k}" for k in range(260)), phrases[i % 10], "and", phrases[(i + 1) % 10]]) for i in range(40)]
+    near = texts[7].replace("d7x100 ", "other ")
+    rows = by_id(similar_documents(spark.createDataFrame(list(enumerate([*texts, near])), "doc_id long, text string"), 3, 90,
+                                   frequent_size=1))
+    assert [rows[i]["component_id"] for i in range(41)] == [*range(40), 7]
+    assert searched == [2]
+
+
+def test_linked_sets_share_enough_first_tokens_though_shortened_ones_collide():
+    rng, none = np.random.default_rng(5), (np.zeros(0, np.uint64), np.zeros(0, np.int32))
+    tokens = lambda n: rng.integers(0, 1 << 12, n, dtype=np.uint64) << np.uint64(32) | rng.integers(0, 1 << 32, n, dtype=np.uint64)
+    for _ in range(50):
+        common = tokens(900)
+        a, b = (np.unique(np.concatenate([common, tokens(50)])) for _ in range(2))
+        first = [ngram_join._rare_first(s, 90, none) for s in (a, b)]
+        assert len(np.intersect1d(*first)) >= ngram_join._least_shared(min(len(a), len(b)), 90)
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
 def test_duplicate_stages_keep_one_row_a_group_whatever_the_ids(spark, tmp_path, stage):
     other = " ".join(f"v{i}" for i in range(50))
