@@ -247,9 +247,8 @@ def planar_area(rings: list) -> float:
     return total
 
 
-def _shape_batch(blobs: pd.Series) -> pd.DataFrame:
-    """WKB polygon -> its area and the cells that cover it; both null if unreadable."""
-    rings = [parse_polygons(b) for b in blobs]
+def _shape_batch(rings: pd.Series) -> pd.DataFrame:
+    """Rings of a polygon -> its area and the cells that cover it; both null if there are none."""
     return pd.DataFrame({"area": [planar_area(r) if r else None for r in rings],
                          "cells": [cover(r) if r else None for r in rings]})
 
@@ -260,7 +259,7 @@ def _shape_batch(blobs: pd.Series) -> pd.DataFrame:
 # with its own copy of the Python call, decoding every blob twice.
 decode_point = F.pandas_udf(_point_batch, POINT_TYPE).asNondeterministic()
 decode_polygons = F.pandas_udf(_polygons_batch, RINGS_TYPE).asNondeterministic()
-decode_shape = F.pandas_udf(_shape_batch, SHAPE_TYPE).asNondeterministic()
+shape = F.pandas_udf(_shape_batch, SHAPE_TYPE).asNondeterministic()
 
 
 def point(col: str | Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefspark.functions.geometry import CELL_SIZES, cell_contains, decode_shape, point
+from reliefspark.functions.geometry import CELL_SIZES, cell_contains, decode_polygons, point, shape
 
 
 def location_shapes(locations: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def location_shapes(locations: DataFrame) -> DataFrame:
     ``area`` is the location's planar area from its first readable geometry
     (poly, else geom), the same on all rows. Each blob is decoded once."""
     decoded = locations.select(F.col("id").alias("location_id"), "name", "type_id", "created_by",
-                               decode_shape(F.col("poly")).alias("a"), decode_shape(F.col("geom")).alias("b"))
+                               shape(decode_polygons(F.col("poly"))).alias("a"), shape(decode_polygons(F.col("geom"))).alias("b"))
     cells = F.concat(*[F.coalesce(F.col(f"{s}.cells"), F.array()) for s in "ab"])
     return decoded.select("location_id", "name", "type_id", "created_by", F.coalesce("a.area", "b.area").alias("area"),
                           F.inline(cells))
