@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reliefspark.llm import lm_score, ngram_join
+from reliefspark.llm.attention import AttentionModel
 from reliefspark.llm.exact_dedup import exact_duplicates
 from reliefspark.llm.labelled import kept_back, labelled_texts
 from reliefspark.llm.lm_score import corpus_scores
@@ -257,9 +258,25 @@ def test_scores_use_the_counts_of_rare_words_and_all_pairs(spark, docs, monkeypa
     monkeypatch.setattr(lm_score, "BROADCAST_WORDS", 3)
     joined = by_id(corpus_scores(docs, path, kept_back(2, 7)))
     assert all(math.isclose(joined[i][c], whole[i][c], rel_tol=1e-6) for i in whole for c in ("score", "base_score"))
-    pairs = spark.range(300_000).selectExpr("1 kind", "id key", "1L n")
+    symbols = spark.range(300_000).selectExpr("1 kind", "id key", "1L n")
     none = spark.createDataFrame([], "key long, n long, symbols array<int>")
-    assert len(lm_score._train(none, pairs, path, 10).pair_keys) == 300_000
+    assert lm_score._train(none, symbols, path, 10).attention.seen == 300_000
+
+
+def test_attention_predicts_whole_words_from_the_text_before(spark):
+    right, wrong = "red blue1 green blue2 " * 16, "red blue2 green blue1 " * 16  # made up for the test
+    texts = spark.createDataFrame([(0, right), (1, wrong), *((i, right) for i in range(2, 2000))], "doc_id long, text string")
+    rows = by_id(corpus_scores(texts, tokenizer_file("byte_bpe_50k.tiktoken"), F.col("doc_id") < 2))
+    assert rows[0]["score"] > rows[1]["score"] + 10
+
+
+def test_attention_gives_odds_that_sum_to_one():
+    counts = np.array([900, 500, 300, 90, 80, 70, 20, 9, 5, 4, 3, 2, 1, 1, 0, 0, 0])
+    model = AttentionModel(counts, inputs=4, window=8)
+    x = np.random.default_rng(5).integers(0, len(counts), (40, 8))
+    model.train(x, np.minimum(x, 13)[:, ::-1], epochs=20)
+    odds = [np.exp(model.log_odds(x, np.full(x.shape, y))) for y in range(len(counts))]
+    assert np.allclose(sum(odds), 1, atol=1e-5) and min(o.min() for o in odds) > 0
 
 
 def test_scores_do_not_depend_on_how_rows_are_split(spark, monkeypatch):
