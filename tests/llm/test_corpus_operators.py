@@ -237,6 +237,16 @@ def test_similar_vectors_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, *_ in odd)
 
 
+def test_words_merged_together_are_cut_as_those_merged_alone():
+    coder = PieceCoder(tokenizer_file("piece_bpe_32k.model"), dropout=0.3)
+    words = ["international", "a", "", "of", "reading", "Straßenbahn", "x" * 60, "日本語", "preparedness"] * 50
+    skip, state = coder._first_skips(3, len(words))
+    alone = [coder._segment("▁" + w, *draw)[1] for w, *draw in zip(words, skip.tolist(), state.tolist())]
+    assert len(set(alone)) > 20
+    _, starts, sizes, ids = coder._cut(words, skip.copy(), state.copy())
+    assert [tuple(ids[a: a + n].tolist()) for a, n in zip(starts, sizes)] == alone
+
+
 def test_language_model_counts_are_exact_and_scores_are_finite(docs, empty):
     rows = by_id(corpus_scores(docs, tokenizer_file("byte_bpe_50k.tiktoken"), kept_back(2, 7)))
     held = {i for i in range(len(TEXTS)) if zlib.crc32(str(i).encode()) % 7 == 2}
