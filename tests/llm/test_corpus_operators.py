@@ -148,6 +148,20 @@ def test_encoder_takes_special_tokens_in_texts_as_text(name):
     assert sizes.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def test_a_word_is_encoded_once_whatever_signs_follow(name):
+    coder = Encoder(tokenizer_file(name))
+    texts = ["so Été's don't, \u201cwait\u201d. H\u0331a! \u00d7, 12th", "so\u00a0far\t, so", "\n so,\n", "", None, "\u0130x. \u00e9\u0301."]  # made up
+    own = Tokenizer.from_file(tokenizer_file(name.replace("tiktoken", "json")))
+    ids, sizes = coder.encode(texts)
+    expected = [own.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == [len(e) for e in expected]
+    coder.encode(["a thornbush , .", "a thornbush ."])
+    known = coder.known.count
+    coder.encode(["a thornbush, a thornbush."])
+    assert coder.known.count <= known + 2  # the signs without a blank before them
+
+
 def test_cuts_cost_least():
     places, costs = np.array([3, 5, 8, 9, 12, 15]), np.array([0, 4, 1, 0, 2, 0])
     best = {0: 0}
