@@ -25,6 +25,7 @@ from reliefspark.llm.token_files import HashIndex, read_token_files, write_token
 from reliefspark.llm.tokens import Encoder, tokenizer_file
 from reliefspark.llm.toxicity import toxicity_scores
 from reliefspark.llm.vector_join import similar_vectors
+from reliefspark.llm.words import fold
 
 SCHEMA = "doc_id long, text string, score string, token int"
 LONG = " ".join(f"word{i % 977} then{i % 13}" for i in range(20_000))
@@ -303,6 +304,45 @@ def test_attention_gives_odds_that_sum_to_one():
     assert np.allclose(sum(odds), 1, atol=1e-5) and min(o.min() for o in odds) > 0
 
 
+def test_odds_are_computed_once_for_each_symbol(monkeypatch):
+    counts = np.arange(60, 0, -1)
+    model = lm_score.CorpusModel(np.arange(60), AttentionModel(counts))
+    sizes = np.array([1, 600, 33, 32])
+    symbols, asked, log_odds = np.random.default_rng(3).integers(0, 60, sizes.sum()), [], AttentionModel.log_odds
+    monkeypatch.setattr(AttentionModel, "log_odds", lambda self, x, y: asked.append((y >= 0).sum()) or log_odds(self, x, y))
+    assert (model.sequence(symbols, sizes) < 0).all() and sum(asked) == len(symbols)
+
+
+def test_attention_learns_along_the_slope_of_its_odds():
+    rng = np.random.default_rng(4)
+    model = AttentionModel(np.array([50, 40, 30, 20, 9, 5, 4, 3, 2, 1]), inputs=4, window=6, size=3)
+    x, y = rng.integers(0, 10, (2, 8, 6))
+    model.train(x, y, epochs=30)
+    before, mean = model.weights().astype(float), model.weights() * 0.0
+    model.steps, model.first, model.second = 0, *({k: np.zeros_like(v) for k, v in model.p.items()} for _ in range(2))
+    model.train(x, y, epochs=1)
+    learned = np.concatenate([v.ravel() for v in model.first.values()])
+    for i in range(len(mean)):
+        odds = []
+        for step in (0.01, -0.01):
+            row = before.copy()
+            row[i] += step
+            model.set_weights(row)
+            odds.append(model.log_odds(x, y).mean())
+        mean[i] = (odds[1] - odds[0]) / 0.02
+    assert np.abs(mean).max() > 0.01 and np.allclose(learned, mean, atol=1e-3)
+
+
+def test_words_have_the_ids_that_the_tokenizer_gives_them_alone():
+    coder = Encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    texts = ["Reading, reading; don't  STOP", None, "", "caf\u00e9\u00a0noir 12ab34 \u2003 x\u1680", "reading stop, \u65e5\u672c\u8a9e reading"]
+    found = lm_score._words(coder, texts)
+    ends = np.cumsum(found.sizes)
+    ids = [found.ids[ends[i] - found.sizes[i]: ends[i]].tolist() for i in found.of]
+    folded = [w.decode() for text in texts for w in fold(text).split()]
+    assert ids == [coder._encode(w) for w in folded] and found.counts.tolist() == [4, 0, 0, 4, 4]
+
+
 def test_scores_do_not_depend_on_how_rows_are_split(spark, monkeypatch):
     monkeypatch.setattr(lm_score, "PART", 20_000)
     texts = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).select("doc_id", "text")
