op9_embedding_near_dedup: build cover trees from blocks of distances

Symptom: Searching for similar vectors took most of its CPU time in Python, about eight times what the distances themselves cost.
Evidence: Each tree measured distances to one centre at a time and did so again for each of its three levels, though most vectors were centres on all of them; the search then compared all three levels, spread over all pairs of points. Over 51,282 vectors the search stage took 31 task seconds.
Fix: Distances are worked out for blocks of centres and carried from level to level, levels that rule out little are left out, and points without a possible partner drop out of the search early. Links and components stay the same.
Effect: at 0.6 GB of input CPU 278 -> 228 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5924 -> 1468 s, shuffle 11.12 -> 11.12 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 222 -> 206 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -12,63 +12,87 @@ from reliefspark.session import checkpointed
 
 #: Most centres that vectors are gathered around: a few MB to broadcast.
 MAX_CENTRES = 1024
+#: Points whose distances to all others are worked out at a time.
+BLOCK = 256
 
 
 class CoverTree:
     """Nested levels of centres with halving radii over the rows of a matrix.
 
     `above[k]` is the position, among the centres of level k, of the one over each
-    point, and `reach[k]` how far the points under each centre lie from it.
+    point, and `reach[k]` how far the points under each centre lie from it. A level with
+    more than half as many centres as the next is left out: the next rules out more
+    pairs at about the same cost.
     """
 
     def __init__(self, points: np.ndarray, radii: tuple[float, ...] = (1.0, 0.5, 0.25)):
         self.points, centres, levels = points, np.zeros(0, dtype=np.int64), []
+        nearest, owner = np.full(len(points), -np.inf), np.zeros(len(points), dtype=np.int64)
         for radius in radii:
-            near, owner = np.full(len(points), np.inf), np.zeros(len(points), dtype=np.int64)
-            for i, c in enumerate(centres):
-                self._cover(near, owner, i, c)
-            chosen = centres.tolist()
-            while (near > radius).any():
-                chosen.append(int(np.argmax(near > radius)))
-                self._cover(near, owner, len(chosen) - 1, chosen[-1])
-            centres = np.array(chosen)
-            levels.append((centres, owner))
-        self.centres = [c for c, _ in levels]
-        over, self.above, self.reach = np.arange(len(points)), [], []
+            covered = 1 - radius * radius / 2  # the cosine at this distance
+            while len(far := np.flatnonzero(nearest < covered)):
+                new = self._spread(far[:BLOCK], covered)
+                cosines = points @ points[new].T
+                best = cosines.argmax(axis=1)
+                cosines = cosines[np.arange(len(points)), best]
+                closer = cosines > nearest
+                nearest[closer], owner[closer] = cosines[closer], len(centres) + best[closer]
+                centres = np.concatenate([centres, new])
+            levels.append((centres, owner.copy()))
+        over, self.centres, self.above, self.reach = np.arange(len(points)), [], [], []
         for centres, owner in levels[::-1]:
+            if self.centres and 2 * len(centres) > len(self.centres[0]):
+                continue
             over = owner[over]
             reach = np.zeros(len(centres))
             np.maximum.at(reach, over, np.linalg.norm(points - points[centres[over]], axis=1))
+            self.centres.insert(0, centres)
             self.above.insert(0, over)
             self.reach.insert(0, reach)
             over = centres[over]
 
-    def _cover(self, near: np.ndarray, owner: np.ndarray, i: int, centre: int) -> None:
-        away = np.sqrt(np.maximum(2 - 2 * (self.points @ self.points[centre]), 0))
-        away[centre] = 0
-        closer = away < near
-        near[closer], owner[closer] = away[closer], i
+    def _spread(self, some: np.ndarray, covered: float) -> np.ndarray:
+        """Those of some points that no earlier one of them covers."""
+        close = self.points[some] @ self.points[some].T >= covered
+        free, chosen = np.ones(len(some), dtype=bool), []
+        for i in range(len(some)):
+            if free[i]:
+                chosen.append(i)
+                free &= ~close[i]
+        return some[chosen]
 
 
-def close_pairs(a: CoverTree, b: CoverTree, cosine: float) -> np.ndarray:
-    """Matrix of the pairs of points with at least this cosine, by descending both trees together.
+def close_pairs(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of different points with at least this cosine, by descending both trees together.
 
-    Two nodes whose centres lie further apart than both reaches and the threshold
-    have no such pair below them.
+    Returns rows of a, rows of b and the matrix of pairs between them; points without a
+    pair may be missing. Two nodes whose centres lie further apart than both reaches and
+    the threshold have no such pair below them, and points under no other nodes are left behind.
     """
     most = np.sqrt(2 - 2 * cosine) + 1e-9
-    alive = np.ones((len(a.points), len(b.points)), dtype=bool)
-    for level in range(len(a.centres)):
-        left, right = a.points[a.centres[level]], b.points[b.centres[level]]
-        apart = np.sqrt(np.maximum(2 - 2 * (left @ right.T), 0))
-        near = apart <= a.reach[level][:, None] + b.reach[level] + most
-        alive &= near[np.ix_(a.above[level], b.above[level])]
-        if not alive.any():
-            return alive
-    rows, columns = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
-    some = np.ix_(rows, columns)
-    alive[some] &= a.points[rows] @ b.points[columns].T >= cosine
-    return alive
+    rows, columns = np.arange(len(a.points)), np.arange(len(b.points))
+    alive = np.ones((len(rows), len(columns)), dtype=bool)
+    if a is b:
+        np.fill_diagonal(alive, False)
+    for up in range(max(len(a.centres), len(b.centres)), 0, -1):
+        i, j = max(len(a.centres) - up, 0), max(len(b.centres) - up, 0)  # the shallower tree waits at its top
+        left, under_a = np.unique(a.above[i][rows], return_inverse=True)
+        right, under_b = np.unique(b.above[j][columns], return_inverse=True)
+        near = np.empty((len(left), len(right)), dtype=bool)
+        for start in range(0, len(left), BLOCK):
+            some = left[start: start + BLOCK]
+            reach = a.reach[i][some, None] + b.reach[j][right] + most
+            near[start: start + BLOCK] = a.points[a.centres[i][some]] @ b.points[b.centres[j][right]].T >= 1 - reach * reach / 2
+        if a is b:
+            alone = np.flatnonzero(np.bincount(under_a) == 1)
+            near[alone, alone] = False
+        in_a, in_b = near.any(axis=1)[under_a], near.any(axis=0)[under_b]
+        if a is b:
+            in_a = in_b = in_a | in_b
+        alive = alive[in_a][:, in_b] & near[under_a[in_a]][:, under_b[in_b]]
+        rows, columns = rows[in_a], columns[in_b]
+    alive &= a.points[rows] @ b.points[columns].T >= cosine
+    return rows, columns, alive
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -166,14 +190,16 @@ def _search(points: DataFrame, cosine: float, cell_rows: int) -> DataFrame:
             return pd.DataFrame({"id": [], "links": [], "root": []}, dtype=np.int64)
         a = CoverTree(_unit(first["embedding"]))
         b = CoverTree(_unit(second["embedding"])) if in_b.any() else a
-        linked = close_pairs(a, b, cosine)
-        if a is b:
-            np.fill_diagonal(linked, False)
+        rows_a, rows_b, linked = close_pairs(a, b, cosine)
         ids_a, ids_b = first["id"].to_numpy(), second["id"].to_numpy()
-        nodes, roots = spanning_links(linked, ids_a, ids_b)
-        links = {**dict(zip(ids_a, linked @ second["weight"].to_numpy()))}
+        nodes, roots = spanning_links(linked, ids_a[rows_a], ids_b[rows_b])
+        counts = np.zeros(len(first), dtype=np.int64)
+        counts[rows_a] = linked @ second["weight"].to_numpy()[rows_b]
+        links = dict(zip(ids_a, counts))
         if a is not b:
-            links |= dict(zip(ids_b, linked.T @ first["weight"].to_numpy()))
+            counts = np.zeros(len(second), dtype=np.int64)
+            counts[rows_b] = linked.T @ first["weight"].to_numpy()[rows_a]
+            links |= dict(zip(ids_b, counts))
         out = pd.DataFrame({"id": nodes, "root": roots}).drop_duplicates("id")
         return out.assign(links=[links[i] for i in out["id"]])[["id", "links", "root"]]
 

@@ -24,7 +24,7 @@ from reliefspark.llm.sharding import balanced_shards
 from reliefspark.llm.token_files import HashIndex, read_token_files, write_token_files
 from reliefspark.llm.tokens import Encoder, tokenizer_file
 from reliefspark.llm.toxicity import toxicity_scores
-from reliefspark.llm.vector_join import similar_vectors
+from reliefspark.llm.vector_join import CoverTree, close_pairs, similar_vectors
 from reliefspark.llm.words import fold
 
 SCHEMA = "doc_id long, text string, score string, token int"
@@ -252,6 +252,26 @@ def test_similar_vectors_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, *_ in odd)
 
 
+def test_cover_trees_keep_only_useful_levels_and_find_all_pairs():
+    rng = np.random.default_rng(7)
+    scattered = rng.standard_normal((700, 40))
+    scattered[500:] = scattered[:200] + rng.standard_normal((200, 40)) * 0.1
+    crowded = np.hstack([rng.standard_normal((600, 3)), rng.standard_normal((600, 37)) * 0.01])
+    mixed = np.vstack([scattered[:300] * 1.01, crowded[:300] * 1.01, crowded[:5], crowded[:5]])
+    trees = [CoverTree(x / np.linalg.norm(x, axis=1, keepdims=True)) for x in (scattered, crowded, mixed, scattered[:1])]
+    assert [len(t.centres) for t in trees] == [1, 3, 1, 1]
+    for t in trees:
+        assert all(2 * len(few) <= len(many) for few, many in zip(t.centres, t.centres[1:]))
+        for other in trees:
+            rows, columns, pairs = close_pairs(t, other, 0.93)
+            found = np.zeros((len(t.points), len(other.points)), dtype=bool)
+            found[np.ix_(rows, columns)] = pairs
+            expected = t.points @ other.points.T >= 0.93
+            if t is other:
+                np.fill_diagonal(expected, False)
+            assert (found == expected).all()
+
+
 def test_words_merged_together_are_cut_as_those_merged_alone():
     coder = PieceCoder(tokenizer_file("piece_bpe_32k.model"), dropout=0.3)
     words = ["international", "a", "", "of", "reading", "Straßenbahn", "x" * 60, "日本語", "preparedness"] * 50
