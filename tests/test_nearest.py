@@ -4,9 +4,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reliefspark.functions.geometry import parse_point
-from reliefspark.operators.nearest import nearest_neighbours
+from reliefspark.operators.nearest import FEW, LEVELS, _at_levels, _cube_pairs, _in_cubes, nearest_neighbours
 from reliefspark.plans import dispatch
 from reliefspark.scope import Scope
 from reliefspark.sources import Tables
@@ -50,6 +51,22 @@ def test_equals_all_pairs_around_the_globe(spark):
     assert_same(got, brute_force(points, others, 3))
 
 
+def test_only_crowded_cubes_are_divided(spark):
+    rng = np.random.default_rng(4)
+    wide, town = rng.uniform([-120, 30], [-80, 45], (300, 2)), rng.normal([-95, 30], 0.002, (200, 2))
+    rows = [(i, float(x), float(y)) for i, (x, y) in enumerate([*wide, *town, *town[:20]])]
+    places = _in_cubes(spark.createDataFrame(rows, SCHEMA.format("id"))).cache()
+    pairs, levels = _cube_pairs(places, places, 2)
+    assert levels[0] < 11 and levels[-1] == LEVELS[-1]
+    cubes = {(r.digits, r.cube_p): r.n for r in pairs.join(_at_levels(places, levels, "cube_o"), ["digits", "cube_o"])
+             .groupBy("digits", "cube_p").agg(F.count("*").alias("n")).collect()}
+    assert all(n <= 2 * FEW for (digits, _), n in cubes.items() if digits < LEVELS[-1])
+    met = [r.id for r in _at_levels(places, levels, "cube_p").collect() if (r.digits, r.cube_p) in cubes]
+    assert sorted(met) == list(range(len(rows)))
+    nearest = nearest_neighbours(*(spark.createDataFrame(rows, SCHEMA.format(name)) for name in ("point_id", "other_id")), 2)
+    assert_same(nearest.collect(), brute_force(rows, rows, 2))
+
+
 def test_few_others_and_missing_positions(spark):
     points = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 1.0), (3, float("inf"), 1.0)], SCHEMA.format("point_id"))
     others = spark.createDataFrame([(7, 180.0, 0.0), (5, 0.0, 0.0), (9, float("nan"), 0.0)], SCHEMA.format("other_id"))
