claim_outcomes: move work items once, without removing copies first

Symptom: The report on claims wrote about 87 MB of shuffle data for 0.03 GB of input.
Evidence: All versions of work items were first sorted and moved by id to remove copies (49 MB), then moved again to the job that they belong to (37 MB).
Fix: Rows with the same id are copies and follow each other within their job, so they neither begin nor end a claim. They now stay in, and the move by id is gone. Results stay the same.
Effect: at 1 GB of input CPU 265 -> 193 s, shuffle 0.87 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 723 -> 463 s, shuffle 5.33 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 642 -> 642 MB; with hot keys, at 1 GB of input CPU 249 -> 194 s, shuffle 0.85 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -14,8 +14,9 @@ def claim_outcomes(t: Tables) -> DataFrame:
 
     A claim is an unbroken run of versions of one job (a work type on a case) that
     name the same organisation. It is finished if one of them is closed, and given up if it isn't and the
-    job goes on without it."""
-    items = t.work_items.where(F.col("work_type_key").isNotNull()).dropDuplicates(["id"]).select(
+    job goes on without it. Rows with the same id are copies: they follow each other within a job, so they
+    neither begin nor end a claim, and needn't be removed."""
+    items = t.work_items.where(F.col("work_type_key").isNotNull()).select(
         "worksite_id", "work_type_key", "id", "created_at", F.col("work_type_claimed_by").alias("organization_id"),
         F.col("status_key").startswith("closed").alias("closed"))
     job = Window.partitionBy("worksite_id", "work_type_key")
